@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
@@ -33,3 +35,8 @@ def as_number(column: Column, stored_as: DataType) -> Column:
 def clamp(number: Column, low: Column, high: Column) -> Column:
     """``number`` moved into ``[low, high]``. A null stays null, and a null bound is no bound."""
     return F.when(number < low, low).when(number > high, high).otherwise(number)
+
+
+def number_array(numbers: list, depth: int = 1) -> Column:
+    """A constant array of doubles, nested ``depth`` deep, as one literal and not one per number."""
+    return F.from_json(F.lit(json.dumps(numbers)), "array<" * depth + "double" + ">" * depth)

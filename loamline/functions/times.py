@@ -44,7 +44,7 @@ def as_instant(column: Column, stored_as: DataType) -> Column:
     if isinstance(stored_as, TimestampType):
         return column
     if isinstance(stored_as, TimestampNTZType):
-        return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _wall_clock(F.lit(0)), column))
+        return F.timestamp_seconds((column - _wall_clock(F.lit(0))).cast("decimal(18,6)"))
     return parse_instant(column.cast("string"))
 
 

@@ -8,7 +8,6 @@ type and date leave the cluster, so their size does not depend on the fleet.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 import numpy as np
@@ -16,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loamline.functions.numbers import number_array
 from loamline.schema import SERIES
 from loamline.scratch import materialize
 
@@ -56,13 +56,13 @@ def adjusted_levels(daily: DataFrame) -> DataFrame:
     return observations.groupBy(*SERIES).agg(
         F.count("*").alias("days_observed"),
         F.avg(observed).alias("plain_mean"),
-        F.avg(observed - _literal(effects)[F.col("slot")]).alias("adjusted_level"),
+        F.avg(observed - number_array(effects.tolist())[F.col("slot")]).alias("adjusted_level"),
     )
 
 
 def _absorbed_by_levels(calendars: DataFrame, effects: np.ndarray) -> np.ndarray:
     """For each day, the sum over its sensors of their mean effect."""
-    vector = _literal(effects)
+    vector = number_array(effects.tolist())
     total = F.aggregate("on", F.lit(0.0), lambda so_far, slot: so_far + vector[slot])
     sums = (
         calendars.withColumn("share", F.col("count") * total / F.size("on"))
@@ -101,7 +101,3 @@ def _solve(days: pa.Table, absorbed: Callable[[np.ndarray], np.ndarray]) -> np.n
         size, size_before = type_sum(residual**2 / sensors), size
         direction = residual / sensors + ratio(size, size_before) * direction
     raise ArithmeticError("The day effects did not converge")
-
-
-def _literal(vector: np.ndarray) -> Column:
-    return F.from_json(F.lit(json.dumps(vector.tolist())), "array<double>")

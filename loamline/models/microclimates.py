@@ -1,23 +1,28 @@
-"""Microclimates: groups of sensors whose daily curves have the same shape."""
+"""Microclimates: groups of sensors whose daily curves have the same shape.
 
-from __future__ import annotations
+The grouping is k-means from many starts, all advanced together by one aggregate per step. Starts
+are drawn by hashing sensor ids, so unlike Spark ML's the result does not depend on partitioning.
+"""
 
-from concurrent.futures import ThreadPoolExecutor
+from __future__ import annotations
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loamline.functions.numbers import number_array
 from loamline.functions.times import LocalClock
 from loamline.scratch import materialize
 
 HOURS = range(24)
 
-# K-means can settle in a poor grouping, so the best of several starts is kept.
-STARTS = 8
-PROFILES_PER_TASK = 200_000
+STARTS = 24
+MAX_STEPS = 50
+
+# The search ends when no start lowers its cost by this share in a step.
+MIN_GAIN = 0.01
+
+# For each start, its centres; for each centre, its value in every hour.
+Starts = list[list[list[float]]]
 
 
 def daily_profiles(timed: DataFrame, clock: LocalClock) -> DataFrame:
@@ -41,36 +46,69 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 
     Clusters are numbered in the order of their smallest sensor id.
     """
-    profiles = materialize(profiles).withColumn("features", array_to_vector("profile"))
-    if sensors := profiles.count():
-        assigned = _best_model(profiles, sensors, clusters).transform(profiles)
-    else:
-        assigned = profiles.withColumn("prediction", F.lit(0))
-    centre = F.array(*(F.avg(F.col("profile")[hour]) for hour in HOURS))
-    groups = assigned.groupBy("prediction").agg(F.min("sensor_id").alias("first"), centre)
-    groups = groups.orderBy("first").collect()
-
-    order = F.lit([group.prediction for group in groups]).cast("array<int>")
-    centres = F.lit([group[-1] for group in groups]).cast("array<array<double>>")
-    squares = F.zip_with("profile", centres[F.col("cluster")], lambda own, mean: (own - mean) ** 2)
-    numbered = assigned.withColumn("cluster", F.array_position(order, F.col("prediction")) - 1)
-    return numbered.select(
+    profiles = materialize(profiles)
+    assigned = _assign(profiles, _best_start(profiles, _draw_starts(profiles, clusters)))
+    groups = sorted(_groups(assigned), key=lambda group: group.first_sensor)
+    centres = F.lit([group.centre for group in groups]).cast("array<int>")
+    means = number_array([group.mean for group in groups], depth=2)
+    cluster = (F.array_position(centres, F.col("centre")) - 1).cast("int")
+    return assigned.select(
         "sensor_id",
         (F.array_max("profile") - F.array_min("profile")).alias("swing"),
-        F.col("cluster").cast("int"),
-        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)).alias("distance"),
+        cluster.alias("cluster"),
+        F.sqrt(_squared_distance(F.get(means, cluster))).alias("distance"),
     )
 
 
-def _best_model(profiles: DataFrame, sensors: int, clusters: int) -> KMeansModel:
-    # K-means draws its starts per partition, so a layout fixed by the data makes it repeatable.
-    tasks = sensors // PROFILES_PER_TASK + 1
-    points = profiles.repartition(tasks, "sensor_id").sortWithinPartitions("sensor_id")
+def _draw_starts(profiles: DataFrame, clusters: int) -> Starts:
+    """K-means++: each new centre is a profile, drawn with odds of its squared distance so far."""
+    starts: Starts = [[] for _ in range(STARTS)]
+    for number in range(clusters):
+        uniform = (F.pmod(F.xxhash64("sensor_id", "start", F.lit(number)), 2**32) + 0.5) / 2**32
+        waiting_time = F.try_divide(-F.log(uniform), F.coalesce("cost", F.lit(1.0)))
+        draws = _assign(profiles, starts).groupBy("start").agg(F.min_by("profile", waiting_time))
+        for start, profile in draws.dropna().collect():
+            starts[start].append(profile)
+    return starts
+
+
+def _best_start(profiles: DataFrame, starts: Starts) -> Starts:
+    """Move every start's centres to the means of their groups, and keep the cheapest start."""
+    costs = [float("inf")] * len(starts)
+    for _ in range(MAX_STEPS):
+        groups = sorted(_groups(_assign(profiles, starts)))
+        by_start = [[g for g in groups if g.start == start] for start in range(len(starts))]
+        before, costs = costs, [sum(group.cost for group in own) for own in by_start]
+        best = min(range(len(starts)), key=lambda n: (-len(by_start[n]), round(costs[n], 6)))
+        if all(cost >= (1 - MIN_GAIN) * earlier for cost, earlier in zip(costs, before)):
+            break
+        starts = [[group.mean for group in own] for own in by_start]
+    return [starts[best]]
+
+
+def _assign(profiles: DataFrame, starts: Starts) -> DataFrame:
+    """Each profile once per ``start``, with its nearest ``centre`` and the ``cost`` of that."""
+
+    def option(centre: Column, index: Column) -> Column:
+        return F.struct(_squared_distance(centre).alias("cost"), index.alias("centre"))
+
+    return (
+        profiles.select("*", F.posexplode(number_array(starts, depth=3)).alias("start", "centres"))
+        .withColumn("nearest", F.array_min(F.transform("centres", option)))
+        .select(*profiles.columns, "start", "nearest.*")
+    )
+
+
+def _groups(assigned: DataFrame) -> list:
+    """One summary per start and centre."""
+    summaries = assigned.groupBy("start", "centre").agg(
+        F.sum("cost").alias("cost"),
+        F.min("sensor_id").alias("first_sensor"),
+        F.array(*(F.avg(F.col("profile")[hour]) for hour in HOURS)).alias("mean"),
+    )
+    return summaries.collect()
 
-    @inheritable_thread_target(profiles.sparkSession)
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=50).fit(points.select("features"))
 
-    with ThreadPoolExecutor(STARTS) as pool:
-        models = list(pool.map(fit, range(STARTS)))
-    return min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
+def _squared_distance(centre: Column) -> Column:
+    squares = F.zip_with("profile", centre, lambda own, other: (own - other) * (own - other))
+    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)

@@ -7,6 +7,7 @@ that lacks its value.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -74,7 +75,8 @@ def defect() -> Column:
 
 def drop_incomplete(readings: DataFrame) -> DataFrame:
     """Keep the rows that have a whole reading key and a value."""
-    return readings.dropna(subset=list(READING_KEY)).where(~is_missing(F.col("value")))
+    has_key = reduce(operator.and_, map(F.isnotnull, READING_KEY))
+    return readings.where(has_key & ~is_missing(F.col("value")))
 
 
 def clean_readings(

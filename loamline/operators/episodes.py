@@ -2,62 +2,46 @@
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamline.functions.times import MICROS_PER_HOUR, hour_number, micros_between
-from loamline.operators.ordered import OrderedGroups, previous, running_sum
-from loamline.schema import ARRIVAL, SERIES
-from loamline.scratch import materialize
-
-TIME_ORDER = ("instant", *ARRIVAL)
+from loamline.operators.ordered import Slices, probe, runs
+from loamline.schema import SERIES, TIME_ORDER
 
 
-def anomaly_episodes(flagged: DataFrame) -> DataFrame:
+def anomaly_episodes(flagged: DataFrame, probes: DataFrame | None = None) -> DataFrame:
     """Each series' runs of consecutive anomalous rows, numbered from 1 in time order.
 
-    Only a row within range ends a run; silence and a change of side do not.
+    Only a row within range ends a run; silence and a change of side do not. ``probes`` are as for
+    :meth:`Slices.fit`.
     """
-    anomalous = F.col("anomalous_reading")
-    starts = anomalous & ~F.col("anomalous_before").eqNullSafe(True)
-    return (
-        _in_time_order(flagged, "value_calibrated", "anomalous_reading")
-        .scan(anomalous_before=previous(anomalous))
-        .scan(episode_no=running_sum(starts.cast("int")))
-        .rows()
-        .where(anomalous)
-        .groupBy(*SERIES, "episode_no")
-        .agg(
-            F.min("instant").alias("started_at"),
-            F.max("instant").alias("ended_at"),
-            F.count("*").alias("row_count"),
-            F.min("value_calibrated").alias("min_calibrated"),
-            F.max("value_calibrated").alias("max_calibrated"),
-        )
+    slices = Slices.fit(probes or probe(flagged), SERIES, TIME_ORDER)
+    spells = runs(flagged, slices, "anomalous_reading", operator.eq, measured="value_calibrated")
+    # Sound and anomalous runs alternate, so every second one is an episode.
+    return spells.where("first_state").select(
+        *SERIES,
+        F.ceil(F.col("run_no") / 2).alias("episode_no"),
+        "started_at",
+        "ended_at",
+        "row_count",
+        F.col("lowest").alias("min_calibrated"),
+        F.col("highest").alias("max_calibrated"),
     )
 
 
-def stuck_runs(timed: DataFrame, min_rows: int = 6, min_hours: int = 18) -> DataFrame:
+def stuck_runs(
+    timed: DataFrame, min_rows: int = 6, min_hours: int = 18, probes: DataFrame | None = None
+) -> DataFrame:
     """Each series' runs of one repeated raw value that reach ``min_rows`` and ``min_hours``."""
-    repeats = F.col("value") == F.col("value_before")
-    # Most rows differ from the one before. Only the repeats are aggregated; the row that opened
-    # the run is known from the first of them.
-    runs = (
-        _in_time_order(timed, "value")
-        .scan(value_before=previous(F.col("value")), instant_before=previous(F.col("instant")))
-        .scan(run_no=running_sum(F.when(repeats, 0).otherwise(1)))
-        .rows()
-        .where(repeats)
-        .groupBy(*SERIES, "run_no")
-        .agg(
-            F.min("instant_before").alias("started_at"),
-            F.max("instant").alias("ended_at"),
-            (F.count("*") + 1).alias("row_count"),
-            F.min("value").alias("value"),
-        )
-    )
+    slices = Slices.fit(probes or probe(timed), SERIES, TIME_ORDER)
+    spells = runs(timed, slices, "value", operator.eq, measured="value", single_rows=min_rows < 2)
     lasts = micros_between(F.col("started_at"), F.col("ended_at")) >= min_hours * MICROS_PER_HOUR
-    return runs.where(lasts & (F.col("row_count") >= min_rows)).drop("run_no")
+    return spells.where(lasts & (F.col("row_count") >= min_rows)).select(
+        *SERIES, "started_at", "ended_at", "row_count", F.col("first_state").alias("value")
+    )
 
 
 def signs_of_life(timed: DataFrame) -> DataFrame:

@@ -2,200 +2,238 @@
 
 A window sends each group to one task, which fails when a single sensor holds a third of the rows,
 or when the order runs over the whole batch. Here the ordered rows are cut into slices of about
-equal size, wherever the cuts happen to fall. Each slice is scanned by an ordinary window. The few
-groups that a cut divides are reduced to one summary per slice, and those summaries tell each slice
-what came before it. The result is exactly that of one window per group.
+equal size, wherever the cuts happen to fall, and each slice is scanned by an ordinary window. The
+few groups that a cut divides are then mended from the rows at the ends of their slices: at most
+two rows per slice, whatever the size of the input. The result is exactly that of one window per
+group, for one shuffle and one written table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from loamline.operators.relational import join_on
+from loamline.scratch import materialize
 
-SLICES_PER_PARTITION = 4
+SLICES_PER_PARTITION = 8
 MAX_SLICES = 2**15
 PROBES_PER_SLICE = 16
 
-_GROUP_HASH = "_group_hash"
-_SLICE = "_slice"
+_GROUP_HASH, _SLICE, _AT_END = "_group_hash", "_slice", "_at_end"
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
+def probe(rows: DataFrame) -> DataFrame:
+    """A bounded random sample of ``rows``, just large enough for :meth:`Slices.fit`."""
+    wanted = _slice_count(rows) * PROBES_PER_SLICE
+    return rows.sample(wanted / max(rows.count(), wanted), seed=0)
+
+
 @dataclass(frozen=True)
-class Measure:
-    """A window function that can be put together from slices.
+class Slices:
+    """Where to cut rows that are grouped by ``group`` (possibly empty) and sorted by ``order``.
 
-    ``within`` computes it over one slice. ``summary`` reduces a slice, given its rows' positions.
-    ``across`` turns the summaries into what each slice inherits, and ``merge`` combines a row's
-    own result with that inheritance.
+    ``order`` must have no ties within a group.
     """
 
-    within: Callable[[WindowSpec], Column]
-    summary: Callable[[Column], Column]
-    across: Callable[[Column, WindowSpec], Column]
+    group: tuple[str, ...]
+    order: tuple[str, ...]
+    cuts: tuple[str, ...]
+    divided_groups: frozenset[int]
+
+    @classmethod
+    def fit(cls, probes: DataFrame, group: Sequence[str], order: Sequence[str]) -> Slices:
+        """Cut at evenly spaced ``probes``.
+
+        The cuts balance the work but cannot change a result. So the probes may come from a
+        cheaper table that is spread alike, such as the raw rows in place of the clean ones.
+        """
+        position = F.struct(_hash_of(group).alias(_GROUP_HASH), *order)
+        ranked = probes.agg(F.sort_array(F.collect_list(position)).alias("all")).select(
+            F.posexplode("all").alias("rank", "position"),
+            F.ceil(F.size("all") / _slice_count(probes)).alias("spacing"),
+        )
+        chosen = ranked.where((F.col("rank") > 0) & (F.col("rank") % F.col("spacing") == 0))
+        cuts = chosen.select(F.to_json("position", _JSON_OPTIONS), f"position.{_GROUP_HASH}")
+        hashes = dict(cuts.collect())
+        return cls(tuple(group), tuple(order), tuple(hashes), frozenset(hashes.values()))
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Number each row's slice, by binary search in the cuts; null in an undivided group.
+
+        The number follows from the row's values alone, so unlike the partition id after a range
+        repartition it needs no shuffle of its own, and every retry of a task agrees on it.
+        """
+        hashes = ", ".join(f"{number}L" for number in self.divided_groups) or "NULL"
+        rows = rows.withColumn(_GROUP_HASH, _hash_of(self.group)).withColumns(
+            {
+                _SLICE: F.when(F.expr(f"{_GROUP_HASH} IN ({hashes})"), 0),
+                "_position": F.struct(_GROUP_HASH, *self.order),
+            }
+        )
+        number, positions = F.col(_SLICE), ArrayType(rows.schema["_position"].dataType)
+        for level in reversed(range(len(self.cuts).bit_length())):
+            pivots = ",".join(self.cuts[2**level - 1 :: 2 ** (level + 1)])
+            pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), positions, _JSON_OPTIONS), number)
+            passed = F.when(pivot <= F.col("_position"), 1).otherwise(0)
+            rows = rows.withColumn(_SLICE, number * 2 + passed)
+        return rows.drop("_position")
+
+    @property
+    def piece(self) -> tuple[str, ...]:
+        """The columns that identify one slice of one group."""
+        return (_GROUP_HASH, *self.group, _SLICE)
+
+    @property
+    def within(self) -> WindowSpec:
+        """The rows of a group in one slice, in order."""
+        return Window.partitionBy(*self.piece).orderBy(*self.order)
+
+    @property
+    def across(self) -> WindowSpec:
+        """The slices of a group, in order."""
+        return Window.partitionBy(_GROUP_HASH, *self.group).orderBy(_SLICE)
+
+
+@dataclass(frozen=True)
+class Measure:
+    """An associative window function: applied to its slices' results, it gives the group's."""
+
+    value: Column
+    function: Callable[[Column], Column]
+    whole_group: bool
     merge: Callable[[Column, Column], Column]
 
+    def over(self, value: Column, window: WindowSpec, up_to: int) -> Column:
+        """The function from the start of ``window`` to its end, or to ``up_to`` rows from here."""
+        end = Window.unboundedFollowing if self.whole_group else up_to
+        return self.function(value).over(window.rowsBetween(Window.unboundedPreceding, end))
+
 
 def last_known(value: Column) -> Measure:
     """The latest non-null ``value`` of the group, up to and including this row."""
-    return Measure(
-        within=lambda rows: F.last(value, ignorenulls=True).over(_so_far(rows)),
-        summary=lambda position: F.max_by(value, F.when(value.isNotNull(), position)),
-        across=lambda last, slices: F.last(last, ignorenulls=True).over(_before(slices)),
-        merge=F.coalesce,
-    )
+    return Measure(value, lambda v: F.last(v, ignorenulls=True), False, F.coalesce)
 
 
 def first_known(value: Column) -> Measure:
     """The earliest non-null ``value`` of the whole group."""
-    return Measure(
-        within=lambda rows: F.first(value, ignorenulls=True).over(_whole(rows)),
-        summary=lambda position: F.min_by(value, F.when(value.isNotNull(), position)),
-        across=lambda first, slices: F.first(first, ignorenulls=True).over(_whole(slices)),
-        merge=lambda own, inherited: F.coalesce(inherited, own),
-    )
-
-
-def previous(value: Column) -> Measure:
-    """``value`` in the row before, or null in the group's first row. It must never be null."""
-    return Measure(
-        within=lambda rows: F.lag(value).over(rows),
-        summary=lambda position: F.max_by(value, position),
-        across=lambda last, slices: F.lag(last).over(slices),
-        merge=F.coalesce,
-    )
+    return Measure(value, lambda v: F.first(v, ignorenulls=True), True, _inherited_first)
 
 
 def running_sum(value: Column) -> Measure:
-    """The sum of ``value`` up to and including this row. It must never be null."""
-    return Measure(
-        within=lambda rows: F.sum(value).over(_so_far(rows)),
-        summary=lambda position: F.sum(value),
-        across=lambda part, slices: F.sum(part).over(_before(slices)),
-        merge=lambda own, inherited: own + F.coalesce(inherited, F.lit(0)),
-    )
+    """The sum of a non-null ``value`` up to and including this row."""
+    return Measure(value, F.sum, False, lambda own, inherited: own + F.zeroifnull(inherited))
 
 
 def group_sum(value: Column) -> Measure:
     """The sum of ``value`` over the whole group."""
-    return Measure(
-        within=lambda rows: F.sum(value).over(_whole(rows)),
-        summary=lambda position: F.sum(value),
-        across=lambda part, slices: F.sum(part).over(_whole(slices)),
-        merge=lambda own, inherited: F.coalesce(inherited, own),
-    )
+    return Measure(value, F.sum, True, _inherited_first)
 
 
-@dataclass(frozen=True)
-class OrderedGroups:
-    """Rows in slices, ready to be scanned. Successive scans share one shuffle and one sort."""
+def scan(rows: DataFrame, slices: Slices, **measures: Measure) -> DataFrame:
+    """Add one new column for each measure. The result is cheap to read more than once."""
+    own = {n: m.over(m.value, slices.within, Window.currentRow) for n, m in measures.items()}
+    at_end = F.isnotnull(_SLICE) & F.lead(_SLICE).over(slices.within).isNull()
+    scanned = materialize(slices.assign(rows).withColumns({**own, _AT_END: at_end}))
 
-    sliced: DataFrame
-    group: tuple[str, ...]
-    order: tuple[str, ...]
-    divided: Column
-
-    @classmethod
-    def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Slice ``rows``. ``order`` must have no ties within a group; ``group`` may be empty.
-
-        The rows are read several times, so pass a materialized table rather than a long plan.
-        """
-        hashed = rows.withColumn(_GROUP_HASH, F.xxhash64(F.lit(0), *group))
-        position = F.struct(_GROUP_HASH, *order)
-        cuts = _pick_cuts(hashed.select(position.alias("position")))
-        hashes = ", ".join(f"{number}L" for number in {cut.group_hash for cut in cuts})
-        divided = F.expr(f"{_GROUP_HASH} IN ({hashes})") if cuts else F.lit(False)
-        sliced = _number_slices(hashed, position, [cut.position_json for cut in cuts])
-        return cls(sliced, tuple(group), tuple(order), divided)
-
-    def scan(self, **measures: Measure) -> OrderedGroups:
-        """Add one new column for each measure."""
-        piece = (_SLICE, _GROUP_HASH, *self.group)
-        in_slice = Window.partitionBy(*piece).orderBy(*self.order)
-        scanned = self.sliced.withColumns({n: m.within(in_slice) for n, m in measures.items()})
-        # At most two rows per slice, whatever the size of the input.
-        inherited = F.broadcast(self._inheritance(measures))
-        merged = join_on(scanned, inherited, (_SLICE, *self.group), "left").withColumns(
-            {n: m.merge(F.col(n), F.col(_carry(n))) for n, m in measures.items()}
-        )
-        return replace(self, sliced=merged.drop(*map(_carry, measures)))
-
-    def rows(self) -> DataFrame:
-        """The input rows with the columns added by the scans."""
-        return self.sliced.drop(_GROUP_HASH, _SLICE)
-
-    def _inheritance(self, measures: dict[str, Measure]) -> DataFrame:
-        position = F.struct(*self.order)
-        summaries = (
-            self.sliced.where(self.divided)
-            .groupBy(_SLICE, *self.group)
-            .agg(
-                F.max(_GROUP_HASH).alias(_GROUP_HASH),
-                *(m.summary(position).alias(n) for n, m in measures.items()),
-            )
+    carries = {name: f"_inherited_{name}" for name in measures}
+    inherited = scanned.where(F.col(_AT_END) == F.lit(True)).select(
+        *slices.piece,
+        *(m.over(F.col(n), slices.across, -1).alias(carries[n]) for n, m in measures.items()),
+    )
+    merged = {n: m.merge(F.col(n), F.col(carries[n])) for n, m in measures.items()}
+    mended = join_on(scanned, F.broadcast(inherited), slices.piece, "left").withColumns(merged)
+    return mended.select(*rows.columns, *measures)
+
+
+def runs(
+    rows: DataFrame,
+    slices: Slices,
+    state: str,
+    continues: Callable[[Column, Column], Column],
+    measured: str,
+    single_rows: bool = True,
+) -> DataFrame:
+    """Reduce each group to its runs, in which ``continues(state before, state)`` always holds.
+
+    Gives ``run_no`` from 1, ``row_count``, the first and last ``instant`` as ``started_at`` and
+    ``ended_at``, ``first_state`` and ``last_state``, and the ``lowest`` and ``highest`` of the
+    ``measured`` column. The state must never be null. A caller with no use for runs of one row
+    turns off ``single_rows``, and most of those are then discarded before any aggregate.
+    """
+    now, before, after = F.col(state), F.col("_before"), F.col("_after")
+    breaks_before, breaks_after = ~continues(before, now), ~continues(now, after)
+    neighbours = {"_before": F.lag(now), "_after": F.lead(now)}
+    marked = slices.assign(rows).withColumns(
+        {name: neighbour.over(slices.within) for name, neighbour in neighbours.items()}
+    )
+    so_far = slices.within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = marked.withColumn("part_no", F.count_if(breaks_before).over(so_far))
+    if not single_rows:
+        marked = marked.where(~(breaks_before & breaks_after).eqNullSafe(True))
+    parts = materialize(
+        marked.groupBy(*slices.piece, "part_no").agg(
+            F.count("*").alias("row_count"),
+            F.min("instant").alias("started_at"),
+            F.max("instant").alias("ended_at"),
+            F.max(F.when(before.isNull() | breaks_before, now)).alias("first_state"),
+            F.max(F.when(after.isNull() | breaks_after, now)).alias("last_state"),
+            F.min(measured).alias("lowest"),
+            F.max(measured).alias("highest"),
         )
-        slices = Window.partitionBy(_GROUP_HASH, *self.group).orderBy(_SLICE)
-        carries = (m.across(F.col(n), slices).alias(_carry(n)) for n, m in measures.items())
-        return summaries.select(_SLICE, *self.group, *carries)
-
-
-def _pick_cuts(positions: DataFrame) -> list:
-    """Evenly spaced positions, in order. They balance the work but cannot change a result."""
-    total = positions.count()
-    if not total:
-        return []
-    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(partitions * SLICES_PER_PARTITION, MAX_SLICES)
-    probes = (
-        positions.sample(min(1.0, slices * PROBES_PER_SLICE / total), seed=0)
-        .agg(F.sort_array(F.collect_list("position")).alias("probes"))
-        .select(F.posexplode("probes").alias("rank", "position"), F.size("probes").alias("size"))
     )
-    spacing = F.ceil(F.col("size") / slices)
+    offsets = F.broadcast(_breaks_before_slices(parts, slices, continues))
+    run_no = 1 + F.col("part_no") + F.zeroifnull("breaks_before")
     return (
-        probes.where((F.col("rank") > 0) & (F.col("rank") % spacing == 0))
-        .select(
-            F.col("position")[_GROUP_HASH].alias("group_hash"),
-            F.to_json("position", _JSON_OPTIONS).alias("position_json"),
+        join_on(parts, offsets, slices.piece, "left")
+        .groupBy(*slices.group, run_no.alias("run_no"))
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            *_outer_states(F.zeroifnull(_SLICE)),
+            F.min("lowest").alias("lowest"),
+            F.max("highest").alias("highest"),
         )
-        .collect()
     )
 
 
-def _number_slices(rows: DataFrame, position: Column, cuts: list[str]) -> DataFrame:
-    """Count the cuts at or before each row's position, by binary search.
-
-    The number follows from the row's values alone. Unlike the partition id after a range
-    repartition, it is therefore the same in every branch of a plan and in every retry of a task.
-    """
-    array_type = ArrayType(rows.select(position).schema[0].dataType)
-    numbered = rows.withColumn(_SLICE, F.lit(0))
-    for level in reversed(range(len(cuts).bit_length())):
-        pivots = cuts[2**level - 1 :: 2 ** (level + 1)]
-        choices = F.from_json(F.lit(f"[{','.join(pivots)}]"), array_type, _JSON_OPTIONS)
-        passed = F.when(F.get(choices, F.col(_SLICE)) <= position, 1).otherwise(0)
-        numbered = numbered.withColumn(_SLICE, F.col(_SLICE) * 2 + passed)
-    return numbered
+def _breaks_before_slices(
+    parts: DataFrame, slices: Slices, continues: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """For each slice of a divided group, the runs that have ended before its first row."""
+    ends = (
+        parts.dropna(subset=_SLICE)
+        .groupBy(*slices.piece)
+        .agg(F.max("part_no").alias("inside"), *_outer_states(F.col("part_no")))
+    )
+    at_cut = ~continues(F.lag("last_state").over(slices.across), F.col("first_state"))
+    so_far = F.sum(F.col("inside") + F.col("at_cut")).over(slices.across)
+    return ends.withColumn("at_cut", F.when(at_cut, 1).otherwise(0)).select(
+        *slices.piece, (so_far - F.col("inside")).alias("breaks_before")
+    )
 
 
-def _carry(name: str) -> str:
-    return f"_inherited_{name}"
+def _outer_states(order: Column) -> list[Column]:
+    return [
+        F.min_by("first_state", order).alias("first_state"),
+        F.max_by("last_state", order).alias("last_state"),
+    ]
 
 
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _inherited_first(own: Column, inherited: Column) -> Column:
+    return F.coalesce(inherited, own)
 
 
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _hash_of(group: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *group)
 
 
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _slice_count(rows: DataFrame) -> int:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions * SLICES_PER_PARTITION, MAX_SLICES)

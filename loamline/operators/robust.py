@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamline.functions.moments import MIN_ROWS_TO_SCORE
-from loamline.operators.ordered import OrderedGroups, group_sum, running_sum
+from loamline.operators.ordered import Slices, group_sum, probe, running_sum, scan
 from loamline.schema import SERIES
 from loamline.scratch import materialize, side_table
 
@@ -20,18 +20,16 @@ from loamline.scratch import materialize, side_table
 MAD_SCALE = 0.6745
 
 
-def exact_medians(histogram: DataFrame, group: Sequence[str]) -> DataFrame:
+def exact_medians(histogram: DataFrame, group: Sequence[str], probes: DataFrame) -> DataFrame:
     """The ``median`` and ``row_count`` per group, given each distinct ``value`` and its ``count``.
 
     The middle values are found by rank in a sliced scan. Spark's exact ``median`` would hold all
     the distinct values of a group in the memory of one task.
     """
     count, up_to, total = F.col("count"), F.col("up_to"), F.col("total")
-    ranked = OrderedGroups.of(histogram, group, ("value",)).scan(
-        up_to=running_sum(count), total=group_sum(count)
-    )
+    slices = Slices.fit(probes, group, ("value",))
     return (
-        ranked.rows()
+        scan(histogram, slices, up_to=running_sum(count), total=group_sum(count))
         .where(total.between((up_to - count) * 2, up_to * 2))
         .groupBy(*group)
         .agg(F.avg("value").alias("median"), F.max(total).alias("row_count"))
@@ -46,19 +44,21 @@ def series_outliers(calibrated: DataFrame, limit: float) -> DataFrame:
     """
     series, value = list(SERIES), F.col("value_calibrated")
     values = materialize(calibrated.groupBy(*series, value.alias("value")).count())
+    probes = probe(values)
     medians = side_table(
-        exact_medians(values, series)
+        exact_medians(values, series, probes)
         .where(F.col("row_count") >= MIN_ROWS_TO_SCORE)
         .select(*series, F.col("median").alias("series_median"))
     )
     centred = (*series, "series_median")
-    distances = materialize(
-        values.join(medians, series)
-        .groupBy(*centred, F.abs(F.col("value") - F.col("series_median")).alias("value"))
-        .agg(F.sum("count").alias("count"))
-    )
+
+    def distances(histogram: DataFrame) -> DataFrame:
+        distance = F.abs(F.col("value") - F.col("series_median")).alias("value")
+        grouped = histogram.join(medians, series).groupBy(*centred, distance)
+        return grouped.agg(F.sum("count").alias("count"))
+
     spreads = side_table(
-        exact_medians(distances, centred)
+        exact_medians(distances(values), centred, distances(probes))
         .where(F.col("median") > 0)
         .select(*centred, F.col("median").alias("series_mad"))
     )

@@ -82,10 +82,11 @@ def chatty_sensors(readings: DataFrame, min_share: float = 0.01) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(sensor_id, {TRACKED_SENSORS})").alias("sketch"),
         )
     )
-    merged = parts.agg(
+    # Grouping by a constant gives no row for an empty input, on which the merge would fail.
+    merged = parts.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("total_rows"),
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_SENSORS})").alias("sketch"),
-    ).dropna(subset="total_rows")
+    )
     counts = F.inline(F.expr(f"approx_top_k_estimate(sketch, {TRACKED_SENSORS})"))
     return merged.select(counts.alias("sensor_id", "estimated_rows"), "total_rows").where(
         F.col("estimated_rows") > (min_share - error) * F.col("total_rows")

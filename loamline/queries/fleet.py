@@ -13,6 +13,7 @@ from loamline.queries.inputs import (
     clipped_daily_averages,
     flagged_values,
     raw_rows,
+    timed_probes,
 )
 from loamline.sources.tables import read_rules
 
@@ -51,7 +52,8 @@ def hourly_sensor_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of out-of-range readings, which tell single spikes from lasting faults."""
-    return episodes.anomaly_episodes(flagged_values(spark, data_dir, read_rules(spark, data_dir)))
+    flagged = flagged_values(spark, data_dir, read_rules(spark, data_dir))
+    return episodes.anomaly_episodes(flagged, probes=timed_probes(spark, data_dir))
 
 
 def most_anomalous_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +64,14 @@ def most_anomalous_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stuck_value_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells of at least 18 hours in which a series kept sending one value."""
-    return episodes.stuck_runs(timed_rows(clean_values(spark, data_dir)))
+    timed = timed_rows(clean_values(spark, data_dir))
+    return episodes.stuck_runs(timed, probes=timed_probes(spark, data_dir))
 
 
 def battery_discharge_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's battery history split at replacements, with the drain per day."""
-    return battery.discharge_cycles(timed_rows(clean_readings(raw_rows(spark, data_dir))))
+    timed = timed_rows(clean_readings(raw_rows(spark, data_dir)))
+    return battery.discharge_cycles(timed, probes=timed_probes(spark, data_dir))
 
 
 def fleet_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loamline.operators.cleaning import clean_readings
 from loamline.operators.enrich import calibrate, flag_anomalies, timed_rows, with_date
+from loamline.operators.ordered import probe
 from loamline.operators.outliers import pooled_moments, score_and_clip
 from loamline.operators.trends import daily_averages
 from loamline.rules import Rules
@@ -19,6 +20,11 @@ def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "readings")
 
 
+def timed_probes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A few delivered rows that show where to slice a scan in time order. No result uses them."""
+    return timed_rows(probe(raw_rows(spark, data_dir)))
+
+
 def clean_values(spark: SparkSession, data_dir: str, table: str = "readings") -> DataFrame:
     """The clean rows without their battery level, which is then neither read nor shuffled."""
     return clean_readings(read_table(spark, data_dir, table).drop("battery_level"))

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loamline.functions.times import LocalClock
 from loamline.operators import battery, cleaning, enrich, outliers, trends
+from loamline.operators.ordered import probe
 from loamline.plans.transform import transform
 from loamline.queries.inputs import (
     calibrated_values,
     clean_values,
     clipped_daily_averages,
     raw_rows,
+    timed_probes,
 )
 from loamline.schema import ARRIVAL, FILE_SCHEMA, READING_KEY, SERIES
 from loamline.scratch import materialize, new_folder, scope
@@ -58,15 +60,16 @@ def quarantine_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_battery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Battery levels of the clean rows, filled in arrival order over the whole table."""
-    clean = cleaning.clean_readings(raw_rows(spark, data_dir))
-    return battery.fill_battery(materialize(clean.select(*ARRIVAL, "sensor_id", "battery_level")))
+    readings = raw_rows(spark, data_dir)
+    reports = cleaning.clean_readings(readings).select(*ARRIVAL, "sensor_id", "battery_level")
+    return battery.fill_battery(reports, probes=probe(readings))
 
 
 def fill_battery_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Battery levels of the clean rows, filled from each sensor's own reports in time order."""
     timed = enrich.timed_rows(cleaning.clean_readings(raw_rows(spark, data_dir)))
-    reports = materialize(timed.select(*ARRIVAL, "sensor_id", "instant", "battery_level"))
-    return battery.fill_battery_by_sensor(reports)
+    reports = timed.select(*ARRIVAL, "sensor_id", "instant", "battery_level")
+    return battery.fill_battery_by_sensor(reports, timed_probes(spark, data_dir))
 
 
 def calibrate_and_flag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,9 @@ SERIES_DAY = (*SERIES, "date")
 # The order in which rows arrived. The pair also identifies a delivered row.
 ARRIVAL = ("source_file", "file_row")
 
+# The order in which rows were measured.
+TIME_ORDER = ("instant", *ARRIVAL)
+
 
 def with_fields(schema: StructType, **fields: DataType) -> StructType:
     """Return a copy of ``schema`` with nullable ``fields`` added at the end."""

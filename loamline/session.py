@@ -10,6 +10,8 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     # Split the hot keys of a join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A run compiles several hundred classes. Evicted ones lose their just-in-time compilation.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # A reading takes about ten bytes of Parquet, so a few megabytes are worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

@@ -60,6 +60,20 @@ class Store:
         if self.partition_by[0] in self._text:
             raise ValueError("The first partition column must not be text")
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Store:
+        """An existing store, with the layout and the columns that its first partition has."""
+        leaf, folders = path.rstrip("/"), []
+        while names := [name for name in filesystem.child_names(spark, leaf) if "=" in name]:
+            leaf, folders = f"{leaf}/{names[0]}", [*folders, names[0].partition("=")[0]]
+        if not folders:
+            raise FileNotFoundError(f"No store at {path}")
+        found = spark.read.option("basePath", path).parquet(leaf).schema
+        derived = [name for name in folders if name.endswith("_folder")]
+        declared = {field.name: field for field in PROCESSED_SCHEMA if field.name in folders}
+        fields = [declared.get(field.name, field) for field in found if field.name not in derived]
+        return cls(spark, path, StructType(fields), [n.removesuffix("_folder") for n in folders])
+
     def read(self, partitions: Iterable[object] | None = None, **equal_to: str) -> DataFrame:
         """The stored rows, or only those of some ``partitions`` (values of the first column).
 

@@ -37,7 +37,7 @@ DECODED = pa.schema(
         "sensor_id_text": pa.string(),
         "reading_type_text": pa.string(),
         "timestamp_text": pa.string(),
-        "timestamp_native": pa.timestamp("us"),
+        "timestamp_native": pa.timestamp("us", "UTC"),
         "value_text": pa.string(),
         "value_native": pa.float64(),
         "battery_level_text": pa.string(),

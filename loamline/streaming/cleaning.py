@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType, DateType, IntegerType
 from loamline.functions.numbers import finite, is_missing
 from loamline.operators.cleaning import first_arrivals
 from loamline.operators.enrich import with_date
-from loamline.operators.ordered import OrderedGroups, last_known
+from loamline.operators.ordered import Slices, last_known, probe, scan
 from loamline.plans.batch_run import process_batch
 from loamline.rules import Rules
 from loamline.schema import (
@@ -88,9 +88,10 @@ class BatteryFillJob(BatchwiseJob):
             state.before(batch_id).withColumn("is_new", F.lit(False))
         )
         own = F.col("battery_level")
-        scanned = OrderedGroups.of(reports, ("sensor_id",), order).scan(level=last_known(own))
+        slices = Slices.fit(probe(reports), ("sensor_id",), order)
+        reports = scan(reports, slices, level=last_known(own))
         filled = {"battery_level": F.col("level"), "filled": own.isNull() & F.isnotnull("level")}
-        self._sink().write(scanned.rows().where("is_new").withColumns(filled), batch_id)
+        self._sink().write(reports.where("is_new").withColumns(filled), batch_id)
 
         latest = F.max(F.struct(*order, "battery_level")).alias("latest")
         known = reports.where(own.isNotNull()).groupBy("sensor_id").agg(latest)
