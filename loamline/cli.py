@@ -50,8 +50,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--raw-dir", required=True, help="the landing folder")
     run.add_argument("--processed-dir", required=True, help="the store to merge into")
     run.add_argument("--report-path", required=True, help="where to write the quality report")
-    run.add_argument("--ledger-path", help="the ledger of ingested files; beside the store if unset")
-    run.add_argument("--rules-dir", help="a folder with the two rule tables; built-in ones if unset")
+    run.add_argument("--ledger-path", help="the ledger of files; beside the store if unset")
+    run.add_argument("--rules-dir", help="a folder of rule tables; built-in rules if unset")
     run.add_argument("--layout", default="sensor", choices=LAYOUTS, help="the store's folders")
     run.set_defaults(command=_run)
 

@@ -14,6 +14,10 @@ MOMENT_COLUMNS = ("row_count", "mean_value", "stddev_value")
 # Fewer rows than this say nothing about a spread, so they all score 0.
 MIN_ROWS_TO_SCORE = 3
 
+# One odd value among nine equal ones lies exactly three deviations out. This margin keeps a
+# rounding error from putting it beyond them.
+ROUNDING_MARGIN = 1e-11
+
 
 def moments(value: Column) -> list[Column]:
     """Aggregates for the count, mean and population deviation of ``value``.
@@ -37,7 +41,7 @@ def zscore(value: Column) -> Column:
 
 def is_outlier(value: Column, sigmas: float) -> Column:
     """Whether ``value`` lies strictly more than ``sigmas`` deviations from the mean."""
-    return F.abs(zscore(value)) > sigmas
+    return F.abs(zscore(value)) > sigmas + ROUNDING_MARGIN
 
 
 def sigma_bounds(sigmas: float) -> tuple[Column, Column]:

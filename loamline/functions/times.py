@@ -7,6 +7,7 @@ expressions here count from the epoch instead, so no result depends on how a ses
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -75,21 +76,26 @@ def micros_between(start: Column, end: Column) -> Column:
 
 @dataclass(frozen=True)
 class LocalClock:
-    """The wall clock of the farms, at a fixed offset from UTC. The default is India time."""
+    """The wall clock of the farms. The default is India time.
 
-    offset_minutes: int = 330
+    ``zone`` is a fixed offset such as ``+05:30``, which is plain arithmetic, or a region such as
+    ``Europe/Berlin``, whose daylight saving is looked up for every row.
+    """
+
+    zone: str = "+05:30"
 
     def time(self, instant: Column) -> Column:
         """What the clock shows at ``instant``, as a timestamp without zone."""
-        return _wall_clock(F.unix_micros(instant) + self.offset_minutes * 60 * MICROS_PER_SECOND)
+        return _wall_clock(F.unix_micros(instant) + self._offset(instant) * MICROS_PER_SECOND)
 
     def iso_text(self, instant: Column) -> Column:
         """The local time in whole seconds, like ``2025-03-09T06:30:00+0530``."""
-        hours, minutes = divmod(abs(self.offset_minutes), 60)
-        sign = "-" if self.offset_minutes < 0 else "+"
+        offset = self._offset(instant)
+        minutes = F.floor(F.abs(offset) / 60)
+        sign = F.when(offset < 0, "-").otherwise("+")
+        suffix = F.format_string("%s%02d%02d", sign, F.floor(minutes / 60), minutes % 60)
         shown = _wall_clock(self._seconds(instant) * MICROS_PER_SECOND).cast("string")
-        offset = F.lit(f"{sign}{hours:02}{minutes:02}")
-        return F.concat(F.replace(shown, F.lit(" "), F.lit("T")), offset)
+        return F.concat(F.replace(shown, F.lit(" "), F.lit("T")), suffix)
 
     def date(self, instant: Column) -> Column:
         """The local day."""
@@ -103,14 +109,21 @@ class LocalClock:
         """The local hour of the day, 0 to 23."""
         return F.pmod(self._hours(instant), F.lit(24)).cast("int")
 
+    def _offset(self, instant: Column) -> Column:
+        """The seconds by which the clock is ahead of UTC."""
+        if self.zone.startswith(("+", "-")):
+            fixed = datetime.strptime(self.zone, "%z").utcoffset()
+            return F.lit(fixed.total_seconds()).cast("long")
+        return F.unix_seconds(F.from_utc_timestamp(instant, self.zone)) - F.unix_seconds(instant)
+
     def _seconds(self, instant: Column) -> Column:
-        return F.unix_seconds(instant) + self.offset_minutes * 60
+        return F.unix_seconds(instant) + self._offset(instant)
 
     def _hours(self, instant: Column) -> Column:
         return F.floor(self._seconds(instant) / SECONDS_PER_HOUR)
 
 
-UTC = LocalClock(offset_minutes=0)
+UTC = LocalClock("+00:00")
 
 
 def _wall_clock(micros: Column) -> Column:

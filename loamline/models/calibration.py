@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loamline.functions.numbers import finite
+from loamline.operators.relational import join_on
 from loamline.rules import Rules
 from loamline.schema import SERIES
 from loamline.scratch import materialize, side_table
@@ -33,13 +34,11 @@ def learn_calibrations(bench_checks: DataFrame, rules: Rules) -> DataFrame:
         slope.alias("multiplier"),
         intercept.alias("value_offset"),
     )
+    own_error, rule_error = _rmse(_on_line(raw) - truth), _rmse(rules.calibrated(raw) - truth)
     return (
-        checks.join(side_table(lines), list(SERIES))
+        join_on(checks, side_table(lines), SERIES, "inner")
         .groupBy(*lines.columns)
-        .agg(
-            _rmse(_on_line(raw) - truth).alias("rmse"),
-            _rmse(rules.calibrated(raw) - truth).alias("rule_rmse"),
-        )
+        .agg(F.least(own_error, rule_error).alias("rmse"), rule_error.alias("rule_rmse"))
     )
 
 

@@ -66,7 +66,8 @@ def _draw_starts(profiles: DataFrame, clusters: int) -> Starts:
     for number in range(clusters):
         uniform = (F.pmod(F.xxhash64("sensor_id", "start", F.lit(number)), 2**32) + 0.5) / 2**32
         waiting_time = F.try_divide(-F.log(uniform), F.coalesce("cost", F.lit(1.0)))
-        draws = _assign(profiles, starts).groupBy("start").agg(F.min_by("profile", waiting_time))
+        drawn = F.min_by("profile", waiting_time).alias("profile")
+        draws = _assign(profiles, starts).groupBy("start").agg(drawn)
         for start, profile in draws.dropna().collect():
             starts[start].append(profile)
     return starts

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loamline.operators.relational import join_on
 from loamline.scratch import materialize
 
 
@@ -33,7 +34,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node in its neighbourhood."""
     smallest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
     return (
-        edges.join(smallest, "low", "left")
+        join_on(edges, smallest, ("low",), "left")
         .select("high", F.coalesce("smallest", "low").alias("low"))
         .distinct()
     )
@@ -44,7 +45,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return (
-        edges.join(smallest, "high")
+        join_on(edges, smallest, ("high",), "inner")
         .select(moved.alias("high"), F.col("smallest").alias("low"))
         .distinct()
     )

@@ -80,8 +80,3 @@ def _united() -> list[Column]:
         F.max("ended_at").alias("ended_at"),
         F.sum("row_count").alias("row_count"),
     ]
-
-
-def _in_time_order(timed: DataFrame, *columns: str) -> OrderedGroups:
-    rows = materialize(timed.select(*SERIES, *TIME_ORDER, *columns))
-    return OrderedGroups.of(rows, SERIES, TIME_ORDER)

@@ -1,8 +1,7 @@
 """Outliers against the mean and deviation of a reading type, pooled over all sensors.
 
-Each operator reads its input twice, once for the statistics and once to score it, so pass
-materialized tables. The statistics are aggregated and joined back, because a window by type
-would put the whole table into a handful of tasks.
+The statistics are aggregated and joined back, because a window by type would put the whole table
+into a handful of tasks. The rows are therefore read twice, so pass materialized tables.
 """
 
 from __future__ import annotations
@@ -37,17 +36,19 @@ def score_and_clip(calibrated: DataFrame, statistics: DataFrame, sigmas: float)
     The corrected value is the calibrated one clamped to ``sigmas`` deviations around the mean.
     """
     value = F.col("value_calibrated")
+    outlier = is_outlier(value, sigmas)
     scores = {
         "zscore": zscore(value),
-        "is_outlier": is_outlier(value, sigmas),
-        "value_corrected": clamp(value, *sigma_bounds(sigmas)),
+        "is_outlier": outlier,
+        "value_corrected": F.when(outlier, clamp(value, *sigma_bounds(sigmas))).otherwise(value),
     }
     return with_moments(calibrated, statistics).withColumns(scores).drop(*MOMENT_COLUMNS)
 
 
 def type_moments(calibrated: DataFrame, sigmas: float) -> DataFrame:
     """Each type's mean, deviation and clipping bounds, and the rows beyond either bound."""
-    value, varies = F.col("value_calibrated"), F.col("stddev_value") > 0
+    value = F.col("value_calibrated")
+    outlier = is_outlier(value, sigmas)
     lower, upper = sigma_bounds(sigmas)
     return (
         with_moments(calibrated, pooled_moments(calibrated))
@@ -55,8 +56,8 @@ def type_moments(calibrated: DataFrame, sigmas: float) -> DataFrame:
         .agg(
             lower.alias("lower_bound"),
             upper.alias("upper_bound"),
-            F.count_if(varies & (value < lower)).alias("outliers_below"),
-            F.count_if(varies & (value > upper)).alias("outliers_above"),
+            F.count_if(outlier & (value < lower)).alias("outliers_below"),
+            F.count_if(outlier & (value > upper)).alias("outliers_above"),
         )
     )
 

@@ -11,7 +11,12 @@ _RANGE_CHUNK = 4096
 
 
 def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Join on the ``key`` columns, with null equal to null, keeping the left side's copy of them."""
+    """Join on the ``key`` columns, with null equal to null, keeping the left side's copy of them.
+
+    This is also the join for a left side with hot keys. Adaptive execution splits those only in
+    a join that shares its shuffle with no aggregate before or after it, and a null-safe one never
+    does.
+    """
     renamed = {name: f"_right_{name}" for name in key}
     matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loamline.functions.moments import MIN_ROWS_TO_SCORE
+from loamline.functions.moments import MIN_ROWS_TO_SCORE, is_outlier
 from loamline.operators.ordered import Slices, group_sum, probe, running_sum, scan
+from loamline.operators.relational import join_on
 from loamline.schema import SERIES
 from loamline.scratch import materialize, side_table
 
@@ -54,7 +55,7 @@ def series_outliers(calibrated: DataFrame, limit: float) -> DataFrame:
 
     def distances(histogram: DataFrame) -> DataFrame:
         distance = F.abs(F.col("value") - F.col("series_median")).alias("value")
-        grouped = histogram.join(medians, series).groupBy(*centred, distance)
+        grouped = join_on(histogram, medians, series, "inner").groupBy(*centred, distance)
         return grouped.agg(F.sum("count").alias("count"))
 
     spreads = side_table(
@@ -78,29 +79,25 @@ def sigma_clip(calibrated: DataFrame, sigmas: float) -> DataFrame:
         calibrated.groupBy("reading_type", F.col("value_calibrated").alias("value")).count()
     )
     progress = ("reading_type", "rounds", "all_rows")
-    stays = value.between(F.col("min_kept"), F.col("max_kept")) & (
-        F.abs(value - F.col("mean_value")) <= sigmas * F.col("stddev_value")
-    )
-    furthest = F.greatest(
-        F.col("max_kept") - F.col("mean_value"), F.col("mean_value") - F.col("min_kept")
-    )
-    unsettled = furthest > sigmas * F.col("stddev_value")
+    low, high = F.col("min_kept"), F.col("max_kept")
+    stays = value.between(low, high) & ~is_outlier(value, sigmas)
+    unsettled = is_outlier(low, sigmas) | is_outlier(high, sigmas)
 
     state = _describe(histogram, ("reading_type",)).withColumns(
-        {"rounds": F.lit(0), "all_rows": F.col("kept_rows")}
+        {"rounds": F.lit(0), "all_rows": F.col("row_count")}
     )
     while True:
         state = side_table(state)
         if state.where(unsettled).isEmpty():
             break
-        kept = histogram.join(state.where(unsettled), "reading_type").where(stays)
-        kept = kept.withColumn("rounds", F.col("rounds") + 1)
+        candidates = join_on(histogram, state.where(unsettled), ("reading_type",), "inner")
+        kept = candidates.where(stays).withColumn("rounds", F.col("rounds") + 1)
         state = state.where(~unsettled).unionByName(_describe(kept, progress))
     return state.select(
         "reading_type",
         "rounds",
-        "kept_rows",
-        (F.col("all_rows") - F.col("kept_rows")).alias("removed_rows"),
+        F.col("row_count").alias("kept_rows"),
+        (F.col("all_rows") - F.col("row_count")).alias("removed_rows"),
         "mean_value",
         "stddev_value",
         "min_kept",
@@ -124,16 +121,15 @@ def _describe(histogram: DataFrame, group: Sequence[str]) -> DataFrame:
     rows, whole = F.col("rows"), Window.partitionBy(*group)
     mean = F.sum(rows * F.col("mean")).over(whole) / F.sum(rows).over(whole)
     squares = rows * (F.col("variance") + (F.col("mean") - F.col("pooled_mean")) ** 2)
+    deviation = F.sqrt(F.sum(squares) / F.sum(rows))
     constant = F.min("low") == F.max("high")
     return (
         parts.withColumn("pooled_mean", mean)
         .groupBy(*group)
         .agg(
-            F.sum(rows).alias("kept_rows"),
+            F.sum(rows).alias("row_count"),
             F.when(constant, F.min("low")).otherwise(F.max("pooled_mean")).alias("mean_value"),
-            F.when(constant, 0.0)
-            .otherwise(F.sqrt(F.sum(squares) / F.sum(rows)))
-            .alias("stddev_value"),
+            F.when(constant, 0.0).otherwise(deviation).alias("stddev_value"),
             F.min("low").alias("min_kept"),
             F.max("high").alias("max_kept"),
         )

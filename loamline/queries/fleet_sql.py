@@ -82,7 +82,8 @@ FROM marked GROUP BY sensor_id, hour
 ANOMALY_EPISODES = f"""{WITH_READINGS},
 marked AS (
     SELECT *, count(*) FILTER (NOT anomalous_reading) OVER (
-        PARTITION BY sensor_id, reading_type ORDER BY instant, source_file, file_row) AS sound_so_far
+        PARTITION BY sensor_id, reading_type ORDER BY instant, source_file, file_row
+    ) AS sound_so_far
     FROM timed
 )
 SELECT sensor_id, reading_type,

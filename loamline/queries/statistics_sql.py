@@ -1,4 +1,4 @@
-"""The exact robust statistics, stated in DuckDB SQL."""
+"""The robust statistics and exact counts, stated in DuckDB SQL."""
 
 from loamline.queries.inputs_sql import WITH_READINGS
 
@@ -36,3 +36,24 @@ SELECT sensor_id, timestamp, reading_type, value_calibrated, series_median, seri
     0.6745e0 * (value_calibrated - series_median) / series_mad AS robust_z
 FROM spread WHERE size >= 3 AND series_mad > 0 AND abs(robust_z) > 3
 """
+
+# The three statements below give the exact figures that the sketches estimate.
+CALIBRATED_VALUES = f"{WITH_READINGS} SELECT reading_type, value_calibrated FROM clean"
+
+ACTIVE_SENSORS = f"""{WITH_READINGS},
+reports AS (
+    SELECT reading_type, date, sensor_id, count(*) AS sent
+    FROM parsed WHERE sensor_id IS NOT NULL GROUP BY ALL
+),
+days AS (
+    SELECT reading_type, date, CAST(sum(sent) AS BIGINT) AS row_count FROM reports GROUP BY ALL
+)
+SELECT days.*, count(*) FILTER (reports.date = days.date) AS sensors_day,
+    count(DISTINCT sensor_id) AS sensors_week
+FROM days JOIN reports USING (reading_type)
+WHERE reports.date BETWEEN days.date - 6 AND days.date GROUP BY ALL
+"""
+
+ROWS_PER_SENSOR = """
+SELECT sensor_id, count(*) AS sent FROM readings WHERE sensor_id IS NOT NULL GROUP BY sensor_id
+"""

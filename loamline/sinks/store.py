@@ -197,8 +197,11 @@ class Store:
         return rows.select(*self.schema.names, *folders)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows, but spread a crowded partition over several tasks."""
-        return self._with_folders(rows).hint("rebalance", *self._folders)
+        """Gather each partition's rows, but spread a crowded partition over several tasks.
+
+        Folders below the second level stay together, so the commit moves them in one step.
+        """
+        return self._with_folders(rows).hint("rebalance", *self._folders[:2])
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         """Write in ``append`` mode, or overwrite with a ``dynamic`` or ``static`` extent."""

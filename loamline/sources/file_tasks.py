@@ -81,17 +81,22 @@ def read_footers(files: Batches, folder: str, rows_per_part: int) -> Iterator[pa
 def decode_parts(parts: Batches, folder: str) -> Iterator[pa.RecordBatch]:
     """Stream the rows of each part. A part that breaks ends with one row holding the error."""
     filesystem, root = open_folder(folder)
+
+    def decode(file_name: str, row_groups: list[int], first_row: int) -> Iterator[pa.RecordBatch]:
+        with filesystem.open_input_file(f"{root}/{file_name}") as source:
+            file, read = pq.ParquetFile(source, page_checksum_verification=True), 0
+            for rows in file.iter_batches(row_groups=row_groups, use_threads=False):
+                yield _decoded(rows, file_name, first_row + read)
+                read += rows.num_rows
+            if read != sum(file.metadata.row_group(group).num_rows for group in row_groups):
+                raise ValueError("The data does not have the rows that the footer lists")
+
     for batch in parts:
         for part in batch.to_pylist():
-            name, position = part["file_name"], part["first_row"]
             try:
-                with filesystem.open_input_file(f"{root}/{name}") as source:
-                    file = pq.ParquetFile(source, page_checksum_verification=True)
-                    for rows in file.iter_batches(row_groups=part["row_groups"], use_threads=False):
-                        yield _decoded(rows, name, position)
-                        position += rows.num_rows
+                yield from decode(**part)
             except _READ_ERRORS as error:
-                failure = {"source_file": name, "error": repr(error)}
+                failure = {"source_file": part["file_name"], "error": repr(error)}
                 yield pa.RecordBatch.from_pylist([failure], DECODED)
 
 

@@ -46,17 +46,20 @@ def test_only_real_dates_parse(spark):
 
 
 @pytest.mark.parametrize(
-    "minutes, text, iso, hour",
+    "zone, text, iso",
     [
-        (330, "2025-06-01T18:29:59.9", "2025-06-01T23:59:59+0530", datetime(2025, 6, 1, 23)),
-        (330, "2025-06-01T18:30:00", "2025-06-02T00:00:00+0530", datetime(2025, 6, 2, 0)),
-        (330, "2025-03-08T21:00:00", "2025-03-09T02:30:00+0530", datetime(2025, 3, 9, 2)),
-        (-210, "1970-01-01T00:10:00", "1969-12-31T20:40:00-0330", datetime(1969, 12, 31, 20)),
+        ("+05:30", "2025-06-01T18:29:59.9", "2025-06-01T23:59:59+0530"),
+        ("+05:30", "2025-06-01T18:30:00", "2025-06-02T00:00:00+0530"),
+        ("+05:30", "2025-03-08T21:00:00", "2025-03-09T02:30:00+0530"),
+        ("-03:30", "1970-01-01T00:10:00", "1969-12-31T20:40:00-0330"),
+        ("Europe/Berlin", "2025-03-30T00:59:59", "2025-03-30T01:59:59+0100"),
+        ("Europe/Berlin", "2025-03-30T01:00:00", "2025-03-30T03:00:00+0200"),
     ],
 )
-def test_local_time_fields(spark, minutes, text, iso, hour):
+def test_local_time_fields(spark, zone, text, iso):
     stamps = with_instant(frame(spark, [(text,)], "timestamp string"))
-    row = with_local_time(stamps, LocalClock(minutes)).first()
+    row = with_local_time(stamps, LocalClock(zone)).first()
+    hour = datetime.fromisoformat(f"{iso[:13]}:00")
     assert (row.timestamp_iso, row.hour, row.date) == (iso, hour, hour.date())
 
 

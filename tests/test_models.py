@@ -113,7 +113,8 @@ def test_an_estimate_follows_the_fleet_and_never_sees_the_hidden_value(spark):
 
 
 def test_levels_equal_a_dense_least_squares_fit(spark, data_dir):
-    found = {row[:2]: row[2:] for row in learning.weather_adjusted_levels(spark, data_dir).collect()}
+    levels = learning.weather_adjusted_levels(spark, data_dir).collect()
+    found = {row[:2]: row[2:] for row in levels}
     observations = run_sql(data_dir, learning_sql.SOUND_DAILY_AVERAGES).to_pandas()
     assert len(found) == len(observations.groupby(["sensor_id", "reading_type"]))
     for kind, rows in observations.groupby("reading_type"):

@@ -18,7 +18,7 @@ from tests.samples import frame
 COLUMNS = "sensor string, instant long, x long, is_probe boolean"
 
 few_examples = settings(
-    max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=HealthCheck
+    max_examples=6, deadline=None, derandomize=True, suppress_health_check=HealthCheck
 )
 
 

@@ -1,14 +1,11 @@
 """Estimates stay within their stated errors of exact counts."""
 
-from datetime import timedelta
-
 import pytest
 from pyspark.sql import functions as F
 
 from loamline.functions.times import LocalClock
 from loamline.operators import sketches
-from loamline.queries import statistics
-from loamline.queries.inputs_sql import WITH_READINGS
+from loamline.queries import statistics, statistics_sql
 from tests.comparing import run_sql
 
 
@@ -18,7 +15,7 @@ def data_dir(request):
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
-    clean = run_sql(data_dir, f"{WITH_READINGS} SELECT * FROM clean").to_pandas()
+    clean = run_sql(data_dir, statistics_sql.CALIBRATED_VALUES).to_pandas()
     by_type = dict(list(clean.groupby("reading_type").value_calibrated))
     found = statistics.approx_value_quantiles(spark, data_dir).collect()
     assert len(found) == len(by_type) * len(sketches.PERCENTILES)
@@ -30,19 +27,18 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
 
 
 def test_active_sensors(spark, data_dir):
-    sql = f"{WITH_READINGS} SELECT sensor_id, reading_type, date FROM parsed"
-    rows = run_sql(data_dir, sql).to_pandas().dropna()
-    days = {key: list(ids) for key, ids in rows.groupby(["reading_type", "date"]).sensor_id}
-    found = statistics.approx_weekly_active_sensors(spark, data_dir).collect()
-    assert {row[:2]: row.row_count for row in found} == {k: len(ids) for k, ids in days.items()}
-    for kind, day, _, *estimates in found:
-        for estimate, length in zip(estimates, (1, 7)):
-            exact = len({s for n in range(length) for s in days.get((kind, day - timedelta(n)), [])})
-            assert estimate >= 1 and estimate == pytest.approx(exact, rel=0.05, abs=2)
+    days = run_sql(data_dir, statistics_sql.ACTIVE_SENSORS).to_pylist()
+    exact = sorted(tuple(day.values()) for day in days)
+    found = sorted(statistics.approx_weekly_active_sensors(spark, data_dir).collect())
+    assert [row[:3] for row in found] == [row[:3] for row in exact]
+    for estimated, counted in zip(found, exact):
+        assert min(estimated[3:]) >= 1
+        assert estimated[3:] == pytest.approx(counted[3:], rel=0.05, abs=2)
 
 
 def test_chatty_sensors(spark, data_dir):
-    counts = run_sql(data_dir, "SELECT * FROM readings").to_pandas().sensor_id.value_counts()
+    sensors = run_sql(data_dir, statistics_sql.ROWS_PER_SENSOR).to_pandas()
+    counts = sensors.set_index("sensor_id").sent
     total = counts.sum()
     found = statistics.approx_chatty_sensors(spark, data_dir).collect()
     reported = {row.sensor_id for row in found}

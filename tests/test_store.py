@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loamline import BY_DATE, BY_SENSOR, BY_TYPE, Rules, Store, read_report
