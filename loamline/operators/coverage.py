@@ -7,7 +7,7 @@ next covered hour instead of joining against a grid.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loamline.functions.numbers import finite
@@ -43,6 +43,30 @@ def outage_intervals(timed: DataFrame) -> DataFrame:
     )
 
 
+def reporting_cadence(timed: DataFrame) -> DataFrame:
+    """Each series' usual step between covered hours, and the reports it missed by that measure.
+
+    The hourly gap count charges a sensor that is set to report every third hour with two thirds
+    of its hours. Here a distance counts only for the whole usual steps that fit into it. A series
+    with a single covered hour has no step and gives no row.
+    """
+    step, usual = F.col("step"), F.col("usual_step_hours")
+    lower_median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY step)")
+    missed = F.greatest(F.floor(step / usual) - 1, F.lit(0))
+    return (
+        _covered_hours(timed)
+        .withColumn("step", F.lead("hour_no").over(_in_order(*SERIES)) - F.col("hour_no"))
+        .dropna(subset="step")
+        .withColumn("usual_step_hours", lower_median.over(Window.partitionBy(*SERIES)).cast("long"))
+        .groupBy(*SERIES, usual)
+        .agg(
+            (F.count("*") + 1).alias("covered_hours"),
+            F.sum(missed).alias("missed_reports"),
+            F.max(step).alias("longest_step_hours"),
+        )
+    )
+
+
 def interpolate_hours(timed: DataFrame, value: str) -> DataFrame:
     """The hourly mean of ``value`` per series, with empty hours on the line between neighbours.
 
@@ -146,5 +170,5 @@ def _with_empty_hours(hours: DataFrame) -> DataFrame:
     return grid.withColumn("hour_utc", hour_start(F.col("hour_no") + F.col("step")))
 
 
-def _in_order(*group: str):
+def _in_order(*group: str) -> WindowSpec:
     return Window.partitionBy(*group).orderBy("hour_no")

@@ -87,7 +87,7 @@ def sigma_clip(calibrated: DataFrame, sigmas: float) -> DataFrame:
         {"rounds": F.lit(0), "all_rows": F.col("row_count")}
     )
     while True:
-        state = side_table(state)
+        state = materialize(state)
         if state.where(unsettled).isEmpty():
             break
         candidates = join_on(histogram, state.where(unsettled), ("reading_type",), "inner")

@@ -28,6 +28,11 @@ def outage_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.outage_intervals(timed_rows(clean_values(spark, data_dir)))
 
 
+def reporting_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each series usually reports, and how many reports it missed by that measure."""
+    return coverage.reporting_cadence(timed_rows(clean_values(spark, data_dir)))
+
+
 def fleet_hourly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of sensors in service that reported, per hour and type."""
     return coverage.fleet_availability(timed_rows(clean_values(spark, data_dir)))

@@ -39,6 +39,21 @@ SELECT sensor_id, reading_type, min(hour_utc) AS first_missing_hour,
 FROM grid WHERE hour_rows IS NULL GROUP BY sensor_id, reading_type, hour_before
 """
 
+REPORTING_CADENCE = f"""{_WITH_GRID},
+steps AS (
+    SELECT *, date_diff('hour', lag(hour_utc) OVER series, hour_utc) AS step
+    FROM hours WINDOW series AS (PARTITION BY sensor_id, reading_type ORDER BY hour_utc)
+),
+habits AS (
+    SELECT sensor_id, reading_type, quantile_disc(step, 0.5) AS usual_step_hours,
+        count(*) AS covered_hours
+    FROM steps GROUP BY ALL
+)
+SELECT habits.*, CAST(sum(greatest(step // usual_step_hours - 1, 0)) AS BIGINT) AS missed_reports,
+    max(step) AS longest_step_hours
+FROM steps JOIN habits USING (sensor_id, reading_type) WHERE step IS NOT NULL GROUP BY ALL
+"""
+
 FLEET_HOURLY_AVAILABILITY = f"""{_WITH_GRID}
 SELECT reading_type, hour_utc, count(*) AS expected_sensors, count(hour_rows) AS reporting_sensors,
     reporting_sensors / expected_sensors AS availability

@@ -161,7 +161,7 @@ class Store:
         self._finish_rewrites()
         needed = F.ceil(F.col("bytes") / target_bytes)
         fragmented = self.file_counts().where(F.col("files") > needed)
-        plan = side_table(fragmented.select(*self._folders, needed.alias("_files")))
+        plan = materialize(fragmented.select(*self._folders, needed.alias("_files")))
         if not (partitions := self.partitions_of(plan)):
             return
         rows = join_on(self._with_folders(self.read(partitions)), plan, self._folders, "left_semi")
