@@ -1,5 +1,6 @@
 """Cleaning, checking, storing and analysing farm sensor readings on Spark."""
 
+from loamline.functions.times import LocalClock
 from loamline.operators.quality import report_sections
 from loamline.plans.batch_run import RunSummary, run_batch
 from loamline.plans.transform import transform
@@ -9,6 +10,7 @@ from loamline.sinks.report import read_report, write_report
 from loamline.sinks.store import BY_DATE, BY_SENSOR, BY_TYPE, Store
 from loamline.sources.landing import LandingFolder
 from loamline.sources.ledger import Ledger
+from loamline.sources.uniform import read_gateway_files, stream_gateway_files
 
 __all__ = [
     "BY_DATE",
@@ -18,13 +20,16 @@ __all__ = [
     "ExpectedRange",
     "LandingFolder",
     "Ledger",
+    "LocalClock",
     "Rules",
     "RunSummary",
     "Store",
     "build_session",
+    "read_gateway_files",
     "read_report",
     "report_sections",
     "run_batch",
+    "stream_gateway_files",
     "transform",
     "write_report",
 ]

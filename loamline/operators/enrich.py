@@ -34,6 +34,8 @@ def range_alerts(calibrated: DataFrame, rules: Rules) -> DataFrame:
 
 def with_instant(readings: DataFrame) -> DataFrame:
     """Add ``instant``, the moment that ``timestamp`` denotes, or null if it denotes none."""
+    if "instant" in readings.columns:
+        return readings
     instant = as_instant(F.col("timestamp"), readings.schema["timestamp"].dataType)
     # As a plain column, the parse would be copied into every later filter and run twice.
     return readings.withColumn("instant", F.explode(F.array(instant)))
@@ -46,7 +48,8 @@ def timed_rows(readings: DataFrame) -> DataFrame:
 
 def with_date(readings: DataFrame, clock: LocalClock) -> DataFrame:
     """Add ``date``, the local day of ``timestamp``, or null if it denotes no moment."""
-    return with_instant(readings).withColumn("date", clock.date(F.col("instant"))).drop("instant")
+    date = clock.date(F.col("instant")).alias("date")
+    return with_instant(readings).select(*readings.columns, date)
 
 
 def with_local_time(rows: DataFrame, clock: LocalClock) -> DataFrame:

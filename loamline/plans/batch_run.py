@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamline import scratch
+from loamline.operators.enrich import with_local_time
 from loamline.operators.quality import report_sections
-from loamline.plans.transform import transform
+from loamline.plans.transform import derive_columns, prepare_rows
 from loamline.rules import Rules
 from loamline.schema import READING_KEY
 from loamline.sinks.report import write_report
@@ -90,12 +91,13 @@ def process_batch(
 
     Findings never block the write. A batch without clean rows writes nothing at all.
     """
-    constants = {name: F.lit(value) for name, value in (labels or {}).items()}
-    processed = scratch.materialize(transform(readings, rules).withColumns(constants))
-    if row_count := processed.count():
-        write_report(report_sections(processed), report_path)
+    prepared = prepare_rows(readings)
+    if row_count := prepared.count():
+        write_report(report_sections(prepared), report_path)
+        constants = {name: F.lit(value) for name, value in (labels or {}).items()}
+        processed = derive_columns(prepared, rules).withColumns(constants)
         store = Store(processed.sparkSession, processed_dir, processed.schema, layout)
-        store.insert_new(processed, READING_KEY)
+        store.insert_new(processed, READING_KEY, extent=with_local_time(prepared, rules.clock))
     return row_count
 
 

@@ -19,6 +19,7 @@ from loamline.functions.names import folder_name
 from loamline.operators.relational import join_on
 from loamline.schema import PROCESSED_SCHEMA
 from loamline.scratch import materialize, side_table
+from loamline.sinks.appending import appending
 from loamline.sources.tables import empty_table
 
 # Layouts of the processed store. Sensor folders suit small fleets: each holds one file a day.
@@ -105,15 +106,18 @@ class Store:
         self._finish_rewrites()
         self._write(self._balanced(rows) if rebalance else self._with_folders(rows), "append")
 
-    def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def insert_new(
+        self, rows: DataFrame, key: Sequence[str], extent: DataFrame | None = None
+    ) -> None:
         """Add the rows whose ``key`` is not stored yet. No stored file is touched.
 
         The key must determine the first partition column, as a timestamp determines its date.
-        ``rows`` are read twice unless the store is empty, so pass a materialized table.
+        Finding the partitions to compare with takes an extra pass over ``rows``, or over
+        ``extent``: any cheaper table that has all of their values in that column.
         """
         self._finish_rewrites()
         if self._partition_names():
-            rows = join_on(rows, self._stored_beside(rows), key, "left_anti")
+            rows = join_on(rows, self._stored_beside(extent or rows), key, "left_anti")
         self._write(self._balanced(rows), "append")
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -122,15 +126,10 @@ class Store:
         The key must determine the partition. Partitions without such rows are left as they are.
         """
         self._finish_rewrites()
-        if not self._partition_names():
-            self._write(self._balanced(rows), "append")
-            return
-        rows = materialize(rows.select(*self.schema.names))
-        kept = join_on(self._stored_beside(rows), rows.select(*key).distinct(), key, "left_anti")
-        if len(self.partition_by) > 1:
-            touched = side_table(rows.select(*self.partition_by).distinct())
-            kept = join_on(kept, touched, self.partition_by, "left_semi")
-        with self._saved_for_rewrite(kept.unionByName(rows)) as saved:
+        if self._partition_names():
+            rows = materialize(rows.select(*self.schema.names))
+            rows = self._kept_beside(rows, key).unionByName(rows)
+        with self._saved_for_rewrite(rows) as saved:
             self._write(self._balanced(saved), "dynamic")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
@@ -173,6 +172,14 @@ class Store:
     def _stored_beside(self, rows: DataFrame) -> DataFrame:
         return self.read(self.partitions_of(rows))
 
+    def _kept_beside(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows that share a partition with one of ``rows``, but a key with none."""
+        stored = self._stored_beside(rows)
+        if len(self.partition_by) > 1:
+            touched = side_table(rows.select(*self.partition_by).distinct())
+            stored = join_on(stored, touched, self.partition_by, "left_semi")
+        return join_on(stored, rows.select(*key).distinct(), key, "left_anti")
+
     def _partition_names(self) -> list[str]:
         prefix = f"{self._folders[0]}="
         return [n for n in filesystem.child_names(self._spark, self.path) if n.startswith(prefix)]
@@ -207,7 +214,7 @@ class Store:
         """Write in ``append`` mode, or overwrite with a ``dynamic`` or ``static`` extent."""
         writer = rows.write.partitionBy(*self._folders).option("compression", "snappy")
         if mode == "append":
-            writer.mode("append").parquet(self.path)
+            appending(writer).parquet(self.path)
         else:
             writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
 

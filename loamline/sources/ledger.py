@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from loamline.sinks.appending import appending
 from loamline.sources.tables import read_if_present
 
 LEDGER_SCHEMA = StructType([StructField("file_name", StringType())])
@@ -24,4 +25,4 @@ class Ledger:
     def record(self, files: DataFrame) -> None:
         """Add the ``file_name`` of each row. The caller passes only names that are new."""
         if not files.isEmpty():
-            files.select("file_name").hint("rebalance").write.mode("append").parquet(self.path)
+            appending(files.select("file_name").hint("rebalance").write).parquet(self.path)

@@ -20,7 +20,6 @@ from loamline.schema import (
     reading_fields,
     with_fields,
 )
-from loamline.scratch import materialize
 from loamline.sinks.store import BY_DATE, Store
 from loamline.streaming.feed import BatchwiseJob
 from loamline.streaming.state import BatchLog, Snapshot
@@ -61,7 +60,8 @@ class DedupJob(BatchwiseJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         firsts = first_arrivals(batch.dropna(subset=list(READING_KEY)))
         firsts = firsts.withColumn("passed", ~is_missing(F.col("value")))
-        self._sink().insert_new(materialize(with_date(firsts, self.rules.clock)), READING_KEY)
+        clock = self.rules.clock
+        self._sink().insert_new(with_date(firsts, clock), READING_KEY, with_date(batch, clock))
 
     def result(self) -> DataFrame:
         return self._sink().read().where("passed").select(*READINGS_SCHEMA.names)

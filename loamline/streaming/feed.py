@@ -14,6 +14,7 @@ from loamline.functions.names import delivery_day
 from loamline.functions.times import parse_date
 from loamline.rules import Rules
 from loamline.schema import READINGS_SCHEMA
+from loamline.sources.uniform import HOWEVER_LATE
 
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -22,10 +23,10 @@ def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = No
     Jobs that depend on arrival order expect that no file lands before one with earlier rows.
     Within a batch the order of files and rows does not matter.
     """
-    reader = spark.readStream.schema(READINGS_SCHEMA).option("recursiveFileLookup", True)
+    reader = spark.readStream.options(recursiveFileLookup=True, **HOWEVER_LATE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.schema(READINGS_SCHEMA).parquet(folder)
 
 
 class FeedJob(ABC):

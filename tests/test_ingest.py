@@ -126,7 +126,7 @@ def test_a_failed_write_leaves_the_files_for_the_next_run(spark, site, monkeypat
     (raw / "good.parquet").write_bytes(samples.gateway_file(EVENING + NEXT_MORNING + EVENING))
     (raw / "bad.parquet").write_text("not Parquet")
 
-    def disk_full(*arguments):
+    def disk_full(*arguments, **options):
         raise OSError("disk full")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):

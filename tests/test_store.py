@@ -101,6 +101,14 @@ def test_inserting_leaves_stored_rows_and_files_alone(spark, filled):
         assert len(data_files(store) - before) == 1 and before < data_files(store)
 
 
+def test_files_left_by_a_killed_write_do_not_enter_with_the_next_one(spark, filled):
+    store = filled()
+    late = frame(spark, [("c", "t", MONDAY, 6.0)], COLUMNS)
+    late.write.partitionBy("date").parquet(f"{store.path}/_temporary/0/task_1_0001_m_000000")
+    store.insert_new(late, KEY)
+    assert values(store.read()) == [1, 2, 3, 4, 5, 6]
+
+
 def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, filled):
     store = filled(BY_TYPE)
     others = data_files(store) - data_files(store, "date=2025-06-02/reading_type_folder=t")

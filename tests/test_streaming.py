@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from loamline import read_gateway_files, stream_gateway_files
 from loamline.queries import streams_sql
 from loamline.queries.inputs import raw_rows
 from loamline.streaming.alerts import RangeAlertJob, RunningOutlierJob
@@ -15,6 +16,7 @@ from loamline.streaming.monitors import (
     SessionJob,
 )
 from tests.comparing import assert_same_rows, run_sql
+from tests.samples import gateway_file
 
 WITHIN_A_DAY, BETWEEN_DAYS = "2025-03-18_gw1", "2025-03-20"
 
@@ -64,5 +66,19 @@ def test_a_running_job_takes_one_file_at_a_time(spark, awkward_dir, tmp_path):
     assert_same_rows(job.result(), run_sql(awkward_dir, streams_sql.STREAM_ANOMALY_ALERTS))
 
 
+def test_gateway_files_stream_into_the_store_with_their_true_names(spark, tmp_path):
+    landing, names = tmp_path / "landing", ["a +50%.parquet", "b.parquet"]
+    landing.mkdir()
+    (landing / "upload.tmp").write_text("not Parquet")
+    for run_no, name in enumerate(names, 1):
+        rows = [("s", f"2025-06-01T0{h}:00:00", "humidity", 1.0, None) for h in (1, run_no)]
+        (landing / name).write_bytes(gateway_file(rows))
+        job = ProcessingJob(spark, str(tmp_path / "job"), run_no=run_no)
+        job.catch_up(stream_gateway_files(spark, str(landing)))
+    assert sorted(job.result().select("run_no", "source_file").collect()) == [*enumerate(names, 1)]
+    places = read_gateway_files(spark, str(landing)).select("source_file", "file_row")
+    assert sorted(places.collect()) == [(name, row) for name in names for row in (0, 1)]
+
+
 def test_a_replay_is_cut_between_delivery_days(spark, small_dir):
     assert even_cuts(raw_rows(spark, small_dir), parts=3) == ["2025-03-15", "2025-03-24"]
