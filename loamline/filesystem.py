@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def require_only(spark: SparkSession, folder: str, pattern: str, kind: str) -> None:
+    """Raise unless all that ``folder`` holds matches ``pattern`` or is a leftover of a write.
+
+    This guards an overwrite, so that a mistyped path cannot cost anybody their files.
+    """
+    expected = re.compile(rf"{pattern}|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
+    for name in child_names(spark, folder):
+        if not expected.fullmatch(name):
+            raise ValueError(f"Not replacing {folder}: {name} is no part of a {kind}")
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The total size of the files under ``folder``."""
     filesystem, location = _resolve(spark, folder)

@@ -20,7 +20,7 @@ def folder_name(text: Column) -> Column:
     of the whole text, since a raw folder name cannot hold it: empty text would come back as null,
     ``007`` as 7, long text would not fit, and some systems ignore case or mangle non-ASCII names.
     """
-    stem = F.substring(F.regexp_replace(F.lower(text), "[^a-z0-9-]+", "_"), 1, 24)
+    stem = F.substring(F.regexp_replace(text, "[^A-Za-z0-9-]+", "_"), 1, 24)
     digest = F.substring(F.sha2(text, 256), 1, 32)
     encoded = F.concat(stem, F.lit("~"), digest)
     return F.when(text.rlike(_PLAIN_FOLDER_NAME), text).otherwise(encoded)

@@ -39,20 +39,23 @@ class TrendTable:
         """One row per series and observed date."""
         return self._trends.read()
 
-    def refresh(self, readings: DataFrame, batch_id: int) -> DataFrame:
+    def refresh(
+        self, readings: DataFrame, batch_id: int, delivered: DataFrame | None = None
+    ) -> DataFrame:
         """Count the ``readings`` whose key is new, and restate the days that they affect.
 
         ``readings`` has each key once. One without a value is not averaged, but still takes its
-        key. Returns the restated days with the ``added_rows`` of this batch.
+        key. The raw rows, if given as ``delivered``, are a cheaper way to the dates involved.
+        Returns the restated days with the ``added_rows`` of this batch.
         """
-        rows = with_date(calibrate(readings, self._rules), self._rules.clock)
-        rows = rows.dropna(subset=list(SERIES_DAY))
+        clock = self._rules.clock
+        dates = materialize(with_date(delivered or readings, clock).select("date").distinct())
+        rows = with_date(calibrate(readings, self._rules), clock).dropna(subset=list(SERIES_DAY))
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        rows = materialize(rows.select(*COUNTED_SCHEMA.names))
-        self._counted.insert_new(rows, READING_KEY)
+        self._counted.insert_new(rows, READING_KEY, extent=dates)
 
         changed = materialize(
-            self._counted.read(self._counted.partitions_of(rows))
+            self._counted.read(self._counted.partitions_of(dates))
             .dropna(subset="value_calibrated")
             .groupBy(*SERIES_DAY)
             .agg(

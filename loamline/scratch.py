@@ -19,8 +19,11 @@ from loamline.filesystem import WorkFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The largest side table, in bytes of Parquet, that is sent to every executor.
-MAX_BROADCAST_BYTES = 4 * 1024 * 1024
+# The largest side table, in bytes of memory, that is sent to every executor.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+# A table with unique keys is taken to grow at most this many times when it is unpacked.
+MAX_EXPANSION = 2_000
 
 _application_folders: dict[tuple[str, str], WorkFolder] = {}
 _open_scope: ContextVar[list[WorkFolder] | None] = ContextVar("open_scope", default=None)
@@ -82,8 +85,17 @@ def side_table(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "side").path
     table = _write(rows, path)
-    small = filesystem.size_in_bytes(spark, path) <= MAX_BROADCAST_BYTES
-    return F.broadcast(table) if small else table
+    on_disk = filesystem.size_in_bytes(spark, path)
+    if on_disk > MAX_BROADCAST_BYTES:
+        return table
+    tiny = on_disk * MAX_EXPANSION <= MAX_BROADCAST_BYTES
+    return F.broadcast(table) if tiny or _bytes_in_memory(table) <= MAX_BROADCAST_BYTES else table
+
+
+def _bytes_in_memory(table: DataFrame) -> int:
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string")
+    row_bytes = sum(texts, F.lit(8 * (1 + len(table.columns))))
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:

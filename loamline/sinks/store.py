@@ -64,9 +64,7 @@ class Store:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Store:
         """An existing store, with the layout and the columns that its first partition has."""
-        leaf, folders = path.rstrip("/"), []
-        while names := [name for name in filesystem.child_names(spark, leaf) if "=" in name]:
-            leaf, folders = f"{leaf}/{names[0]}", [*folders, names[0].partition("=")[0]]
+        leaf, folders = _first_partition(spark, path)
         if not folders:
             raise FileNotFoundError(f"No store at {path}")
         found = spark.read.option("basePath", path).parquet(leaf).schema
@@ -103,7 +101,7 @@ class Store:
 
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add ``rows`` in new files: few per partition, or without ``rebalance`` one per task."""
-        self._finish_rewrites()
+        self._begin_write()
         self._write(self._balanced(rows) if rebalance else self._with_folders(rows), "append")
 
     def insert_new(
@@ -115,7 +113,7 @@ class Store:
         Finding the partitions to compare with takes an extra pass over ``rows``, or over
         ``extent``: any cheaper table that has all of their values in that column.
         """
-        self._finish_rewrites()
+        self._begin_write()
         if self._partition_names():
             rows = join_on(rows, self._stored_beside(extent or rows), key, "left_anti")
         self._write(self._balanced(rows), "append")
@@ -125,7 +123,7 @@ class Store:
 
         The key must determine the partition. Partitions without such rows are left as they are.
         """
-        self._finish_rewrites()
+        self._begin_write()
         if self._partition_names():
             rows = materialize(rows.select(*self.schema.names))
             rows = self._kept_beside(rows, key).unionByName(rows)
@@ -134,16 +132,14 @@ class Store:
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, and keep all others."""
-        self._finish_rewrites()
+        self._begin_write()
         # Spark swaps replaced partitions in one by one, which an empty store can do without.
         self._write(self._balanced(rows), "dynamic" if self._partition_names() else "append")
 
     def overwrite_all(self, rows: DataFrame) -> None:
         """Replace the whole store. A folder that holds anything but a store is refused."""
-        own = (f"{self._folders[0]}=", ".", "_SUCCESS", "_temporary", _PENDING)
-        names = filesystem.child_names(self._spark, self.path)
-        if foreign := [name for name in names if not name.startswith(own)]:
-            raise ValueError(f"Not replacing {self.path}: {foreign[0]} is no part of a store")
+        own = f"{self._folders[0]}=.*|{_PENDING}"
+        filesystem.require_only(self._spark, self.path, own, "store")
         self._write(self._balanced(rows), "static")
 
     def file_counts(self) -> DataFrame:
@@ -157,7 +153,7 @@ class Store:
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
         """Rewrite the partitions that have more files than their size calls for."""
-        self._finish_rewrites()
+        self._begin_write()
         needed = F.ceil(F.col("bytes") / target_bytes)
         fragmented = self.file_counts().where(F.col("files") > needed)
         plan = materialize(fragmented.select(*self._folders, needed.alias("_files")))
@@ -225,6 +221,10 @@ class Store:
         Spark's swap drops a partition before it moves the new one in. If the job stops in
         between, the copy stays behind: reads use it, and the next write finishes the swap.
         """
+        if self._partition_names():
+            stored = Store.open(self._spark, self.path).schema.names
+            if lost := [name for name in stored if name not in self.schema.names]:
+                raise ValueError(f"Rewriting {self.path} would lose its columns {lost}")
         copy = WorkFolder(self._spark, f"{self.path}/{_PENDING}", "rewrite")
         rows.select(*self.schema.names).write.parquet(copy.path)
         filesystem.touch(self._spark, f"{copy.path}/{_READY}")
@@ -242,13 +242,25 @@ class Store:
             and not filesystem.exists(self._spark, f"{copy}/{_APPLIED}")
         ]
 
-    def _finish_rewrites(self) -> None:
+    def _begin_write(self) -> None:
+        """Refuse to mix two layouts, and finish any rewrite that an earlier job left half done."""
+        _, folders = _first_partition(self._spark, self.path)
+        if folders and folders != self._folders:
+            raise ValueError(f"{self.path} is partitioned by {folders}, not by {self._folders}")
         for copy in self._unfinished_rewrites():
             saved = self._spark.read.schema(self.schema).parquet(copy)
             self._write(self._balanced(saved), "dynamic")
             filesystem.touch(self._spark, f"{copy}/{_APPLIED}")
 
 
+def _first_partition(spark: SparkSession, path: str) -> tuple[str, list[str]]:
+    """The first innermost folder of a store, and the column of each level down to it."""
+    leaf, columns = path.rstrip("/"), []
+    while names := [name for name in filesystem.child_names(spark, leaf) if "=" in name]:
+        leaf, columns = f"{leaf}/{names[0]}", [*columns, names[0].partition("=")[0]]
+    return leaf, columns
+
+
 @contextmanager
 def _folders_listed_in_bulk(spark: SparkSession) -> Iterator[None]:
     """List with a task per core. By default Spark starts one for every single sensor folder."""

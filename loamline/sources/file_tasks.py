@@ -24,6 +24,7 @@ FOOTER = pa.schema(
     {
         "file_name": pa.string(),
         "columns": pa.list_(pa.struct({"column_name": pa.string(), "kind": pa.string()})),
+        "lower_names": pa.list_(pa.string()),
         "parts": pa.list_(pa.struct({"row_groups": pa.list_(pa.int32()), "first_row": pa.int64()})),
         "error": pa.string(),
     }
@@ -72,7 +73,8 @@ def read_footers(files: Batches, folder: str, rows_per_part: int) -> Iterator[pa
                 parts = list(_parts(file.metadata, rows_per_part))
         except _READ_ERRORS as error:
             return {"file_name": name, "error": repr(error)}
-        return {"file_name": name, "columns": columns, "parts": parts}
+        lower_names = [column.lower() for column, _ in columns]
+        return {"file_name": name, "columns": columns, "lower_names": lower_names, "parts": parts}
 
     for batch in files:
         yield pa.RecordBatch.from_pylist([*map(describe, batch["file_name"].to_pylist())], FOOTER)

@@ -107,7 +107,7 @@ class DailyTrendJob(BatchwiseJob):
     """Keep daily averages and trends of the clean rows, restating days when late rows come."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._table().refresh(first_arrivals(batch.drop("battery_level")), batch_id)
+        self._table().refresh(first_arrivals(batch.drop("battery_level")), batch_id, batch)
 
     def result(self) -> DataFrame:
         return self._table().read()

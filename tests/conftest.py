@@ -14,7 +14,7 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, which no result may depend on."""
+    """A session that retries failed tasks, in a zone that no result may depend on."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
-    return build_session("local[*]", settings)
+    return build_session("local[*, 2]", settings)
 
 
 @pytest.fixture(scope="session")

@@ -5,10 +5,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from loamline import scratch
+from loamline import Store, scratch, transform
+from loamline.operators.relational import join_on
 from loamline.queries import fleet, quality, transforms, transforms_sql
+from loamline.queries.inputs import raw_rows
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -47,6 +50,46 @@ def test_a_side_table_is_broadcast_only_when_it_is_small(spark, settings, monkey
     assert "Broadcast" not in plan_of(large.join(scratch.side_table(spark.range(1000)), "id"))
 
 
+def test_a_side_table_that_only_compresses_well_is_not_broadcast(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    padded = spark.range(30_000).withColumn("text", F.repeat(F.lit("x"), 3000))
+    assert "Broadcast" not in plan_of(spark.range(10**6).join(scratch.side_table(padded), "id"))
+
+
+def test_a_hot_key_is_split_in_a_join_between_two_aggregates(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    settings("spark.sql.shuffle.partitions", "32")
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000)
+    rows = spark.range(90_000, numPartitions=6).select(key.alias("key"), F.rand(0).alias("x"))
+    means = rows.groupBy("key").agg(F.avg("x").alias("mean"))
+    joined = join_on(rows, means, ["key"], "inner")
+    result = joined.groupBy("key").agg(F.max(F.col("x") - F.col("mean")))
+    result.collect()
+    assert "skew=true" in plan_of(result)
+
+
+def test_a_crowded_partition_is_written_by_several_tasks(spark, settings, tmp_path):
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    rows = spark.range(60_000, numPartitions=6).select(F.current_date().alias("date"), "id")
+    store = Store(spark, str(tmp_path), rows.schema)
+    store.append(rows)
+    assert store.file_counts().first().files > 1 and store.read().count() == 60_000
+
+
+def test_the_transform_survives_tasks_that_fail_halfway(spark, awkward_dir):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    readings = raw_rows(spark, awkward_dir)
+    flaky = readings.repartition(3).mapInArrow(fail_once, readings.schema)
+    assert_same_rows(transform(flaky), run_sql(awkward_dir, transforms_sql.TRANSFORM_READINGS))
+
+
 def test_the_transform_is_the_same_when_nothing_is_small(spark, awkward_dir, settings, monkeypatch):
     monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 0)
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")

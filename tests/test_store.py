@@ -91,6 +91,19 @@ def test_a_folder_that_is_no_store_is_not_overwritten(spark, tmp_path):
     assert (tmp_path / "thesis.txt").exists()
 
 
+def test_a_write_in_another_layout_is_refused(spark, filled):
+    store = filled(BY_TYPE)
+    with pytest.raises(ValueError, match="partitioned by"):
+        Store(spark, store.path, store.schema, BY_DATE).append(frame(spark, ROWS, COLUMNS))
+
+
+def test_a_rewrite_that_would_lose_a_column_is_refused(spark, filled):
+    store = filled()
+    store.append(frame(spark, ROWS, COLUMNS))
+    with pytest.raises(ValueError, match="lose its columns.*value"):
+        Store(spark, store.path, store.schema[:-1]).compact()
+
+
 def test_inserting_leaves_stored_rows_and_files_alone(spark, filled):
     store = filled()
     before = data_files(store)
