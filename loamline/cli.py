@@ -1,4 +1,4 @@
-"""The command line: the daily job and the compaction of its store."""
+"""The command line: the daily job, the streaming jobs and the compaction of a store."""
 
 from __future__ import annotations
 
@@ -6,39 +6,67 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from loamline.plans.batch_run import run_batch
 from loamline.rules import Rules
 from loamline.session import build_session
 from loamline.sinks.store import BY_DATE, BY_SENSOR, BY_TYPE, Store
 from loamline.sources.tables import read_rules
+from loamline.sources.uniform import stream_gateway_files
+from loamline.streaming import alerts, cleaning, monitors
 
 LAYOUTS = {"sensor": BY_SENSOR, "type": BY_TYPE, "date": BY_DATE}
 
+STREAMING_JOBS = {
+    "process": cleaning.ProcessingJob,
+    "dedup": cleaning.DedupJob,
+    "battery": cleaning.BatteryFillJob,
+    "alerts": alerts.RangeAlertJob,
+    "outliers": alerts.RunningOutlierJob,
+    "quality": monitors.HourlyQualityJob,
+    "latest": monitors.LatestReadingJob,
+    "trends": monitors.DailyTrendJob,
+    "sessions": monitors.SessionJob,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("loamline").setLevel(options.log_level)
-    options.command(options)
+    options.command(build_session(), options)
 
 
-def _run(options: argparse.Namespace) -> None:
-    spark = build_session()
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     summary = run_batch(
         spark,
         options.raw_dir,
         options.processed_dir,
         options.report_path,
         ledger_path=options.ledger_path,
-        rules=read_rules(spark, options.rules_dir) if options.rules_dir else Rules(),
+        rules=_rules(spark, options),
         layout=LAYOUTS[options.layout],
     )
     print(summary)
 
 
-def _compact(options: argparse.Namespace) -> None:
-    Store.open(build_session(), options.processed_dir).compact()
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    job = STREAMING_JOBS[options.job](spark, options.output_dir, _rules(spark, options))
+    feed = stream_gateway_files(spark, options.raw_dir)
+    if options.every:
+        job.start(feed, processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up(feed)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    Store.open(spark, options.processed_dir).compact()
+
+
+def _rules(spark: SparkSession, options: argparse.Namespace) -> Rules:
+    return read_rules(spark, options.rules_dir) if options.rules_dir else Rules()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -46,15 +74,23 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--log-level", default="INFO", choices=("INFO", "WARNING", "ERROR"))
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", help="process the new files of a landing folder")
-    run.add_argument("--raw-dir", required=True, help="the landing folder")
+    inputs = argparse.ArgumentParser(add_help=False)
+    inputs.add_argument("--raw-dir", required=True, help="the landing folder")
+    inputs.add_argument("--rules-dir", help="a folder of rule tables; built-in rules if unset")
+
+    run = commands.add_parser("run", parents=[inputs], help="process the new files")
     run.add_argument("--processed-dir", required=True, help="the store to merge into")
     run.add_argument("--report-path", required=True, help="where to write the quality report")
     run.add_argument("--ledger-path", help="the ledger of files; beside the store if unset")
-    run.add_argument("--rules-dir", help="a folder of rule tables; built-in rules if unset")
     run.add_argument("--layout", default="sensor", choices=LAYOUTS, help="the store's folders")
     run.set_defaults(command=_run)
 
+    stream = commands.add_parser("stream", parents=[inputs], help="run a streaming job")
+    stream.add_argument("job", choices=STREAMING_JOBS)
+    stream.add_argument("--output-dir", required=True, help="the job's checkpoint and tables")
+    stream.add_argument("--every", help='keep running, with a batch per interval like "1 minute"')
+    stream.set_defaults(command=_stream)
+
     compact = commands.add_parser("compact", help="merge the small files of a store")
     compact.add_argument("--processed-dir", required=True, help="the store")
     compact.set_defaults(command=_compact)

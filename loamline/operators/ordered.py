@@ -141,14 +141,16 @@ def scan(rows: DataFrame, slices: Slices, **measures: Measure) -> DataFrame:
     at_end = F.isnotnull(_SLICE) & F.lead(_SLICE).over(slices.within).isNull()
     scanned = materialize(slices.assign(rows).withColumns({**own, _AT_END: at_end}))
 
-    carries = {name: f"_inherited_{name}" for name in measures}
-    inherited = scanned.where(F.col(_AT_END) == F.lit(True)).select(
-        *slices.piece,
+    piece, carries = F.struct(*slices.piece), {name: f"_inherited_{name}" for name in measures}
+    inherited = scanned.where(_AT_END).select(
+        piece.alias("_piece"),
         *(m.over(F.col(n), slices.across, -1).alias(carries[n]) for n, m in measures.items()),
     )
+    # Told that the pieces are unique, Spark drops this join for a reader that needs no measure.
+    inherited = F.broadcast(inherited.dropDuplicates(["_piece"]))
     merged = {n: m.merge(F.col(n), F.col(carries[n])) for n, m in measures.items()}
-    mended = join_on(scanned, F.broadcast(inherited), slices.piece, "left").withColumns(merged)
-    return mended.select(*rows.columns, *measures)
+    joined = scanned.withColumn("_piece", piece).join(inherited, "_piece", "left")
+    return joined.withColumns(merged).select(*rows.columns, *measures)
 
 
 def runs(

@@ -1,11 +1,14 @@
 """The streaming jobs, run over stored history.
 
-Each query replays ``readings`` as a feed of several deliveries. The job is stopped after every
-delivery and resumed from its checkpoint, and the query returns what the job has written in the end.
+Each query replays ``readings`` as a feed, in several deliveries of whole days. The job is stopped
+after each and resumed from its checkpoint, and the query returns what it has written in the end.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loamline.queries.inputs import raw_rows
@@ -53,7 +56,8 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_running_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outliers against everything of their type that was delivered up to their day."""
-    return _replayed(RunningOutlierJob, spark, data_dir, read_rules(spark, data_dir, ranges=False))
+    job = partial(RunningOutlierJob, whole_days=True)
+    return _replayed(job, spark, data_dir, read_rules(spark, data_dir, ranges=False))
 
 
 def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,5 +80,7 @@ def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(SessionJob, spark, data_dir, Rules())
 
 
-def _replayed(job: type[FeedJob], spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
+def _replayed(
+    job: Callable[..., FeedJob], spark: SparkSession, data_dir: str, rules: Rules
+) -> DataFrame:
     return replay(job(spark, new_folder(spark, "stream").path, rules), raw_rows(spark, data_dir))

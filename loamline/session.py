@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,3 +28,14 @@ def build_session(
     """Get or create a session. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("loamline").config(map={**TUNING, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def at_most_one_per_core(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Within the block, lower a setting that counts tasks to the number of cores."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -19,6 +19,7 @@ from loamline.functions.names import folder_name
 from loamline.operators.relational import join_on
 from loamline.schema import PROCESSED_SCHEMA
 from loamline.scratch import materialize, side_table
+from loamline.session import at_most_one_per_core
 from loamline.sinks.appending import appending
 from loamline.sources.tables import empty_table
 
@@ -191,7 +192,8 @@ class Store:
         names = [name for name in names if wanted is None or name.partition("=")[2] in wanted]
         if not names:
             return empty_table(self._spark, schema)
-        with _folders_listed_in_bulk(self._spark):
+        # By default Spark lists a large tree with a task for every single sensor folder.
+        with at_most_one_per_core(self._spark, _LISTING_TASKS):
             folders = [f"{self.path}/{name}" for name in names]
             return reader.schema(schema).option("basePath", self.path).load(folders)
 
@@ -259,14 +261,3 @@ def _first_partition(spark: SparkSession, path: str) -> tuple[str, list[str]]:
     while names := [name for name in filesystem.child_names(spark, leaf) if "=" in name]:
         leaf, columns = f"{leaf}/{names[0]}", [*columns, names[0].partition("=")[0]]
     return leaf, columns
-
-
-@contextmanager
-def _folders_listed_in_bulk(spark: SparkSession) -> Iterator[None]:
-    """List with a task per core. By default Spark starts one for every single sensor folder."""
-    before = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, min(int(before), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(_LISTING_TASKS, before)

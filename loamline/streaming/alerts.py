@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
@@ -11,6 +11,7 @@ from loamline.functions.moments import is_outlier, moments, zscore
 from loamline.functions.names import delivery_day
 from loamline.operators.enrich import calibrate, range_alerts
 from loamline.operators.outliers import with_moments
+from loamline.rules import Rules
 from loamline.schema import ARRIVAL, READING_KEY, SERIES, reading_fields, with_fields
 from loamline.scratch import side_table
 from loamline.sources.tables import read_if_present
@@ -31,6 +32,9 @@ OUTLIER_SCHEMA = with_fields(
 )
 
 _TYPE_DAY = ("reading_type", "delivery_day")
+_WAITING_SCHEMA = with_fields(
+    reading_fields(*ARRIVAL, *SERIES), value_calibrated=DoubleType(), delivery_day=StringType()
+)
 _SUMMARY_SCHEMA = with_fields(
     StructType(),
     reading_type=StringType(),
@@ -58,20 +62,30 @@ class RangeAlertJob(FeedJob):
 class RunningOutlierJob(BatchwiseJob):
     """Flag outliers against all rows of their type up to and including their delivery day.
 
-    History is kept as moments per type and day, never as rows. A verdict is final, so a day should
-    arrive within one batch; stragglers are judged with the rest of their day but revise nothing.
+    History is kept as moments per type and day, never as rows. A verdict is final, so it needs the
+    whole day: the newest day's rows wait until a later day arrives. If batches are known to hold
+    ``whole_days``, every row is judged at once.
     """
 
+    def __init__(
+        self, spark: SparkSession, path: str, rules: Rules = Rules(), whole_days: bool = False
+    ):
+        super().__init__(spark, path, rules)
+        self.whole_days = whole_days
+
     def prepare(self, feed: DataFrame) -> DataFrame:
         calibrated = calibrate(feed, self.rules).withColumn("delivery_day", delivery_day())
-        return calibrated.dropna(subset=["reading_type", "value_calibrated"])
+        used = calibrated.dropna(subset=["reading_type", "value_calibrated"])
+        return used.select(*_WAITING_SCHEMA.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         value = F.col("value_calibrated")
-        state = Snapshot(batch.sparkSession, f"{self.path}/moments", _SUMMARY_SCHEMA)
+        history = Snapshot(self.spark, f"{self.path}/moments", _SUMMARY_SCHEMA)
         delivered = batch.groupBy(*_TYPE_DAY).agg(*moments(value))
-        summaries = state.save(delivered.unionByName(state.before(batch_id)), batch_id)
-        scored = with_moments(batch, side_table(_running_moments(summaries)))
+        summaries = history.save(delivered.unionByName(history.before(batch_id)), batch_id)
+
+        due = batch if self.whole_days else self._of_closed_days(batch, batch_id, summaries)
+        scored = with_moments(due, side_table(_running_moments(summaries)))
         outliers = scored.where(is_outlier(value, self.rules.sigmas)).withColumns(
             {"history_rows": F.col("row_count"), "zscore": zscore(value)}
         )
@@ -80,6 +94,13 @@ class RunningOutlierJob(BatchwiseJob):
     def result(self) -> DataFrame:
         return self._sink().read()
 
+    def _of_closed_days(self, batch: DataFrame, batch_id: int, summaries: DataFrame) -> DataFrame:
+        waiting = Snapshot(self.spark, f"{self.path}/waiting", _WAITING_SCHEMA)
+        rows = batch.unionByName(waiting.before(batch_id))
+        is_open = F.col("delivery_day") == summaries.agg(F.max("delivery_day")).first()[0]
+        waiting.save(rows.where(is_open), batch_id)
+        return rows.where(~is_open)
+
     def _sink(self) -> BatchLog:
         return BatchLog(self.spark, f"{self.path}/outliers", OUTLIER_SCHEMA)
 

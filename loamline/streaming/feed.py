@@ -14,6 +14,7 @@ from loamline.functions.names import delivery_day
 from loamline.functions.times import parse_date
 from loamline.rules import Rules
 from loamline.schema import READINGS_SCHEMA
+from loamline.session import at_most_one_per_core
 from loamline.sources.uniform import HOWEVER_LATE
 
 
@@ -77,6 +78,15 @@ class BatchwiseJob(FeedJob):
         return self.prepare(feed).writeStream.outputMode("update").foreachBatch(apply_in_scope)
 
 
+class AggregatingJob(BatchwiseJob):
+    """A job whose :meth:`prepare` aggregates the feed in Spark's state store."""
+
+    def start(self, feed: DataFrame, **trigger: object) -> StreamingQuery:
+        # Every batch commits every state partition, and the first start fixes their number.
+        with at_most_one_per_core(self.spark, "spark.sql.shuffle.partitions"):
+            return super().start(feed, **trigger)
+
+
 def deliveries(readings: DataFrame, cuts: Sequence[str]) -> Iterator[DataFrame]:
     """Replay ``readings`` into a fresh feed folder, and yield the feed after each delivery.
 

@@ -24,7 +24,7 @@ from loamline.plans.trend_table import TrendTable
 from loamline.schema import ARRIVAL, SERIES, reading_fields, with_fields
 from loamline.scratch import materialize
 from loamline.sinks.store import Store
-from loamline.streaming.feed import BatchwiseJob
+from loamline.streaming.feed import AggregatingJob, BatchwiseJob
 
 # Tables that are keyed by sensor rather than by time are spread over this many folders.
 SENSOR_BUCKETS = 16
@@ -59,7 +59,7 @@ SESSIONS_SCHEMA = with_fields(
 )
 
 
-class HourlyQualityJob(BatchwiseJob):
+class HourlyQualityJob(AggregatingJob):
     """Count rows, missing numbers and anomalies per hour of measurement and reading type."""
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ class HourlyQualityJob(BatchwiseJob):
         return Store(self.spark, f"{self.path}/counters", COUNTERS_SCHEMA, ("utc_date",))
 
 
-class LatestReadingJob(BatchwiseJob):
+class LatestReadingJob(AggregatingJob):
     """Keep each series' newest reading. A late row never replaces a newer one."""
 
     def prepare(self, feed: DataFrame) -> DataFrame:

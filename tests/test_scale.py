@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loamline import Store, scratch, transform
 from loamline.operators.relational import join_on
+from loamline.plans.transform import prepare_rows
 from loamline.queries import fleet, quality, transforms, transforms_sql
 from loamline.queries.inputs import raw_rows
 from tests.comparing import assert_same_rows, run_sql
@@ -37,6 +38,12 @@ def test_scans_read_only_the_needed_columns_and_parse_once(spark, small_dir):
     assert sum("RLIKE" in line for line in plan.splitlines()) == 1
 
 
+def test_readers_that_need_no_battery_level_skip_the_mending_join(spark, small_dir):
+    prepared = prepare_rows(raw_rows(spark, small_dir))
+    assert "Join" in plan_of(prepared.select("battery_level"))
+    assert "Join" not in plan_of(prepared.groupBy("reading_type").agg(F.avg("value")))
+
+
 def test_the_repair_list_is_cut_before_its_shuffle(spark, small_dir):
     plan = plan_of(fleet.most_anomalous_sensors(spark, small_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

@@ -1,9 +1,10 @@
 """Streaming results do not depend on batch boundaries, restarts or replayed batches."""
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from loamline import read_gateway_files, stream_gateway_files
+from loamline import cli, read_gateway_files, stream_gateway_files
 from loamline.queries import streams_sql
 from loamline.queries.inputs import raw_rows
 from loamline.streaming.alerts import RangeAlertJob, RunningOutlierJob
@@ -44,8 +45,8 @@ def test_a_batch_that_fails_after_its_writes_is_replayed_harmlessly(
             raise OSError("lost before the checkpoint")
 
     def job(kind, run_no):
-        numbered = {"run_no": run_no} if job_type is ProcessingJob else {}
-        return kind(spark, str(tmp_path), **numbered)
+        options = {ProcessingJob: {"run_no": run_no}, RunningOutlierJob: {"whole_days": True}}
+        return kind(spark, str(tmp_path), **options.get(job_type, {}))
 
     arrivals = deliveries(raw_rows(spark, awkward_dir), [cut])
     job(job_type, 1).catch_up(next(arrivals))
@@ -56,6 +57,23 @@ def test_a_batch_that_fails_after_its_writes_is_replayed_harmlessly(
     assert_same_rows(job(job_type, 2).result(), run_sql(awkward_dir, sql))
 
 
+def test_outlier_verdicts_wait_for_the_rest_of_their_day(spark, awkward_dir, tmp_path):
+    job = RunningOutlierJob(spark, str(tmp_path))
+    for feed in deliveries(raw_rows(spark, awkward_dir), [WITHIN_A_DAY, "2025-03-20_gw2"]):
+        job.catch_up(feed)
+    expected = run_sql(awkward_dir, streams_sql.STREAM_RUNNING_OUTLIERS)
+    assert_same_rows(job.result(), expected.filter(pc.field("source_file") < "manual"))
+
+
+def test_command_line_catches_up_on_gateway_files(spark, tmp_path):
+    landing, output = tmp_path / "landing", str(tmp_path / "job")
+    landing.mkdir()
+    (landing / "a.parquet").write_bytes(gateway_file([("s", "oops", "humidity", 101.0, None)]))
+    folders = ["--raw-dir", str(landing), "--output-dir", output]
+    cli.main(["--log-level", "WARNING", "stream", "alerts", *folders])
+    assert [row.side for row in RangeAlertJob(spark, output).result().collect()] == ["high"]
+
+
 def test_a_running_job_takes_one_file_at_a_time(spark, awkward_dir, tmp_path):
     raw_rows(spark, awkward_dir).repartition(3).write.parquet(str(tmp_path / "feed"))
     job = RangeAlertJob(spark, str(tmp_path / "job"))
