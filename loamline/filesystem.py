@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -25,12 +26,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside ``folder``; none if it does not exist."""
+def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside ``folder``, in no order; none if it does not exist."""
     filesystem, location = _resolve(spark, folder)
-    if not filesystem.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+    if filesystem.exists(location):
+        entries = filesystem.listStatusIterator(location)
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
 
 
 def require_only(spark: SparkSession, folder: str, pattern: str, kind: str) -> None:

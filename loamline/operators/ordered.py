@@ -54,10 +54,10 @@ class Slices:
         cheaper table that is spread alike, such as the raw rows in place of the clean ones.
         """
         position = F.struct(_hash_of(group).alias(_GROUP_HASH), *order)
-        ranked = probes.agg(F.sort_array(F.collect_list(position)).alias("all")).select(
-            F.posexplode("all").alias("rank", "position"),
-            F.ceil(F.size("all") / _slice_count(probes)).alias("spacing"),
-        )
+        ranked = probes.agg(
+            F.sort_array(F.collect_list(position)).alias("positions"),
+            F.ceil(F.count("*") / _slice_count(probes)).alias("spacing"),
+        ).select("spacing", F.posexplode("positions").alias("rank", "position"))
         chosen = ranked.where((F.col("rank") > 0) & (F.col("rank") % F.col("spacing") == 0))
         cuts = chosen.select(F.to_json("position", _JSON_OPTIONS), f"position.{_GROUP_HASH}")
         hashes = dict(cuts.collect())

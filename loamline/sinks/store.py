@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, NullType, StringType, StructField, StructType
 
 from loamline import filesystem
 from loamline.filesystem import WorkFolder
@@ -64,14 +64,18 @@ class Store:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Store:
-        """An existing store, with the layout and the columns that its first partition has."""
-        leaf, folders = _first_partition(spark, path)
+        """An existing store, with the layout and the columns that one of its partitions has."""
+        leaf, folders = _any_partition(spark, path)
         if not folders:
             raise FileNotFoundError(f"No store at {path}")
         found = spark.read.option("basePath", path).parquet(leaf).schema
         derived = [name for name in folders if name.endswith("_folder")]
-        declared = {field.name: field for field in PROCESSED_SCHEMA if field.name in folders}
-        fields = [declared.get(field.name, field) for field in found if field.name not in derived]
+        # The folder of undated rows shows no type for its column.
+        fields = [
+            StructField(field.name, DateType()) if field.dataType == NullType() else field
+            for field in found
+            if field.name not in derived
+        ]
         return cls(spark, path, StructType(fields), [n.removesuffix("_folder") for n in folders])
 
     def read(self, partitions: Iterable[object] | None = None, **equal_to: str) -> DataFrame:
@@ -246,7 +250,7 @@ class Store:
 
     def _begin_write(self) -> None:
         """Refuse to mix two layouts, and finish any rewrite that an earlier job left half done."""
-        _, folders = _first_partition(self._spark, self.path)
+        _, folders = _any_partition(self._spark, self.path)
         if folders and folders != self._folders:
             raise ValueError(f"{self.path} is partitioned by {folders}, not by {self._folders}")
         for copy in self._unfinished_rewrites():
@@ -255,9 +259,9 @@ class Store:
             filesystem.touch(self._spark, f"{copy}/{_APPLIED}")
 
 
-def _first_partition(spark: SparkSession, path: str) -> tuple[str, list[str]]:
-    """The first innermost folder of a store, and the column of each level down to it."""
+def _any_partition(spark: SparkSession, path: str) -> tuple[str, list[str]]:
+    """One innermost folder of a store, and the column of each level down to it."""
     leaf, columns = path.rstrip("/"), []
-    while names := [name for name in filesystem.child_names(spark, leaf) if "=" in name]:
-        leaf, columns = f"{leaf}/{names[0]}", [*columns, names[0].partition("=")[0]]
+    while name := next((n for n in filesystem.child_names(spark, leaf) if "=" in n), None):
+        leaf, columns = f"{leaf}/{name}", [*columns, name.partition("=")[0]]
     return leaf, columns

@@ -57,6 +57,11 @@ def test_any_text_survives_every_layout(spark, filled, layout):
     assert pq.read_metadata(min(data_files(store))).row_group(0).column(0).compression == "SNAPPY"
 
 
+def test_a_store_of_undated_rows_can_be_opened(spark, filled):
+    store = filled(rows=[("a", "t", None, 4.0)])
+    assert dict(Store.open(spark, store.path).read().dtypes) == dict(store.read().dtypes)
+
+
 def test_no_rows_write_no_files(filled):
     store = filled(BY_SENSOR, [])
     assert not data_files(store)
