@@ -14,7 +14,7 @@ from loamline.session import build_session
 from loamline.sinks.store import BY_DATE, BY_SENSOR, BY_TYPE, Store
 from loamline.sources.tables import read_rules
 from loamline.sources.uniform import stream_gateway_files
-from loamline.streaming import alerts, cleaning, monitors
+from loamline.streaming import alerts, cleaning, monitors, sessions
 
 LAYOUTS = {"sensor": BY_SENSOR, "type": BY_TYPE, "date": BY_DATE}
 
@@ -27,7 +27,7 @@ STREAMING_JOBS = {
     "quality": monitors.HourlyQualityJob,
     "latest": monitors.LatestReadingJob,
     "trends": monitors.DailyTrendJob,
-    "sessions": monitors.SessionJob,
+    "sessions": sessions.SessionJob,
 }
 
 

@@ -11,6 +11,9 @@ from loamline.functions.times import MICROS_PER_HOUR, hour_number, micros_betwee
 from loamline.operators.ordered import Slices, probe, runs
 from loamline.schema import SERIES, TIME_ORDER
 
+# A silence of exactly this length still belongs to the session.
+MAX_GAP_HOURS = 2
+
 
 def anomaly_episodes(flagged: DataFrame, probes: DataFrame | None = None) -> DataFrame:
     """Each series' runs of consecutive anomalous rows, numbered from 1 in time order.
@@ -54,7 +57,7 @@ def signs_of_life(timed: DataFrame) -> DataFrame:
     )
 
 
-def merge_sessions(sessions: DataFrame, max_gap_hours: int = 2) -> DataFrame:
+def merge_sessions(sessions: DataFrame, max_gap_hours: int = MAX_GAP_HOURS) -> DataFrame:
     """Unite each sensor's sessions that overlap or lie at most ``max_gap_hours`` apart.
 
     Sessions that start in the same block of that many hours always unite, so an aggregate does

@@ -83,7 +83,8 @@ def chatty_sensors(readings: DataFrame, min_share: float = 0.01) -> DataFrame:
         )
     )
     # Grouping by a constant gives no row for an empty input, on which the merge would fail.
-    merged = parts.groupBy(F.lit("all")).agg(
+    whole = parts.groupBy(F.lit("all"))
+    merged = whole.agg(
         F.sum("rows").alias("total_rows"),
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_SENSORS})").alias("sketch"),
     )

@@ -18,12 +18,8 @@ from loamline.sources.tables import read_rules
 from loamline.streaming.alerts import RangeAlertJob, RunningOutlierJob
 from loamline.streaming.cleaning import BatteryFillJob, DedupJob, ProcessingJob
 from loamline.streaming.feed import FeedJob, deliveries, replay
-from loamline.streaming.monitors import (
-    DailyTrendJob,
-    HourlyQualityJob,
-    LatestReadingJob,
-    SessionJob,
-)
+from loamline.streaming.monitors import DailyTrendJob, HourlyQualityJob, LatestReadingJob
+from loamline.streaming.sessions import SessionJob
 
 
 def stream_checkpointed_run(

@@ -1,8 +1,8 @@
-"""Streaming jobs that keep a stored table current: counters, latest values, trends, sessions."""
+"""Streaming jobs that keep a stored table current: counters, latest values and trends."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -19,14 +19,12 @@ from loamline.functions.numbers import is_missing
 from loamline.functions.times import UTC, hour_number, hour_start
 from loamline.operators.cleaning import conform_numbers, drop_incomplete, first_arrivals
 from loamline.operators.enrich import calibrate, flag_anomalies, timed_rows, with_instant
-from loamline.operators.episodes import merge_sessions, signs_of_life
 from loamline.plans.trend_table import TrendTable
 from loamline.schema import ARRIVAL, SERIES, reading_fields, with_fields
-from loamline.scratch import materialize
 from loamline.sinks.store import Store
 from loamline.streaming.feed import AggregatingJob, BatchwiseJob
 
-# Tables that are keyed by sensor rather than by time are spread over this many folders.
+# The table of latest readings has no date to go by, so it is spread over this many folders.
 SENSOR_BUCKETS = 16
 
 COUNTERS_SCHEMA = with_fields(
@@ -49,14 +47,6 @@ LATEST_SCHEMA = with_fields(
     source_file=StringType(),
     bucket=IntegerType(),
 )
-SESSIONS_SCHEMA = with_fields(
-    reading_fields("sensor_id"),
-    started_at=TimestampType(),
-    ended_at=TimestampType(),
-    row_count=LongType(),
-    batch_id=LongType(),
-    bucket=IntegerType(),
-)
 
 
 class HourlyQualityJob(AggregatingJob):
@@ -94,7 +84,8 @@ class LatestReadingJob(AggregatingJob):
         return flag_anomalies(calibrate(latest, self.rules), self.rules)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._table().upsert(batch.withColumn("bucket", _sensor_bucket()), SERIES)
+        bucket = F.pmod(F.xxhash64("sensor_id"), SENSOR_BUCKETS).cast("int")
+        self._table().upsert(batch.withColumn("bucket", bucket), SERIES)
 
     def result(self) -> DataFrame:
         return self._table().read().drop("bucket")
@@ -114,35 +105,3 @@ class DailyTrendJob(BatchwiseJob):
 
     def _table(self) -> TrendTable:
         return TrendTable(self.spark, self.path, self.rules)
-
-
-class SessionJob(BatchwiseJob):
-    """Keep each sensor's spells of reporting, which late rows may extend or unite.
-
-    A sensor's stored sessions carry the last batch that they include, so a replayed batch skips
-    the sensors that it has already reached.
-    """
-
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return signs_of_life(timed_rows(feed))
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        table = self._table()
-        stored = table.read()
-        done = stored.where(F.col("batch_id") == batch_id)
-        new = materialize(merge_sessions(batch).join(done, "sensor_id", "left_anti"))
-        known = stored.join(new, "sensor_id", "left_semi").select(*new.columns)
-        sessions = merge_sessions(new.unionByName(known)).withColumns(
-            {"batch_id": F.lit(batch_id).cast("long"), "bucket": _sensor_bucket()}
-        )
-        table.upsert(sessions, ("sensor_id",))
-
-    def result(self) -> DataFrame:
-        return self._table().read().drop("batch_id", "bucket")
-
-    def _table(self) -> Store:
-        return Store(self.spark, f"{self.path}/sessions", SESSIONS_SCHEMA, ("bucket",))
-
-
-def _sensor_bucket() -> Column:
-    return F.pmod(F.xxhash64("sensor_id"), SENSOR_BUCKETS).cast("int")

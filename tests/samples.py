@@ -149,6 +149,7 @@ def _awkward_rows(dice: random.Random) -> list[tuple]:
     rows = [row("busy", "temperature", dice.randrange(1100) / 2, temperature()) for _ in range(500)]
     rows += [row("sn-1", "soil_moisture", h, round(dice.random(), 2)) for h in range(0, 560, 9)]
     rows += [row("stuck", "humidity", h, float(h // 40 * 50)) for h in range(0, 160, 2)]
+    rows += [row("sn-3", "temperature", h, 77.0 if h % 20 < 6 else 25.0 + h % 3) for h in range(50)]
     rows += [row("sn-1", "heartbeat", h, 0.1) for h in range(0, 90, 3)]
     rows += [row(text, "humidity", h, 50.0 + h) for text in (*ODD_TEXTS, None) for h in (0, 2, 5)]
     rows += [row("sn-2", text, 1, 3.0) for text in (*ODD_TEXTS, None, "Temperature")]

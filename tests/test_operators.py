@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from loamline.operators.cleaning import split_quarantine
 from loamline.operators.components import connected_components
+from loamline.operators.enrich import timed_rows
 from loamline.operators.episodes import merge_sessions, signs_of_life
+from loamline.operators.lineage import restamp_reset_clocks
 from loamline.operators.quality import hourly_gaps, type_checks
 from loamline.operators.relational import expand_range
 from loamline.operators.robust import sigma_clip
@@ -43,6 +45,13 @@ def test_exactly_the_longest_gap_does_not_split_a_session(spark):
     assert [session.row_count for session in sessions] == [2, 1]
 
 
+def test_a_reset_clock_takes_its_time_from_the_last_punctual_row_of_its_file(spark):
+    stamps = ["01-01T00", "06-01T07", "06-01T09", "05-25T03", "01-01T01"]
+    rows = [("s", f"2025-{stamp}:00:00", "humidity", 1.0, 1.0) for stamp in stamps]
+    found = restamp_reset_clocks(timed_rows(readings(spark, rows))).toArrow().to_pylist()
+    assert {row["file_row"]: row["estimated_instant"].hour for row in found} == {0: 7, 4: 9}
+
+
 def test_gaps_use_utc_hours_and_credit_nothing_to_a_null_sensor(spark):
     times = {"s": ("00:10", "00:50"), None: ("00:00", "02:00")}
     rows = [(s, f"2025-06-01T{t}:00", "humidity", 1.0, 1.0) for s in times for t in times[s]]

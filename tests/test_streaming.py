@@ -10,14 +10,10 @@ from loamline.queries.inputs import raw_rows
 from loamline.streaming.alerts import RangeAlertJob, RunningOutlierJob
 from loamline.streaming.cleaning import BatteryFillJob, DedupJob, ProcessingJob
 from loamline.streaming.feed import deliveries, even_cuts, read_feed
-from loamline.streaming.monitors import (
-    DailyTrendJob,
-    HourlyQualityJob,
-    LatestReadingJob,
-    SessionJob,
-)
+from loamline.streaming.monitors import DailyTrendJob, HourlyQualityJob, LatestReadingJob
+from loamline.streaming.sessions import SessionJob
 from tests.comparing import assert_same_rows, run_sql
-from tests.samples import gateway_file
+from tests.samples import gateway_file, readings
 
 WITHIN_A_DAY, BETWEEN_DAYS = "2025-03-18_gw1", "2025-03-20"
 
@@ -57,6 +53,17 @@ def test_a_batch_that_fails_after_its_writes_is_replayed_harmlessly(
     assert_same_rows(job(job_type, 2).result(), run_sql(awkward_dir, sql))
 
 
+def test_a_late_row_unites_sessions_that_started_on_different_dates(spark, tmp_path):
+    job = SessionJob(spark, str(tmp_path))
+    batches = [["05-20T12", "06-01T22", "06-02T02"], ["06-02T00"], ["06-02T09"], ["06-02T15"]]
+    for batch_id, stamps in enumerate(batches):
+        rows = [("s", f"2025-{stamp}:00:00", "humidity", 1.0, 1.0) for stamp in stamps]
+        settled = set(tmp_path.glob("sessions/utc_date=2025-05-20/*"))
+        job.apply(job.prepare(readings(spark, rows)), batch_id)
+        assert all(file.exists() for file in settled)
+    assert [row.row_count for row in job.result().orderBy("started_at").collect()] == [1, 3, 1, 1]
+
+
 def test_outlier_verdicts_wait_for_the_rest_of_their_day(spark, awkward_dir, tmp_path):
     job = RunningOutlierJob(spark, str(tmp_path))
     for feed in deliveries(raw_rows(spark, awkward_dir), [WITHIN_A_DAY, "2025-03-20_gw2"]):
