@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType
 from loamline.functions.numbers import as_number, is_missing
 from loamline.functions.times import as_timestamp_text
 from loamline.operators.enrich import timed_rows
-from loamline.operators.relational import first_per_key
+from loamline.operators.relational import first_per_key, never_broadcast
 from loamline.schema import ARRIVAL, FILE_SCHEMA, READING_KEY, SERIES
 from loamline.scratch import materialize
 
@@ -93,7 +93,7 @@ def split_quarantine(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     the join is even however many copies a key has.
     """
     firsts = materialize(first_arrivals(readings))
-    repeats = readings.join(firsts, list(ARRIVAL), "left_anti")
+    repeats = readings.join(never_broadcast(firsts), list(ARRIVAL), "left_anti")
     incomplete = firsts.withColumn("reason", defect()).dropna(subset="reason")
     quarantine = incomplete.unionByName(repeats.withColumn("reason", F.lit("duplicate")))
     return drop_incomplete(firsts), quarantine

@@ -22,6 +22,14 @@ def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) ->
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a table of readings for a shuffle join.
+
+    Spark judges by file size, and the keys of millions of readings can pack into a few megabytes.
+    """
+    return rows.hint("merge")
+
+
 def first_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], count_as: str | None = None
 ) -> DataFrame:

@@ -17,7 +17,7 @@ QUANTILE_ACCURACY = 10_000
 # Distinct counts use 2**14 registers, for a standard error of 0.8%.
 HLL_BITS = 14
 
-# Frequent-item counts are off by at most 3.5 / 16384 of all rows with this many tracked items.
+# A frequent-item count is off by at most 3.5 rows in this many.
 TRACKED_SENSORS = 10_000
 SKETCH_MERGE_TASKS = 64
 

@@ -12,12 +12,14 @@ from loamline.operators.trends import daily_averages
 from loamline.rules import Rules
 from loamline.schema import SERIES_DAY
 from loamline.scratch import materialize
+from loamline.session import allow_small_splits
 from loamline.sources.tables import read_table
 
 
-def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All delivered rows."""
-    return read_table(spark, data_dir, "readings")
+def raw_rows(spark: SparkSession, data_dir: str, table: str = "readings") -> DataFrame:
+    """All delivered rows, split so that even a small table is read by every core."""
+    allow_small_splits(spark)
+    return read_table(spark, data_dir, table)
 
 
 def timed_probes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +29,7 @@ def timed_probes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_values(spark: SparkSession, data_dir: str, table: str = "readings") -> DataFrame:
     """The clean rows without their battery level, which is then neither read nor shuffled."""
-    return clean_readings(read_table(spark, data_dir, table).drop("battery_level"))
+    return clean_readings(raw_rows(spark, data_dir, table).drop("battery_level"))
 
 
 def calibrated_values(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:

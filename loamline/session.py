@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SMALLEST_SPLIT = "spark.sql.files.openCostInBytes"
+
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
     # Split the hot keys of a join even where the next step then needs a shuffle of its own.
@@ -14,7 +16,7 @@ TUNING = {
     # A run compiles several hundred classes. Evicted ones lose their just-in-time compilation.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # A reading takes about ten bytes of Parquet, so a few megabytes are worth several tasks.
-    "spark.sql.files.openCostInBytes": "512k",
+    _SMALLEST_SPLIT: "512k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression dominates the planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -30,6 +32,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def allow_small_splits(spark: SparkSession) -> None:
+    """Give a session from elsewhere the tuned split size, unless its owner has chosen one."""
+    if spark.conf.get(_SMALLEST_SPLIT, None) is None:
+        spark.conf.set(_SMALLEST_SPLIT, TUNING[_SMALLEST_SPLIT])
+
+
 @contextmanager
 def at_most_one_per_core(spark: SparkSession, setting: str) -> Iterator[None]:
     """Within the block, lower a setting that counts tasks to the number of cores."""

@@ -16,7 +16,7 @@ from pyspark.sql.types import DateType, NullType, StringType, StructField, Struc
 from loamline import filesystem
 from loamline.filesystem import WorkFolder
 from loamline.functions.names import folder_name
-from loamline.operators.relational import join_on
+from loamline.operators.relational import join_on, never_broadcast
 from loamline.schema import PROCESSED_SCHEMA
 from loamline.scratch import materialize, side_table
 from loamline.session import at_most_one_per_core
@@ -81,7 +81,7 @@ class Store:
     def read(self, partitions: Iterable[object] | None = None, **equal_to: str) -> DataFrame:
         """The stored rows, or only those of some ``partitions`` (values of the first column).
 
-        ``equal_to`` selects by text partition columns in a way that skips the other folders.
+        ``equal_to`` selects by text columns, and skips the other folders where the layout allows.
         """
         wanted = None
         if partitions is not None:
@@ -96,7 +96,9 @@ class Store:
             replaced = saved.select(*self._folders).distinct()
             rows = join_on(rows, replaced, self._folders, "left_anti").unionByName(saved)
         for name, text in equal_to.items():
-            rows = rows.where(F.col(f"{name}_folder") == folder_name(F.lit(text)))
+            rows = rows.where(F.col(name) == text)
+            if name in self._text:
+                rows = rows.where(F.col(f"{name}_folder") == folder_name(F.lit(text)))
         return rows.select(*self.schema.names)
 
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
@@ -120,7 +122,8 @@ class Store:
         """
         self._begin_write()
         if self._partition_names():
-            rows = join_on(rows, self._stored_beside(extent or rows), key, "left_anti")
+            stored = never_broadcast(self._stored_beside(extent or rows))
+            rows = join_on(rows, stored, key, "left_anti")
         self._write(self._balanced(rows), "append")
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:

@@ -75,6 +75,10 @@ def test_a_selective_read_opens_only_its_partitions(filled):
     assert values(store.read([MONDAY, date(1999, 1, 1)], reading_type="t")) == [1, 2]
 
 
+def test_a_selective_read_works_without_matching_folders(filled):
+    assert values(filled(BY_DATE).read(reading_type="t", sensor_id="a")) == [1, 3, 4]
+
+
 def test_overwriting_partitions_keeps_the_others_and_can_be_repeated(spark, filled):
     store = filled(BY_SENSOR)
     for _ in range(2):
