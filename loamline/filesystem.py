@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -64,6 +65,20 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, which must not exist yet."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.create(location, False)) as target:
+        target.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The whole content of a small file."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.open(location)) as source:
+        return bytes(source.readAllBytes())
+
+
 class WorkFolder:
     """A folder under a name that nothing else has.
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loamline.operators.relational import join_on
-from loamline.scratch import materialize
+from loamline.operators.relational import join_on, never_broadcast
+from loamline.scratch import Succession
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,13 +20,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of the same type. Roots themselves get no row.
     """
     one, other = links.columns
-    edges = materialize(
+    passes = Succession(links.sparkSession)
+    edges = passes.advance(
         links.where(F.col(one) != F.col(other))
         .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
         .distinct()
     )
     while not _all_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = passes.advance(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 
@@ -34,7 +35,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node in its neighbourhood."""
     smallest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
     return (
-        join_on(edges, smallest, ("low",), "left")
+        join_on(edges, never_broadcast(smallest), ("low",), "left")
         .select("high", F.coalesce("smallest", "low").alias("low"))
         .distinct()
     )
@@ -45,7 +46,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return (
-        join_on(edges, smallest, ("high",), "inner")
+        join_on(edges, never_broadcast(smallest), ("high",), "inner")
         .select(moved.alias("high"), F.col("smallest").alias("low"))
         .distinct()
     )

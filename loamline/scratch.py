@@ -6,49 +6,53 @@ Unlike a cache it survives the loss of executors, and each reader scans only its
 
 from __future__ import annotations
 
+import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from loamline import filesystem
 from loamline.filesystem import WorkFolder
+from loamline.operators.relational import never_broadcast
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The largest side table, in bytes of memory, that is sent to every executor.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# A table with unique keys is taken to grow at most this many times when it is unpacked.
-MAX_EXPANSION = 2_000
-
 _application_folders: dict[tuple[str, str], WorkFolder] = {}
 _open_scope: ContextVar[list[WorkFolder] | None] = ContextVar("open_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach. Only a single-process session may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     return f"file:{tempfile.gettempdir()}"
 
 
-def new_folder(spark: SparkSession, label: str) -> WorkFolder:
-    """A fresh folder that lasts until the enclosing :func:`scope`, or the application, ends."""
+def application_folder(spark: SparkSession) -> WorkFolder:
+    """This application's own part of the shared folder, which is removed when it ends."""
     parent = shared_folder(spark)
     application = (spark.sparkContext.applicationId, parent)
     if application not in _application_folders:
         root = WorkFolder(spark, parent, "loamline")
         root.remove_on_exit()
-        _application_folders[application] = root
-    folder = WorkFolder(spark, _application_folders[application].path, label)
+        _application_folders.setdefault(application, root)
+    return _application_folders[application]
+
+
+def new_folder(spark: SparkSession, label: str) -> WorkFolder:
+    """A fresh folder that lasts until the enclosing :func:`scope`, or the application, ends."""
+    folder = WorkFolder(spark, application_folder(spark).path, label)
     if (made := _open_scope.get()) is not None:
         made.append(folder)
     return folder
@@ -71,33 +75,58 @@ def scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` now and return them as a scan of a written table, without lineage."""
-    return _write(rows, new_folder(rows.sparkSession, "table").path)
+    return _write(rows, new_folder(rows.sparkSession, "table").path, compression)
+
+
+def measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Materialize ``rows``, and compute the named aggregates during that same write."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return materialize(rows.observe(observation, *named)), observation.get
 
 
 def side_table(rows: DataFrame) -> DataFrame:
-    """Materialize the smaller side of a join, marked for broadcast only if it measures small.
+    """Materialize the smaller side of a join, and mark it by its measured size in memory.
 
-    Knowing the size before the join is planned spares the large side its shuffle. A table above
-    the limit gets an ordinary shuffle join, in which adaptive execution splits the hot keys.
+    A small table is broadcast, which spares the large side its shuffle. Any other is marked for a
+    shuffle join, in which adaptive execution splits the hot keys: left unmarked, Spark would
+    judge it by its compressed size.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "side").path
-    table = _write(rows, path)
-    on_disk = filesystem.size_in_bytes(spark, path)
-    if on_disk > MAX_BROADCAST_BYTES:
+    size = F.expr(_bytes_in_memory("struct(*)", rows.schema))
+    table, measured = measure(rows, size=F.zeroifnull(F.sum(size)))
+    return F.broadcast(table) if measured["size"] <= MAX_BROADCAST_BYTES else never_broadcast(table)
+
+
+class Succession:
+    """The tables of an iteration, of which only the latest takes up space."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = new_folder(spark, "iteration")
+        self._step = 0
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize ``rows``, which may read the previous table, and then remove that table."""
+        table = _write(rows, f"{self._folder.path}/{self._step + 1}")
+        self._folder.remove(str(self._step))
+        self._step += 1
         return table
-    tiny = on_disk * MAX_EXPANSION <= MAX_BROADCAST_BYTES
-    return F.broadcast(table) if tiny or _bytes_in_memory(table) <= MAX_BROADCAST_BYTES else table
 
 
-def _bytes_in_memory(table: DataFrame) -> int:
-    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string")
-    row_bytes = sum(texts, F.lit(8 * (1 + len(table.columns))))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+def _bytes_in_memory(value: str, kind: DataType) -> str:
+    """SQL for the size of ``value`` in Spark's row format: a word for each field, plus contents."""
+    if isinstance(kind, StructType):
+        fields = ((field.name.replace("`", "``"), field.dataType) for field in kind)
+        return " + ".join(["8L", *(_bytes_in_memory(f"{value}.`{n}`", k) for n, k in fields)])
+    if isinstance(kind, ArrayType):
+        item = _bytes_in_memory("item", kind.elementType)
+        return f"16L + zeroifnull(aggregate({value}, 0L, (total, item) -> total + {item}))"
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"8L + zeroifnull(octet_length({value}))"
+    return "8L"
 
 
-def _write(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -49,17 +49,16 @@ def test_the_repair_list_is_cut_before_its_shuffle(spark, small_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
-def test_a_side_table_is_broadcast_only_when_it_is_small(spark, settings, monkeypatch):
-    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_a_side_table_is_broadcast_only_when_it_is_small(spark, monkeypatch):
     large = spark.range(10**6)
     assert "Broadcast" in plan_of(large.join(scratch.side_table(spark.range(1000)), "id"))
     monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 100)
     assert "Broadcast" not in plan_of(large.join(scratch.side_table(spark.range(1000)), "id"))
 
 
-def test_a_side_table_that_only_compresses_well_is_not_broadcast(spark, settings):
-    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
-    padded = spark.range(30_000).withColumn("text", F.repeat(F.lit("x"), 3000))
+@pytest.mark.parametrize("padding", ["repeat('x', 3000)", "array(struct(array_repeat(0L, 400)))"])
+def test_a_side_table_that_only_compresses_well_is_not_broadcast(spark, padding):
+    padded = spark.range(30_000).withColumn("padding", F.expr(padding))
     assert "Broadcast" not in plan_of(spark.range(10**6).join(scratch.side_table(padded), "id"))
 
 
@@ -118,7 +117,16 @@ def test_a_scope_removes_its_own_tables_from_the_shared_folder_and_no_others(spa
     assert all(map(Path.exists, kept)) and not any(map(Path.exists, passing))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_an_iteration_keeps_only_its_latest_table(spark):
+    steps = scratch.Succession(spark)
+    first = steps.advance(spark.range(3))
+    first_files = [Path(file.removeprefix("file:")) for file in first.inputFiles()]
+    assert steps.advance(first.where("id > 0")).count() == 2
+    assert not any(map(Path.exists, first_files))
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
