@@ -67,6 +67,7 @@ def restate_trends(stored: DataFrame, changed: DataFrame, days: int) -> DataFram
     """The trend rows that take new values when the ``changed`` days replace or join ``stored``.
 
     Those are the changed days themselves and the observed days whose rolling mean includes one.
+    Pass ``changed`` as a side table, so that its measured size decides how it is joined.
     """
     columns = (*SERIES_DAY, "row_count", "daily_avg")
     history = stored.join(changed, list(SERIES), "left_semi")

@@ -10,8 +10,8 @@ from loamline.operators.enrich import calibrate, with_date
 from loamline.operators.trends import restate_trends
 from loamline.rules import Rules
 from loamline.schema import READING_KEY, SERIES_DAY, with_fields
-from loamline.scratch import materialize
-from loamline.sinks.store import Store
+from loamline.scratch import materialize, side_table
+from loamline.sinks.buckets import SensorBuckets
 
 _DAY = with_fields(StructType(), sensor_id=StringType(), reading_type=StringType(), date=DateType())
 
@@ -26,18 +26,21 @@ TRENDS_SCHEMA = with_fields(
 class TrendTable:
     """Unclipped daily averages and rolling means, beside the readings that they count.
 
-    A refresh reads the counted readings of the dates that a batch touches, and no others. Days
-    are recomputed from those and not incremented, so repeating a refresh changes nothing.
+    A refresh opens only the sensor buckets that a batch touches and, of the counted readings, only
+    its dates. It aggregates just the batch's series-days. Those are recomputed and not incremented,
+    so repeating a refresh changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rules: Rules):
-        self._rules = rules
-        self._counted = Store(spark, f"{path}/counted", COUNTED_SCHEMA)
-        self._trends = Store(spark, f"{path}/trends", TRENDS_SCHEMA)
+    def __init__(
+        self, spark: SparkSession, path: str, rules: Rules, buckets: SensorBuckets = SensorBuckets()
+    ):
+        self._rules, self._buckets = rules, buckets
+        self._counted = buckets.store(spark, f"{path}/counted", COUNTED_SCHEMA, "date")
+        self._trends = buckets.store(spark, f"{path}/trends", TRENDS_SCHEMA, "date")
 
     def read(self) -> DataFrame:
         """One row per series and observed date."""
-        return self._trends.read()
+        return self._trends.read().select(*TRENDS_SCHEMA.names)
 
     def refresh(
         self, readings: DataFrame, batch_id: int, delivered: DataFrame | None = None
@@ -48,14 +51,16 @@ class TrendTable:
         key. The raw rows, if given as ``delivered``, are a cheaper way to the dates involved.
         Returns the restated days with the ``added_rows`` of this batch.
         """
-        clock = self._rules.clock
-        dates = materialize(with_date(delivered or readings, clock).select("date").distinct())
+        clock, buckets = self._rules.clock, self._buckets
+        days = with_date(delivered or readings, clock).select(*SERIES_DAY).dropna().distinct()
+        days = side_table(buckets.assign(days))
         rows = with_date(calibrate(readings, self._rules), clock).dropna(subset=list(SERIES_DAY))
-        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        self._counted.insert_new(rows, READING_KEY, extent=dates)
+        rows = buckets.assign(rows).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        self._counted.insert_new(rows, READING_KEY, extent=days)
 
-        changed = materialize(
-            self._counted.read(self._counted.partitions_of(dates))
+        changed = side_table(
+            buckets.beside(self._counted.read(self._counted.partitions_of(days)), days)
+            .join(days, list(SERIES_DAY), "left_semi")
             .dropna(subset="value_calibrated")
             .groupBy(*SERIES_DAY)
             .agg(
@@ -65,7 +70,8 @@ class TrendTable:
             )
             .where(F.col("added_rows") > 0)
         )
-        restated = materialize(restate_trends(self.read(), changed, self._rules.trend_days))
-        self._trends.upsert(restated, SERIES_DAY)
+        stored = buckets.beside(self._trends.read(), changed)
+        restated = materialize(restate_trends(stored, changed, self._rules.trend_days))
+        self._trends.upsert(buckets.assign(restated), SERIES_DAY)
         added = changed.select(*SERIES_DAY, "added_rows")
         return restated.join(added, list(SERIES_DAY), "left").fillna({"added_rows": 0})

@@ -1,13 +1,12 @@
 """The streaming jobs, run over stored history.
 
-Each query replays ``readings`` as a feed, in several deliveries of whole days. The job is stopped
-after each and resumed from its checkpoint, and the query returns what it has written in the end.
+Each query replays ``readings`` as a feed, in several deliveries. The job is stopped after each and
+resumed from its checkpoint, and the query returns what it has written in the end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,8 +51,7 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_running_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outliers against everything of their type that was delivered up to their day."""
-    job = partial(RunningOutlierJob, whole_days=True)
-    return _replayed(job, spark, data_dir, read_rules(spark, data_dir, ranges=False))
+    return _replayed(RunningOutlierJob, spark, data_dir, read_rules(spark, data_dir, ranges=False))
 
 
 def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -24,6 +24,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # The largest side table, in bytes of memory, that is sent to every executor.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
+Writer = Callable[[DataFrame], DataFrame]
+
 _application_folders: dict[tuple[str, str], WorkFolder] = {}
 _open_scope: ContextVar[list[WorkFolder] | None] = ContextVar("open_scope", default=None)
 
@@ -80,23 +82,31 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return _write(rows, new_folder(rows.sparkSession, "table").path, compression)
 
 
-def measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def measure(
+    rows: DataFrame, write: Writer = materialize, /, **aggregates: Column
+) -> tuple[DataFrame, dict]:
     """Materialize ``rows``, and compute the named aggregates during that same write."""
     observation = Observation()
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return materialize(rows.observe(observation, *named)), observation.get
+    return write(rows.observe(observation, *named)), observation.get
 
 
-def side_table(rows: DataFrame) -> DataFrame:
+def side_table(rows: DataFrame, write: Writer = materialize) -> DataFrame:
     """Materialize the smaller side of a join, and mark it by its measured size in memory.
 
     A small table is broadcast, which spares the large side its shuffle. Any other is marked for a
     shuffle join, in which adaptive execution splits the hot keys: left unmarked, Spark would
     judge it by its compressed size.
     """
+    table, small = weigh(rows, write)
+    return F.broadcast(table) if small else never_broadcast(table)
+
+
+def weigh(rows: DataFrame, write: Writer = materialize) -> tuple[DataFrame, bool]:
+    """Materialize ``rows``, and tell whether they are small enough to broadcast."""
     size = F.expr(_bytes_in_memory("struct(*)", rows.schema))
-    table, measured = measure(rows, size=F.zeroifnull(F.sum(size)))
-    return F.broadcast(table) if measured["size"] <= MAX_BROADCAST_BYTES else never_broadcast(table)
+    table, measured = measure(rows, write, size=F.zeroifnull(F.sum(size)))
+    return table, measured["size"] <= MAX_BROADCAST_BYTES
 
 
 class Succession:

@@ -1,14 +1,11 @@
-"""A Spark session tuned for this library. Results never depend on these settings."""
+"""A Spark session tuned for this library. No result depends on it, and no job changes a setting."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_SMALLEST_SPLIT = "spark.sql.files.openCostInBytes"
-
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
     # Split the hot keys of a join even where the next step then needs a shuffle of its own.
@@ -16,8 +13,10 @@ TUNING = {
     # A run compiles several hundred classes. Evicted ones lose their just-in-time compilation.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # A reading takes about ten bytes of Parquet, so a few megabytes are worth several tasks.
-    _SMALLEST_SPLIT: "512k",
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # By default Spark lists a large tree with a task for every single sensor folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # Recording the Python call site of every column expression dominates the planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -30,20 +29,3 @@ def build_session(
     """Get or create a session. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("loamline").config(map={**TUNING, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def allow_small_splits(spark: SparkSession) -> None:
-    """Give a session from elsewhere the tuned split size, unless its owner has chosen one."""
-    if spark.conf.get(_SMALLEST_SPLIT, None) is None:
-        spark.conf.set(_SMALLEST_SPLIT, TUNING[_SMALLEST_SPLIT])
-
-
-@contextmanager
-def at_most_one_per_core(spark: SparkSession, setting: str) -> Iterator[None]:
-    """Within the block, lower a setting that counts tasks to the number of cores."""
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(before), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)

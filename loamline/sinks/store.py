@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,8 @@ from loamline import filesystem
 from loamline.filesystem import WorkFolder
 from loamline.functions.names import folder_name
 from loamline.operators.relational import join_on, never_broadcast
-from loamline.schema import PROCESSED_SCHEMA
-from loamline.scratch import materialize, side_table
-from loamline.session import at_most_one_per_core
+from loamline.schema import PROCESSED_SCHEMA, SERIES
+from loamline.scratch import materialize, side_table, weigh
 from loamline.sinks.appending import appending
 from loamline.sources.tables import empty_table
 
@@ -31,10 +31,10 @@ BY_SENSOR = ("date", "sensor_id", "reading_type")
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
-# Partitions that are rewritten from their own rows are first saved here, inside the store.
+# New partitions are saved in this folder of the store before they are swapped in. A whole new
+# store is saved beside the old one, under its name with this suffix.
 _PENDING, _READY, _APPLIED = "_pending", "_READY", "_APPLIED"
 
 
@@ -65,10 +65,11 @@ class Store:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Store:
         """An existing store, with the layout and the columns that one of its partitions has."""
-        leaf, folders = _any_partition(spark, path)
+        [current] = _unfinished(spark, path.rstrip("/") + _PENDING) or [path]
+        leaf, folders = _any_partition(spark, current)
         if not folders:
             raise FileNotFoundError(f"No store at {path}")
-        found = spark.read.option("basePath", path).parquet(leaf).schema
+        found = spark.read.option("basePath", current).parquet(leaf).schema
         derived = [name for name in folders if name.endswith("_folder")]
         # The folder of undated rows shows no type for its column.
         fields = [
@@ -83,24 +84,22 @@ class Store:
 
         ``equal_to`` selects by text columns, and skips the other folders where the layout allows.
         """
-        wanted = None
-        if partitions is not None:
-            wanted = {_NULL_FOLDER if value is None else str(value) for value in partitions}
-        on_disk = StructType([*self.schema, *self._folder_fields(self._text)])
-        rows = self._scan(self._spark.read.format("parquet"), on_disk, wanted)
-        for pending in self._unfinished_rewrites():
-            saved = self._with_folders(self._spark.read.schema(self.schema).parquet(pending))
-            if wanted is not None:
-                lead = F.coalesce(F.col(self._folders[0]).cast("string"), F.lit(_NULL_FOLDER))
-                saved = saved.where(lead.isin(*wanted))
-            replaced = saved.select(*self._folders).distinct()
-            rows = join_on(rows, replaced, self._folders, "left_anti").unionByName(saved)
+        rows = self._current(partitions)
         for name, text in equal_to.items():
             rows = rows.where(F.col(name) == text)
             if name in self._text:
                 rows = rows.where(F.col(f"{name}_folder") == folder_name(F.lit(text)))
         return rows.select(*self.schema.names)
 
+    def read_with_files(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The rows as :meth:`read` gives them, each with the name of its ``data_file``."""
+        return self._current(partitions).select(*self.schema.names, "data_file")
+
+    def partition_folders(self) -> dict[str | None, str]:
+        """The store's outermost folders, by their value as :meth:`read` takes it."""
+        values = {name.partition("=")[2]: name for name in self._partition_names()}
+        return {None if value == _NULL_FOLDER else value: name for value, name in values.items()}
+
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The values of the first partition column in ``rows``, as :meth:`read` takes them."""
         values = rows.select(self.partition_by[0]).distinct()
@@ -116,14 +115,19 @@ class Store:
     ) -> None:
         """Add the rows whose ``key`` is not stored yet. No stored file is touched.
 
-        The key must determine the first partition column, as a timestamp determines its date.
-        Finding the partitions to compare with takes an extra pass over ``rows``, or over
-        ``extent``: any cheaper table that has all of their values in that column.
+        The key must determine the partition columns that are given, as a timestamp does its date.
+        Only the stored keys of the same partitions and series are shuffled. Finding those takes an
+        extra pass over ``rows``, or over ``extent``: any cheaper table that covers them.
         """
         self._begin_write()
         if self._partition_names():
-            stored = never_broadcast(self._stored_beside(extent or rows))
-            rows = join_on(rows, stored, key, "left_anti")
+            extent = extent or rows
+            shared = {*self.partition_by, *set(key).intersection(SERIES)} & {*extent.columns}
+            touched, small = weigh(extent.select(*sorted(shared)).distinct())
+            stored = self._stored_beside(touched)
+            if small:
+                stored = join_on(stored, F.broadcast(touched), touched.columns, "left_semi")
+            rows = join_on(rows, never_broadcast(stored), key, "left_anti")
         self._write(self._balanced(rows), "append")
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -138,17 +142,40 @@ class Store:
         with self._saved_for_rewrite(rows) as saved:
             self._write(self._balanced(saved), "dynamic")
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into, and keep all others."""
+    def overwrite_partitions(self, rows: DataFrame, including: Iterable[str | None] = ()) -> None:
+        """Replace the partitions that ``rows`` fall into, and keep all others.
+
+        Those in ``including``, as :meth:`partitions_of` gives them, are replaced even by no rows.
+        """
         self._begin_write()
-        # Spark swaps replaced partitions in one by one, which an empty store can do without.
-        self._write(self._balanced(rows), "dynamic" if self._partition_names() else "append")
+        if not (stored := self.partition_folders()):
+            self._write(self._balanced(rows), "append")
+            return
+        with self._saved_for_rewrite(rows) as saved:
+            self._write(self._balanced(saved), "dynamic")
+            if emptied := stored.keys() & including:
+                emptied -= set(self.partitions_of(saved))
+        no_rows = self._with_folders(empty_table(self._spark, self.schema)).drop(self._folders[0])
+        writer = no_rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        for value in emptied:
+            writer.parquet(f"{self.path}/{stored[value]}", partitionBy=self._folders[1:])
 
     def overwrite_all(self, rows: DataFrame) -> None:
-        """Replace the whole store. A folder that holds anything but a store is refused."""
+        """Replace the whole store. A folder that holds anything but a store is refused.
+
+        Spark's overwrite clears the store before it writes. So the new store is first written
+        beside it: from then on reads use that copy, and after a stop the next write swaps it in.
+        """
         own = f"{self._folders[0]}=.*|{_PENDING}"
         filesystem.require_only(self._spark, self.path, own, "store")
-        self._write(self._balanced(rows), "static")
+        self._finish_replacement()
+        if not (self._partition_names() or self._unfinished_rewrites()):
+            self._write(self._balanced(rows), "static")
+            return
+        copy = WorkFolder(self._spark, self.path + _PENDING, "replacement")
+        self._at(copy.path).append(rows)
+        with self._standing_in(copy):
+            self._replace_by(copy.path)
 
     def file_counts(self) -> DataFrame:
         """The ``files`` and ``bytes`` in each partition folder, from the listing alone."""
@@ -164,7 +191,7 @@ class Store:
         self._begin_write()
         needed = F.ceil(F.col("bytes") / target_bytes)
         fragmented = self.file_counts().where(F.col("files") > needed)
-        plan = materialize(fragmented.select(*self._folders, needed.alias("_files")))
+        plan = side_table(fragmented.select(*self._folders, needed.alias("_files")))
         if not (partitions := self.partitions_of(plan)):
             return
         rows = join_on(self._with_folders(self.read(partitions)), plan, self._folders, "left_semi")
@@ -173,8 +200,37 @@ class Store:
             planned = join_on(self._with_folders(saved), plan, self._folders, "inner")
             self._write(planned.repartition(*self._folders, file_no).drop("_files"), "dynamic")
 
+    def _at(self, path: str) -> Store:
+        return Store(self._spark, path, self.schema, self.partition_by)
+
+    def _current(self, partitions: Iterable[object] | None) -> DataFrame:
+        """The rows with their folders and file, as they will be once every swap is finished."""
+        for replacement in _unfinished(self._spark, self.path + _PENDING):
+            return self._at(replacement)._current(partitions)
+        wanted = None
+        if partitions is not None:
+            wanted = {_NULL_FOLDER if value is None else str(value) for value in partitions}
+        on_disk = StructType([*self.schema, *self._folder_fields(self._text)])
+        rows = self._scan(self._spark.read.format("parquet"), on_disk, wanted)
+        for pending in self._unfinished_rewrites():
+            saved = self._with_folders(self._spark.read.schema(self.schema).parquet(pending))
+            saved = saved.withColumn("data_file", F.col("_metadata.file_name"))
+            if wanted is not None:
+                lead = F.coalesce(F.col(self._folders[0]).cast("string"), F.lit(_NULL_FOLDER))
+                saved = saved.where(lead.isin(*wanted))
+            replaced = side_table(saved.select(*self._folders).distinct())
+            rows = join_on(rows, replaced, self._folders, "left_anti").unionByName(saved)
+        return rows
+
     def _stored_beside(self, rows: DataFrame) -> DataFrame:
-        return self.read(self.partitions_of(rows))
+        """The stored rows, without the folders whose date or number none of ``rows`` has."""
+        names = [n for n in self.partition_by if n in rows.columns and n not in self._text]
+        as_text = [F.col(name).cast("string") for name in names]
+        present = rows.select(*as_text).distinct().collect()
+        stored = self.read({row[0] for row in present})
+        for level, value in enumerate(as_text[1:], start=1):
+            stored = stored.where(value.isNull() | value.isin(*{row[level] for row in present}))
+        return stored
 
     def _kept_beside(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The stored rows that share a partition with one of ``rows``, but a key with none."""
@@ -182,7 +238,7 @@ class Store:
         if len(self.partition_by) > 1:
             touched = side_table(rows.select(*self.partition_by).distinct())
             stored = join_on(stored, touched, self.partition_by, "left_semi")
-        return join_on(stored, rows.select(*key).distinct(), key, "left_anti")
+        return join_on(stored, side_table(rows.select(*key).distinct()), key, "left_anti")
 
     def _partition_names(self) -> list[str]:
         prefix = f"{self._folders[0]}="
@@ -198,11 +254,10 @@ class Store:
         names = self._partition_names()
         names = [name for name in names if wanted is None or name.partition("=")[2] in wanted]
         if not names:
-            return empty_table(self._spark, schema)
-        # By default Spark lists a large tree with a task for every single sensor folder.
-        with at_most_one_per_core(self._spark, _LISTING_TASKS):
-            folders = [f"{self.path}/{name}" for name in names]
-            return reader.schema(schema).option("basePath", self.path).load(folders)
+            return empty_table(self._spark, schema).withColumn("data_file", F.lit(""))
+        folders = [f"{self.path}/{name}" for name in names]
+        rows = reader.schema(schema).option("basePath", self.path).load(folders)
+        return rows.withColumn("data_file", F.col("_metadata.file_name"))
 
     def _with_folders(self, rows: DataFrame) -> DataFrame:
         folders = (folder_name(F.col(name)).alias(f"{name}_folder") for name in self._text)
@@ -211,9 +266,13 @@ class Store:
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows, but spread a crowded partition over several tasks.
 
-        Folders below the second level stay together, so the commit moves them in one step.
+        A deep layout is dealt out by range. Each outer folder then comes from few tasks, and the
+        commit moves it in one step instead of merging its sensor folders one by one.
         """
-        return self._with_folders(rows).hint("rebalance", *self._folders[:2])
+        rows = self._with_folders(rows)
+        if len(self._folders) > 2:
+            return rows.repartitionByRange(*self._folders, F.xxhash64(*self.schema.names))
+        return rows.hint("rebalance", *self._folders)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         """Write in ``append`` mode, or overwrite with a ``dynamic`` or ``static`` extent."""
@@ -230,29 +289,44 @@ class Store:
         Spark's swap drops a partition before it moves the new one in. If the job stops in
         between, the copy stays behind: reads use it, and the next write finishes the swap.
         """
-        if self._partition_names():
-            stored = Store.open(self._spark, self.path).schema.names
-            if lost := [name for name in stored if name not in self.schema.names]:
-                raise ValueError(f"Rewriting {self.path} would lose its columns {lost}")
+        if lost := self._undeclared_columns:
+            raise ValueError(f"Rewriting {self.path} would lose its columns {lost}")
         copy = WorkFolder(self._spark, f"{self.path}/{_PENDING}", "rewrite")
         rows.select(*self.schema.names).write.parquet(copy.path)
+        with self._standing_in(copy):
+            yield self._spark.read.schema(self.schema).parquet(copy.path)
+
+    @cached_property
+    def _undeclared_columns(self) -> list[str]:
+        """The stored columns that ``schema`` lacks. The only writer need look just once."""
+        if not _any_partition(self._spark, self.path)[1]:
+            return []
+        stored = Store.open(self._spark, self.path).schema.names
+        return [name for name in stored if name not in self.schema.names]
+
+    @contextmanager
+    def _standing_in(self, copy: WorkFolder) -> Iterator[None]:
+        """Have reads use a complete ``copy`` until the block has succeeded."""
         filesystem.touch(self._spark, f"{copy.path}/{_READY}")
-        yield self._spark.read.schema(self.schema).parquet(copy.path)
+        yield
         copy.remove(_READY)
         copy.remove()
 
     def _unfinished_rewrites(self) -> list[str]:
-        pending = f"{self.path}/{_PENDING}"
-        copies = [f"{pending}/{name}" for name in filesystem.child_names(self._spark, pending)]
-        return [
-            copy
-            for copy in copies
-            if filesystem.exists(self._spark, f"{copy}/{_READY}")
-            and not filesystem.exists(self._spark, f"{copy}/{_APPLIED}")
-        ]
+        return _unfinished(self._spark, f"{self.path}/{_PENDING}")
+
+    def _replace_by(self, copy: str) -> None:
+        self._write(self._with_folders(self._at(copy).read()), "static")
+
+    def _finish_replacement(self) -> None:
+        for copy in _unfinished(self._spark, self.path + _PENDING):
+            has_rows = _any_partition(self._spark, copy)[1]
+            (Store.open(self._spark, self.path) if has_rows else self)._replace_by(copy)
+            filesystem.touch(self._spark, f"{copy}/{_APPLIED}")
 
     def _begin_write(self) -> None:
-        """Refuse to mix two layouts, and finish any rewrite that an earlier job left half done."""
+        """Refuse to mix two layouts, and finish any swap that an earlier job left half done."""
+        self._finish_replacement()
         _, folders = _any_partition(self._spark, self.path)
         if folders and folders != self._folders:
             raise ValueError(f"{self.path} is partitioned by {folders}, not by {self._folders}")
@@ -262,9 +336,25 @@ class Store:
             filesystem.touch(self._spark, f"{copy}/{_APPLIED}")
 
 
+def _unfinished(spark: SparkSession, pending: str) -> list[str]:
+    """The complete copies in the folder ``pending`` that have not been swapped in yet."""
+    copies = [f"{pending}/{name}" for name in filesystem.child_names(spark, pending)]
+    return [
+        copy
+        for copy in copies
+        if filesystem.exists(spark, f"{copy}/{_READY}")
+        and not filesystem.exists(spark, f"{copy}/{_APPLIED}")
+    ]
+
+
 def _any_partition(spark: SparkSession, path: str) -> tuple[str, list[str]]:
-    """One innermost folder of a store, and the column of each level down to it."""
-    leaf, columns = path.rstrip("/"), []
-    while name := next((n for n in filesystem.child_names(spark, leaf) if "=" in n), None):
-        leaf, columns = f"{leaf}/{name}", [*columns, name.partition("=")[0]]
-    return leaf, columns
+    """One folder of a store that holds a file, and the column of each level down to it."""
+
+    def search(folder: str, columns: list[str]) -> Iterator[tuple[str, list[str]]]:
+        for name in filesystem.child_names(spark, folder):
+            if "=" in name:
+                yield from search(f"{folder}/{name}", [*columns, name.partition("=")[0]])
+            elif name.endswith(".parquet"):
+                yield folder, columns
+
+    return next(search(path.rstrip("/"), []), (path, []))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from loamline.functions.moments import is_outlier, moments, zscore
 from loamline.functions.names import delivery_day
+from loamline.functions.times import parse_date
 from loamline.operators.enrich import calibrate, range_alerts
 from loamline.operators.outliers import with_moments
 from loamline.rules import Rules
@@ -63,46 +64,51 @@ class RunningOutlierJob(BatchwiseJob):
     """Flag outliers against all rows of their type up to and including their delivery day.
 
     History is kept as moments per type and day, never as rows. A verdict is final, so it needs the
-    whole day: the newest day's rows wait until a later day arrives. If batches are known to hold
-    ``whole_days``, every row is judged at once.
+    whole history: the newest date's rows wait until a later date arrives. So do the rows of undated
+    files whose names sort after it. :meth:`close_days` judges all that is waiting.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, rules: Rules = Rules(), whole_days: bool = False
-    ):
-        super().__init__(spark, path, rules)
-        self.whole_days = whole_days
-
     def prepare(self, feed: DataFrame) -> DataFrame:
         calibrated = calibrate(feed, self.rules).withColumn("delivery_day", delivery_day())
         used = calibrated.dropna(subset=["reading_type", "value_calibrated"])
         return used.select(*_WAITING_SCHEMA.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        value = F.col("value_calibrated")
-        history = Snapshot(self.spark, f"{self.path}/moments", _SUMMARY_SCHEMA)
-        delivered = batch.groupBy(*_TYPE_DAY).agg(*moments(value))
+        history, waiting, day = self._history(), self._waiting(), F.col("delivery_day")
+        delivered = batch.groupBy(*_TYPE_DAY).agg(*moments(F.col("value_calibrated")))
         summaries = history.save(delivered.unionByName(history.before(batch_id)), batch_id)
 
-        due = batch if self.whole_days else self._of_closed_days(batch, batch_id, summaries)
-        scored = with_moments(due, side_table(_running_moments(summaries)))
-        outliers = scored.where(is_outlier(value, self.rules.sigmas)).withColumns(
+        closed = self._log("closings").has(batch_id - 1)
+        rows = batch if closed else batch.unionByName(waiting.before(batch_id))
+        newest_date = summaries.where(parse_date(day).isNotNull()).agg(F.max(day)).first()[0]
+        is_open = day >= (newest_date or "")
+        waiting.save(rows.where(is_open), batch_id)
+        self._log("outliers").write(self._outliers(rows.where(~is_open), summaries), batch_id)
+
+    def close_days(self) -> None:
+        last_batch = self._log("outliers").last_batch()
+        if last_batch is not None:
+            rows, summaries = (s.before(last_batch + 1) for s in (self._waiting(), self._history()))
+            self._log("closings").write(self._outliers(rows, summaries), last_batch)
+
+    def result(self) -> DataFrame:
+        return self._log("outliers").read().unionByName(self._log("closings").read())
+
+    def _outliers(self, rows: DataFrame, summaries: DataFrame) -> DataFrame:
+        value = F.col("value_calibrated")
+        scored = with_moments(rows, side_table(_running_moments(summaries)))
+        return scored.where(is_outlier(value, self.rules.sigmas)).withColumns(
             {"history_rows": F.col("row_count"), "zscore": zscore(value)}
         )
-        self._sink().write(outliers, batch_id)
 
-    def result(self) -> DataFrame:
-        return self._sink().read()
+    def _history(self) -> Snapshot:
+        return Snapshot(self.spark, f"{self.path}/moments", _SUMMARY_SCHEMA)
 
-    def _of_closed_days(self, batch: DataFrame, batch_id: int, summaries: DataFrame) -> DataFrame:
-        waiting = Snapshot(self.spark, f"{self.path}/waiting", _WAITING_SCHEMA)
-        rows = batch.unionByName(waiting.before(batch_id))
-        is_open = F.col("delivery_day") == summaries.agg(F.max("delivery_day")).first()[0]
-        waiting.save(rows.where(is_open), batch_id)
-        return rows.where(~is_open)
+    def _waiting(self) -> Snapshot:
+        return Snapshot(self.spark, f"{self.path}/waiting", _WAITING_SCHEMA)
 
-    def _sink(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/outliers", OUTLIER_SCHEMA)
+    def _log(self, name: str) -> BatchLog:
+        return BatchLog(self.spark, f"{self.path}/{name}", OUTLIER_SCHEMA)
 
 
 def _running_moments(summaries: DataFrame) -> DataFrame:

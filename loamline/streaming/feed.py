@@ -12,9 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from loamline import filesystem, scratch
 from loamline.functions.names import delivery_day
 from loamline.functions.times import parse_date
+from loamline.operators.ordered import probe
 from loamline.rules import Rules
 from loamline.schema import READINGS_SCHEMA
-from loamline.session import at_most_one_per_core
+from loamline.sinks.buckets import SensorBuckets
 from loamline.sources.uniform import HOWEVER_LATE
 
 
@@ -55,6 +56,9 @@ class FeedJob(ABC):
         """Process everything that has arrived since the last run, then stop."""
         self.start(feed, availableNow=True).awaitTermination()
 
+    def close_days(self) -> None:
+        """Declare all days delivered so far complete, so that a stopped job holds nothing back."""
+
 
 class BatchwiseJob(FeedJob):
     """A job that applies each micro-batch to stored tables.
@@ -78,13 +82,18 @@ class BatchwiseJob(FeedJob):
         return self.prepare(feed).writeStream.outputMode("update").foreachBatch(apply_in_scope)
 
 
-class AggregatingJob(BatchwiseJob):
-    """A job whose :meth:`prepare` aggregates the feed in Spark's state store."""
+class BucketedJob(BatchwiseJob):
+    """A job whose tables are divided by sensor, so that a batch opens only its own ``buckets``."""
 
-    def start(self, feed: DataFrame, **trigger: object) -> StreamingQuery:
-        # Every batch commits every state partition, and the first start fixes their number.
-        with at_most_one_per_core(self.spark, "spark.sql.shuffle.partitions"):
-            return super().start(feed, **trigger)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        rules: Rules = Rules(),
+        buckets: SensorBuckets = SensorBuckets(),
+    ):
+        super().__init__(spark, path, rules)
+        self.buckets = buckets
 
 
 def deliveries(readings: DataFrame, cuts: Sequence[str]) -> Iterator[DataFrame]:
@@ -106,13 +115,17 @@ def deliveries(readings: DataFrame, cuts: Sequence[str]) -> Iterator[DataFrame]:
 
 
 def even_cuts(readings: DataFrame, parts: int) -> list[str]:
-    """Cuts between delivery days that divide the days of ``readings`` into equal ``parts``."""
-    days = readings.select(delivery_day().alias("day")).distinct()
-    day = parse_date(F.col("day"))
-    first, last = days.agg(F.min(day), F.max(day)).first()
-    if first is None:
-        return []
-    return sorted({str(first + (last - first) * part // parts) for part in range(1, parts)})
+    """Cuts between delivery days that divide the days of ``readings`` into equal ``parts``.
+
+    Where the names hold too few dates for that, the cuts divide the files instead.
+    """
+    day = parse_date(delivery_day())
+    files = readings.select("source_file").distinct()
+    first, last = files.agg(F.min(day), F.max(day)).first()
+    if first and (last - first).days >= parts:
+        return [str(first + (last - first) * part // parts) for part in range(1, parts)]
+    names = sorted(name for [name] in probe(files).collect())
+    return sorted({names[len(names) * part // parts] for part in range(1, parts) if names})
 
 
 def replay(job: FeedJob, readings: DataFrame, parts: int = 3) -> DataFrame:
@@ -123,6 +136,7 @@ def replay(job: FeedJob, readings: DataFrame, parts: int = 3) -> DataFrame:
     with scratch.scope():
         for feed in deliveries(readings, even_cuts(readings, parts)):
             job.catch_up(feed)
+        job.close_days()
     return job.result()
 
 

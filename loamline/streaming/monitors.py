@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DateType,
     DoubleType,
-    IntegerType,
     LongType,
     StringType,
     StructType,
@@ -22,10 +23,7 @@ from loamline.operators.enrich import calibrate, flag_anomalies, timed_rows, wit
 from loamline.plans.trend_table import TrendTable
 from loamline.schema import ARRIVAL, SERIES, reading_fields, with_fields
 from loamline.sinks.store import Store
-from loamline.streaming.feed import AggregatingJob, BatchwiseJob
-
-# The table of latest readings has no date to go by, so it is spread over this many folders.
-SENSOR_BUCKETS = 16
+from loamline.streaming.feed import BatchwiseJob, BucketedJob
 
 COUNTERS_SCHEMA = with_fields(
     StructType(),
@@ -45,11 +43,10 @@ LATEST_SCHEMA = with_fields(
     anomalous_reading=BooleanType(),
     battery_level=DoubleType(),
     source_file=StringType(),
-    bucket=IntegerType(),
 )
 
 
-class HourlyQualityJob(AggregatingJob):
+class HourlyQualityJob(BatchwiseJob):
     """Count rows, missing numbers and anomalies per hour of measurement and reading type."""
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -64,16 +61,17 @@ class HourlyQualityJob(AggregatingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("utc_date", UTC.date(F.col("hour_utc")))
-        self._table().upsert(dated, ("hour_utc", "reading_type"))
+        self._table.upsert(dated, ("hour_utc", "reading_type"))
 
     def result(self) -> DataFrame:
-        return self._table().read().drop("utc_date")
+        return self._table.read().drop("utc_date")
 
+    @cached_property
     def _table(self) -> Store:
         return Store(self.spark, f"{self.path}/counters", COUNTERS_SCHEMA, ("utc_date",))
 
 
-class LatestReadingJob(AggregatingJob):
+class LatestReadingJob(BucketedJob):
     """Keep each series' newest reading. A late row never replaces a newer one."""
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -84,24 +82,25 @@ class LatestReadingJob(AggregatingJob):
         return flag_anomalies(calibrate(latest, self.rules), self.rules)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        bucket = F.pmod(F.xxhash64("sensor_id"), SENSOR_BUCKETS).cast("int")
-        self._table().upsert(batch.withColumn("bucket", bucket), SERIES)
+        self._table.upsert(self.buckets.assign(batch), SERIES)
 
     def result(self) -> DataFrame:
-        return self._table().read().drop("bucket")
+        return self._table.read().drop(self.buckets.column)
 
+    @cached_property
     def _table(self) -> Store:
-        return Store(self.spark, f"{self.path}/latest", LATEST_SCHEMA, ("bucket",))
+        return self.buckets.store(self.spark, f"{self.path}/latest", LATEST_SCHEMA)
 
 
-class DailyTrendJob(BatchwiseJob):
+class DailyTrendJob(BucketedJob):
     """Keep daily averages and trends of the clean rows, restating days when late rows come."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._table().refresh(first_arrivals(batch.drop("battery_level")), batch_id, batch)
+        self._table.refresh(first_arrivals(batch.drop("battery_level")), batch_id, batch)
 
     def result(self) -> DataFrame:
-        return self._table().read()
+        return self._table.read()
 
+    @cached_property
     def _table(self) -> TrendTable:
-        return TrendTable(self.spark, self.path, self.rules)
+        return TrendTable(self.spark, self.path, self.rules, self.buckets)

@@ -7,6 +7,7 @@ watermark drops late rows. So the sessions live in a table, into which each batc
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from loamline.functions.times import UTC
 from loamline.operators.enrich import timed_rows
 from loamline.operators.episodes import MAX_GAP_HOURS, merge_sessions, signs_of_life
 from loamline.schema import reading_fields, with_fields
-from loamline.scratch import materialize, side_table
+from loamline.scratch import materialize, measure, side_table
 from loamline.sinks.store import Store
-from loamline.streaming.feed import BatchwiseJob
+from loamline.streaming.feed import BucketedJob
 
 SESSION_SCHEMA = with_fields(
     StructType(), started_at=TimestampType(), ended_at=TimestampType(), row_count=LongType()
@@ -34,27 +35,29 @@ _STORED_SCHEMA = with_fields(
 )
 
 
-class SessionJob(BatchwiseJob):
+class SessionJob(BucketedJob):
     """Keep each sensor's sessions, which late rows may extend or unite.
 
     A stored row holds the few sessions that one sensor started on one UTC date, so a batch
-    rewrites only the dates whose sessions it changes. The row also names the last batch that
-    changed it, by which a replayed batch knows that it has been applied.
+    reads only its sensors' buckets, once, and rewrites only the dates that it changes there. The
+    row also names the last batch that changed it, by which a replayed batch knows it was applied.
     """
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return signs_of_life(timed_rows(feed))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        table = self._table()
-        stored = table.read()
-        if not stored.where(F.col("batch_id") == batch_id).isEmpty():
-            return
         new = materialize(merge_sessions(batch))
+        stored = self.buckets.beside(self._table.read(), new)
         earliest = side_table(new.groupBy("sensor_id").agg(F.min("started_at").alias("earliest")))
         within_reach = F.col("open_until") >= F.col("earliest")
         shares_date = F.col("utc_date") == UTC.date(F.col("earliest"))
-        before = materialize(stored.join(earliest, "sensor_id").where(within_reach | shares_date))
+        before, found = measure(
+            stored.join(earliest, "sensor_id").where(within_reach | shares_date),
+            applied=F.count_if(F.col("batch_id") == batch_id),
+        )
+        if found["applied"]:
+            return
         after = _by_day(merge_sessions(new.unionByName(_flattened(before))))
 
         # A date whose sessions have all joined earlier ones is left with a row that has none.
@@ -64,13 +67,14 @@ class SessionJob(BatchwiseJob):
             .where(~F.col("sessions").eqNullSafe(F.col("old")))
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
         )
-        table.upsert(changed, _SENSOR_DAY)
+        self._table.upsert(self.buckets.assign(changed), _SENSOR_DAY)
 
     def result(self) -> DataFrame:
-        return _flattened(self._table().read())
+        return _flattened(self._table.read())
 
+    @cached_property
     def _table(self) -> Store:
-        return Store(self.spark, f"{self.path}/sessions", _STORED_SCHEMA, ("utc_date",))
+        return self.buckets.store(self.spark, f"{self.path}/sessions", _STORED_SCHEMA, "utc_date")
 
 
 def _by_day(sessions: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from loamline import filesystem
 from loamline.sources.tables import read_if_present
 
 
@@ -23,6 +24,16 @@ class BatchLog:
         writer = rows.select(*self.schema.names).write.mode("overwrite")
         writer.parquet(f"{self.path}/batch_id={batch_id}")
 
+    def has(self, batch_id: int) -> bool:
+        """Whether that batch has been written completely."""
+        return filesystem.exists(self.spark, f"{self.path}/batch_id={batch_id}/_SUCCESS")
+
+    def last_batch(self) -> int | None:
+        """The latest batch that has been written completely, if any."""
+        names = filesystem.child_names(self.spark, self.path)
+        ids = sorted((int(name.partition("=")[2]) for name in names if "=" in name), reverse=True)
+        return next(filter(self.has, ids), None)
+
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return read_if_present(self.spark, self.path, self.schema).select(*self.schema.names)

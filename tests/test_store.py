@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loamline import BY_DATE, BY_SENSOR, BY_TYPE, Rules, Store, read_report
@@ -92,6 +93,42 @@ def test_overwriting_everything_removes_stale_partitions(spark, filled):
     assert values(store.read()) == [9]
 
 
+@pytest.mark.parametrize(
+    "method, after", [("overwrite_all", [9]), ("overwrite_partitions", [3, 4, 9])]
+)
+def test_a_failed_overwrite_leaves_all_old_or_all_new_rows(
+    spark, filled, monkeypatch, method, after
+):
+    store = filled()
+    overwrite, new = getattr(store, method), frame(spark, [("a", "t", MONDAY, 9.0)], COLUMNS)
+    with pytest.raises(Exception, match="executor lost"):
+        overwrite(new.repartition(1).withColumn("value", F.raise_error("executor lost") + 1.0))
+    assert values(store.read()) == [1, 2, 3, 4, 5]
+
+    def stop_in_the_swap(rows, mode):
+        for file in data_files(store, "date=*" if mode == "static" else "date=2025-06-02"):
+            file.unlink()
+        raise Crash
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(store, "_write", stop_in_the_swap)
+        overwrite(new)
+    assert values(store.read()) == values(Store.open(spark, store.path).read()) == after
+
+    store.append(frame(spark, [("b", "t", TUESDAY, 10.0)], COLUMNS))
+    assert values(store.read()) == values(spark.read.parquet(store.path)) == [*after, 10]
+
+
+@pytest.mark.parametrize("layout", [BY_DATE, BY_TYPE])
+def test_a_partition_can_be_replaced_by_no_rows(spark, filled, layout):
+    store = filled(layout)
+    new = frame(spark, [("a", "t", TUESDAY, 9.0)], COLUMNS)
+    store.overwrite_partitions(new, including=["2025-06-02", "2025-06-03", "2025-06-04"])
+    assert values(store.read()) == [4, 9]
+    store.append(new)
+    assert values(Store.open(spark, store.path).read()) == [4, 9, 9]
+
+
 def test_a_folder_that_is_no_store_is_not_overwritten(spark, tmp_path):
     (tmp_path / "thesis.txt").write_text("precious")
     store = Store(spark, str(tmp_path), StructType.fromDDL(COLUMNS))
@@ -200,15 +237,27 @@ def test_corrections_can_be_applied_twice(spark, tmp_path):
     assert confirmed < after == data_files(store)
 
 
-def test_a_rebuild_leaves_nothing_of_the_old_store(spark, tmp_path):
+def test_a_rebuild_replaces_store_and_report_wherever_it_was_stopped(spark, tmp_path, monkeypatch):
     def day(number):
         return readings(spark, [("s", f"2025-06-0{number}T01:00:00", "t", number * 1.0, 1.0)])
 
-    path, report = str(tmp_path / "store"), str(tmp_path / "report")
-    maintenance.replay_backlog(day(1), path, Rules())
-    store = maintenance.rebuild_history(day(2), day(3), path, report, Rules())
-    assert values(store.read()) == [2, 3]
-    assert read_report(spark, report).where("metric = 'total'").first().metric_value == 2
+    path, report, write = str(tmp_path / "store"), tmp_path / "report", Store._write
+    old = maintenance.replay_backlog(day(1), path, Rules())
+    for failing_mode, readable in {"append": [1], "static": [2, 3]}.items():
+
+        def write_or_stop(store, rows, mode, failing_mode=failing_mode):
+            write(store, rows.limit(0) if mode == failing_mode else rows, mode)
+            if mode == failing_mode:
+                raise Crash
+
+        with monkeypatch.context() as patch, pytest.raises(Crash):
+            patch.setattr(Store, "_write", write_or_stop)
+            maintenance.rebuild_history(day(2), day(3), path, str(report), Rules())
+        assert values(old.read()) == readable and not report.exists()
+
+    store = maintenance.rebuild_history(day(2), day(3), path, str(report), Rules())
+    assert values(store.read()) == values(spark.read.parquet(path)) == [2, 3]
+    assert read_report(spark, str(report)).where("metric = 'total'").first().metric_value == 2
 
 
 def test_a_repeated_trend_refresh_changes_nothing(spark, tmp_path):

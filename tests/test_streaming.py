@@ -1,12 +1,13 @@
 """Streaming results do not depend on batch boundaries, restarts or replayed batches."""
 
-import pyarrow.compute as pc
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from loamline import cli, read_gateway_files, stream_gateway_files
 from loamline.queries import streams_sql
 from loamline.queries.inputs import raw_rows
+from loamline.sinks.buckets import SensorBuckets
 from loamline.streaming.alerts import RangeAlertJob, RunningOutlierJob
 from loamline.streaming.cleaning import BatteryFillJob, DedupJob, ProcessingJob
 from loamline.streaming.feed import deliveries, even_cuts, read_feed
@@ -41,8 +42,8 @@ def test_a_batch_that_fails_after_its_writes_is_replayed_harmlessly(
             raise OSError("lost before the checkpoint")
 
     def job(kind, run_no):
-        options = {ProcessingJob: {"run_no": run_no}, RunningOutlierJob: {"whole_days": True}}
-        return kind(spark, str(tmp_path), **options.get(job_type, {}))
+        options = {"run_no": run_no} if job_type is ProcessingJob else {}
+        return kind(spark, str(tmp_path), **options)
 
     arrivals = deliveries(raw_rows(spark, awkward_dir), [cut])
     job(job_type, 1).catch_up(next(arrivals))
@@ -50,6 +51,7 @@ def test_a_batch_that_fails_after_its_writes_is_replayed_harmlessly(
     with pytest.raises(StreamingQueryException, match="lost before the checkpoint"):
         job(CrashingJob, 2).catch_up(feed)
     job(job_type, 2).catch_up(feed)
+    job(job_type, 2).close_days()
     assert_same_rows(job(job_type, 2).result(), run_sql(awkward_dir, sql))
 
 
@@ -68,8 +70,63 @@ def test_outlier_verdicts_wait_for_the_rest_of_their_day(spark, awkward_dir, tmp
     job = RunningOutlierJob(spark, str(tmp_path))
     for feed in deliveries(raw_rows(spark, awkward_dir), [WITHIN_A_DAY, "2025-03-20_gw2"]):
         job.catch_up(feed)
-    expected = run_sql(awkward_dir, streams_sql.STREAM_RUNNING_OUTLIERS)
-    assert_same_rows(job.result(), expected.filter(pc.field("source_file") < "manual"))
+    assert job.result().agg(F.max("source_file")).first()[0] < "2025-03-21"
+    for _ in range(2):
+        job.close_days()
+        assert_same_rows(job.result(), run_sql(awkward_dir, streams_sql.STREAM_RUNNING_OUTLIERS))
+
+
+def test_an_undated_upload_closes_no_day_and_a_closed_day_is_judged_once(spark, tmp_path):
+    job = RunningOutlierJob(spark, str(tmp_path))
+
+    def deliver(batch_id, file, kind, values):
+        rows = [("s", "oops", kind, value, None) for value in values]
+        job.apply(job.prepare(readings(spark, rows, file)), batch_id)
+
+    deliver(0, "manual upload.parquet", "rain", [0.0] * 20 + [7.0])
+    deliver(1, "2025-06-01_night.parquet", "light", [0.0] * 20 + [900.0])
+    deliver(2, "2025-06-01_noon.parquet", "light", [900.0] * 20)
+    job.close_days()
+    deliver(3, "2025-06-02.parquet", "light", [900.0])
+    job.close_days()
+    assert [row.value_calibrated for row in job.result().collect()] == [7.0]
+
+
+@pytest.mark.parametrize("job_type", [DailyTrendJob, SessionJob, LatestReadingJob])
+def test_a_batch_of_one_sensor_neither_reads_nor_writes_other_buckets(spark, tmp_path, job_type):
+    def batch(sensors, hour):
+        stamps = [f"2025-06-0{day}T{hour}:00:00" for day in (1, 2)]
+        return readings(spark, [(s, at, "humidity", 1.0, 1.0) for s in sensors for at in stamps])
+
+    job = job_type(spark, str(tmp_path), buckets=SensorBuckets(3))
+    job.apply(job.prepare(batch("abcdefgh", 10)), 0)
+    own = f"bucket_of_3={job.buckets.assign(batch('a', 10)).first().bucket_of_3}"
+    others = {f: f.read_bytes() for f in tmp_path.rglob("*.parquet") if f.parent.name != own}
+    for file, content in others.items():
+        file.write_bytes(bytes(len(content)))
+    job.apply(job.prepare(batch("a", 11)), 1)
+
+    assert others and {f for f in tmp_path.rglob("*.parquet") if f.parent.name != own} == {*others}
+    for file, content in others.items():
+        file.write_bytes(content)
+    at_once = job_type(spark, str(tmp_path / "at-once"))
+    at_once.apply(job.prepare(batch("abcdefgh", 10).union(batch("a", 11))), 0)
+    assert_same_rows(job.result(), at_once.result())
+
+
+def test_a_stateful_stream_splits_a_crowded_bucket_and_keeps_its_state_partitions(
+    spark, tmp_path, settings
+):
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    partitions = spark.sparkContext.defaultParallelism + 1
+    settings("spark.sql.shuffle.partitions", partitions)
+    one = readings(spark, [("s", "2025-06-01T00:00:00", "humidity", 1.0, 1.0)])
+    sensors = F.expr("sequence(1, 20000)").cast("array<string>")
+    fleet = one.withColumn("sensor_id", F.explode(sensors))
+    job = LatestReadingJob(spark, str(tmp_path), buckets=SensorBuckets(1))
+    job.catch_up(next(deliveries(fleet, [])))
+    assert len(list(tmp_path.glob("latest/bucket_of_1=0/*.parquet"))) > 1
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == partitions
 
 
 def test_command_line_catches_up_on_gateway_files(spark, tmp_path):
@@ -107,3 +164,9 @@ def test_gateway_files_stream_into_the_store_with_their_true_names(spark, tmp_pa
 
 def test_a_replay_is_cut_between_delivery_days(spark, small_dir):
     assert even_cuts(raw_rows(spark, small_dir), parts=3) == ["2025-03-15", "2025-03-24"]
+
+
+def test_a_replay_of_undated_files_has_several_deliveries(spark, awkward_dir):
+    undated = raw_rows(spark, awkward_dir).withColumn("source_file", F.md5("source_file"))
+    cuts = even_cuts(undated, parts=3)
+    assert len(cuts) == 2 and undated.agg(F.min("source_file")).first()[0] < cuts[0]
