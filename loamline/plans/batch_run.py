@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loamline import scratch
 from loamline.operators.enrich import with_local_time
-from loamline.operators.quality import report_sections
+from loamline.operators.quality import counted_sections
 from loamline.plans.transform import derive_columns, prepare_rows
 from loamline.rules import Rules
 from loamline.schema import READING_KEY
@@ -62,7 +62,7 @@ def run_batch(
     with scratch.scope():
         intake = LandingFolder(spark, raw_dir).ingest(ledger.names())
         intake.log_files()
-        counters = intake.summary().first().asDict()
+        counters = intake.counters
         log.info("Ingest summary: %s", counters)
         after_step("ingested")
 
@@ -71,6 +71,8 @@ def run_batch(
             processed_rows = process_batch(
                 intake.readings, processed_dir, report_path, rules, layout, labels
             )
+        else:
+            write_report({}, report_path)
         log.info("Processed rows: %d", processed_rows)
         after_step("stored")
 
@@ -92,8 +94,9 @@ def process_batch(
     Findings never block the write. A batch without clean rows writes nothing at all.
     """
     prepared = prepare_rows(readings)
-    if row_count := prepared.count():
-        write_report(report_sections(prepared), report_path)
+    row_count, sections = counted_sections(prepared)
+    write_report(sections, report_path)
+    if row_count:
         constants = {name: F.lit(value) for name, value in (labels or {}).items()}
         processed = derive_columns(prepared, rules).withColumns(constants)
         store = Store(processed.sparkSession, processed_dir, processed.schema, layout)

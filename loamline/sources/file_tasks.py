@@ -1,4 +1,4 @@
-"""The three things that tasks do with single files: read a footer, decode a part, restore a file.
+"""What tasks do with single files: list them, hash them, read footers, decode and restore them.
 
 Spark's Parquet source wants one physical schema per scan, rejects nanosecond timestamps, hides
 empty files and either fails on a damaged file or skips it silently. A landing folder holds all of
@@ -7,9 +7,12 @@ these, so its files are opened with Arrow, in tasks over which Spark spreads the
 
 from __future__ import annotations
 
+import hashlib
+import io
 import posixpath
 import sys
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,9 +23,16 @@ from pyspark import cloudpickle
 # Tasks receive these functions with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LISTING = pa.schema({"file_name": pa.string(), "size_bytes": pa.int64()})
+DIGESTS = pa.schema({"file_name": pa.string(), "sha256": pa.string()})
+
 FOOTER = pa.schema(
     {
         "file_name": pa.string(),
+        "size_bytes": pa.int64(),
+        "passed_over": pa.string(),
+        "listed_rows": pa.int64(),
+        "has_declared_types": pa.bool_(),
         "columns": pa.list_(pa.struct({"column_name": pa.string(), "kind": pa.string()})),
         "lower_names": pa.list_(pa.string()),
         "parts": pa.list_(pa.struct({"row_groups": pa.list_(pa.int32()), "first_row": pa.int64()})),
@@ -35,24 +45,79 @@ DECODED = pa.schema(
     {
         "source_file": pa.string(),
         "file_row": pa.int64(),
-        "sensor_id_text": pa.string(),
-        "reading_type_text": pa.string(),
-        "timestamp_text": pa.string(),
+        "sensor_id_text": pa.binary(),
+        "reading_type_text": pa.binary(),
+        "timestamp_text": pa.binary(),
         "timestamp_native": pa.timestamp("us", "UTC"),
-        "value_text": pa.string(),
+        "value_text": pa.binary(),
         "value_native": pa.float64(),
-        "battery_level_text": pa.string(),
+        "battery_level_text": pa.binary(),
         "battery_level_native": pa.float64(),
         "error": pa.string(),
     }
 )
 
-_READ_ERRORS = (OSError, ValueError, pa.ArrowException)
+# The first second of the year 1 and the first after the year 9999, counted from the epoch.
+_FIRST_SECOND, _END_SECOND = -62_135_596_800, 253_402_300_800
+_TICKS_PER_SECOND = {"s": 1, "ms": 10**3, "us": 10**6}
+
+_BATCH_FILES = 10_000
+_HASHED_BYTES = 2**23
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 Batches = Iterable[pa.RecordBatch]
 
 
+class CorruptFile(Exception):
+    """The storage delivered a file's bytes, but they are not sound Parquet."""
+
+
+class _Source(io.RawIOBase):
+    """A stored file that remembers a failure of the storage.
+
+    Arrow raises the same ``OSError`` for a timeout as for a damaged page.
+    """
+
+    def __init__(self, stored: pa.NativeFile):
+        self._stored, self._size, self._position = stored, stored.size(), 0
+        self.failure: Exception | None = None
+
+    def readable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = offset + (0, self._position, self._size)[whence]
+        return self._position
+
+    def read(self, size: int = -1) -> bytes:
+        if not 0 <= self._position < self._size:
+            return b""
+        left = self._size - self._position
+        try:
+            content = self._stored.read_at(left if size < 0 else min(size, left), self._position)
+        except (OSError, pa.ArrowException) as error:
+            self.failure = error
+            raise
+        self._position += len(content)
+        return content
+
+
+@contextmanager
+def open_parquet(filesystem: pa.fs.FileSystem, path: str) -> Iterator[pq.ParquetFile]:
+    """Read a file, with faults in its content raised as :class:`CorruptFile`.
+
+    A failure of the storage or a lack of memory passes through, so that Spark retries the task.
+    """
+    with filesystem.open_input_file(path) as stored:
+        source = _Source(stored)
+        try:
+            yield pq.ParquetFile(pa.PythonFile(source, "r"), page_checksum_verification=True)
+        except (OSError, ValueError, pa.ArrowException) as error:
+            if source.failure or isinstance(error, MemoryError):
+                raise
+            raise CorruptFile(repr(error)) from error
+
+
 def open_folder(folder: str) -> tuple[pa.fs.FileSystem, str]:
     """Arrow's file system and path for a folder that is qualified with its Hadoop scheme."""
     scheme, _, rest = folder.partition(":")
@@ -61,23 +126,58 @@ def open_folder(folder: str) -> tuple[pa.fs.FileSystem, str]:
     return pa.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
 
 
-def read_footers(files: Batches, folder: str, rows_per_part: int) -> Iterator[pa.RecordBatch]:
-    """Describe each file's columns and divide it into parts, or say why that is impossible."""
+def list_files(_: Batches, folder: str, recursive: bool) -> Iterator[pa.RecordBatch]:
+    """The name and size of every file in the folder, empty and hidden ones included."""
+    filesystem, root = open_folder(folder)
+    entries = filesystem.get_file_info(pa.fs.FileSelector(root, recursive=recursive))
+    for start in range(0, len(entries), _BATCH_FILES):
+        files = [entry for entry in entries[start : start + _BATCH_FILES] if entry.is_file]
+        names = [file.path.removeprefix(f"{root}/") for file in files]
+        yield pa.record_batch([names, [file.size for file in files]], LISTING)
+
+
+def hash_files(files: Batches, folder: str) -> Iterator[pa.RecordBatch]:
+    """The SHA-256 of each file's whole content."""
+    filesystem, root = open_folder(folder)
+
+    def sha256(name: str) -> str:
+        digest = hashlib.sha256()
+        with filesystem.open_input_file(f"{root}/{name}") as source:
+            while block := source.read(min(_HASHED_BYTES, source.size())):
+                digest.update(block)
+        return digest.hexdigest()
+
+    for batch in files:
+        names = batch["file_name"]
+        yield pa.record_batch([names, [*map(sha256, names.to_pylist())]], DIGESTS)
+
+
+def read_footers(
+    files: Batches, folder: str, rows_per_part: int, declared: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """Describe each file's columns and divide it into parts, or say why that is impossible.
+
+    A file with a reason to be ``passed_over`` is not opened.
+    """
     filesystem, root = open_folder(folder)
 
     def describe(name: str) -> dict:
         try:
-            with filesystem.open_input_file(f"{root}/{name}") as source:
-                file = pq.ParquetFile(source)
-                columns = [(field.name, _kind(field.type)) for field in file.schema_arrow]
-                parts = list(_parts(file.metadata, rows_per_part))
-        except _READ_ERRORS as error:
-            return {"file_name": name, "error": repr(error)}
-        lower_names = [column.lower() for column, _ in columns]
-        return {"file_name": name, "columns": columns, "lower_names": lower_names, "parts": parts}
+            with open_parquet(filesystem, f"{root}/{name}") as file:
+                schema = file.schema_arrow
+                return {
+                    "listed_rows": file.metadata.num_rows,
+                    "has_declared_types": _types(schema) == _types(declared),
+                    "columns": [(field.name, _kind(field.type)) for field in schema],
+                    "lower_names": [column.lower() for column in schema.names],
+                    "parts": list(_parts(file.metadata, rows_per_part)),
+                }
+        except CorruptFile as error:
+            return {"error": str(error)}
 
     for batch in files:
-        yield pa.RecordBatch.from_pylist([*map(describe, batch["file_name"].to_pylist())], FOOTER)
+        rows = [f if f["passed_over"] else f | describe(f["file_name"]) for f in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(rows, FOOTER)
 
 
 def decode_parts(parts: Batches, folder: str) -> Iterator[pa.RecordBatch]:
@@ -85,8 +185,8 @@ def decode_parts(parts: Batches, folder: str) -> Iterator[pa.RecordBatch]:
     filesystem, root = open_folder(folder)
 
     def decode(file_name: str, row_groups: list[int], first_row: int) -> Iterator[pa.RecordBatch]:
-        with filesystem.open_input_file(f"{root}/{file_name}") as source:
-            file, read = pq.ParquetFile(source, page_checksum_verification=True), 0
+        with open_parquet(filesystem, f"{root}/{file_name}") as file:
+            read = 0
             for rows in file.iter_batches(row_groups=row_groups, use_threads=False):
                 yield _decoded(rows, file_name, first_row + read)
                 read += rows.num_rows
@@ -97,8 +197,8 @@ def decode_parts(parts: Batches, folder: str) -> Iterator[pa.RecordBatch]:
         for part in batch.to_pylist():
             try:
                 yield from decode(**part)
-            except _READ_ERRORS as error:
-                failure = {"source_file": part["file_name"], "error": repr(error)}
+            except CorruptFile as error:
+                failure = {"source_file": part["file_name"], "error": str(error)}
                 yield pa.RecordBatch.from_pylist([failure], DECODED)
 
 
@@ -126,6 +226,10 @@ def _parts(metadata: pq.FileMetaData, rows_per_part: int) -> Iterator[tuple[list
             groups, first_row = [], end_row
 
 
+def _types(schema: pa.Schema) -> list[tuple[str, str]]:
+    return sorted((field.name, str(field.type)) for field in schema)
+
+
 def _kind(stored: pa.DataType) -> str:
     if pa.types.is_dictionary(stored):
         return _kind(stored.value_type)
@@ -149,16 +253,35 @@ def _decoded(rows: pa.RecordBatch, file_name: str, first_row: int) -> pa.RecordB
         column = rows.column(names.index(name))
         kind = _kind(column.type)
         if name == "timestamp" and kind.startswith("timestamp"):
-            in_utc = column.cast(pa.timestamp(column.type.unit))
-            fields["timestamp_native"] = pc.floor_temporal(in_utc, unit="microsecond")
-        elif name in ("value", "battery_level") and kind != "text":
+            fields["timestamp_native"] = _in_micros(column)
+        elif kind == "text" or _is_binary(column.type):
+            fields[f"{name}_text"] = column
+        elif name in ("value", "battery_level"):
             fields[f"{name}_native"] = column
         else:
-            fields[f"{name}_text"] = column
+            fields[f"{name}_text"] = _cast(column, pa.string())
     empty = pa.nulls(rows.num_rows)
     return pa.record_batch([_cast(fields.get(f.name, empty), f.type) for f in DECODED], DECODED)
 
 
+def _is_binary(stored: pa.DataType) -> bool:
+    if pa.types.is_dictionary(stored):
+        return _is_binary(stored.value_type)
+    varying = (pa.binary(), pa.large_binary(), pa.binary_view())
+    return stored in varying or pa.types.is_fixed_size_binary(stored)
+
+
+def _in_micros(stamps: pa.Array) -> pa.Array:
+    """Whole microseconds in UTC, or null outside the years 1 to 9999."""
+    unit = stamps.type.unit
+    if unit == "ns":
+        return pc.floor_temporal(stamps.cast(pa.timestamp(unit)), unit="microsecond")
+    ticks = stamps.cast(pa.int64())
+    first, end = (second * _TICKS_PER_SECOND[unit] for second in (_FIRST_SECOND, _END_SECOND))
+    in_range = pc.and_(pc.greater_equal(ticks, first), pc.less(ticks, end))
+    return pc.if_else(in_range, ticks, None).cast(pa.timestamp(unit))
+
+
 def _cast(column: pa.Array, target: pa.DataType) -> pa.Array:
     try:
         return column.cast(options=pc.CastOptions(target, allow_float_truncate=True))

@@ -6,6 +6,8 @@ This is the direct way in for a trusted feed, as a table or as a stream. A bad f
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -26,8 +28,14 @@ def stream_gateway_files(spark: SparkSession, folder: str) -> DataFrame:
     return _with_lineage(spark.readStream.options(**HOWEVER_LATE), folder)
 
 
-def _with_lineage(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    rows = reader.schema(FILE_SCHEMA).option("pathGlobFilter", "*.parquet").parquet(folder)
+def read_what_is_readable(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """The rows of ``files``, silently lacking any that fail. The caller must count them."""
+    options = {"ignoreCorruptFiles": "true", "parquet.page.verify-checksum.enabled": "true"}
+    return _with_lineage(spark.read.options(**options), *files)
+
+
+def _with_lineage(reader: DataFrameReader | DataStreamReader, *paths: str) -> DataFrame:
+    rows = reader.schema(FILE_SCHEMA).option("pathGlobFilter", "*.parquet").parquet(*paths)
     # The name comes percent-encoded, except for "+", which the decoder would take for a space.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     position = F.col("_metadata.row_index")

@@ -2,15 +2,19 @@
 
 import logging
 from collections import Counter
+from contextlib import nullcontext
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from pyarrow.fs import LocalFileSystem
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from loamline import BY_SENSOR, LandingFolder, Ledger, RunSummary, Store, cli, run_batch
 from loamline.queries import ingest, ingest_sql
-from loamline.sources import landing
+from loamline.sources import file_tasks, landing
 from tests import plain_ingest, samples
 from tests.comparing import assert_same_rows, run_sql
 
@@ -44,12 +48,74 @@ def expected_store(data_dir, folder, runs):
     return run_sql(samples.write_tables(folder, tables), ingest_sql.STORE_AFTER_RUNS)
 
 
-def test_ingested_rows(spark, data_dir, monkeypatch):
+@pytest.mark.parametrize("min_native_rows", [1, 10**9])
+def test_ingested_rows(spark, data_dir, monkeypatch, min_native_rows):
+    monkeypatch.setattr(landing, "MIN_NATIVE_ROWS", min_native_rows)
     monkeypatch.setattr(landing, "ROWS_PER_PART", 6)
     found = ingest.ingest_new_files(spark, data_dir)
     assert_same_rows(found, rows_of(plain_ingest.three_runs(data_dir)[0]).select(found.columns))
 
 
+def test_a_large_file_of_the_declared_types_bypasses_arrow(spark, site, monkeypatch):
+    def refuse(parts, folder):
+        assert not any(map(len, parts))
+        return iter(())
+
+    (site[0] / "large.parquet").write_bytes(samples.gateway_file(EVENING * landing.MIN_NATIVE_ROWS))
+    monkeypatch.setattr(file_tasks, "decode_parts", refuse)
+    intake = LandingFolder(spark, site[1][0]).ingest(Ledger(spark, site[1][1]).names())
+    assert intake.counters["records_total"] == intake.readings.count() == landing.MIN_NATIVE_ROWS
+
+
+def test_a_cell_that_cannot_be_converted_becomes_null_and_its_file_is_accepted(spark, site):
+    columns = {
+        "sensor_id": pa.array([b"s", b"\xff", b"s"]),
+        "timestamp": pa.array([0, 2**62, None], pa.timestamp("ms")),
+        "reading_type": ["humidity"] * 3,
+        "value": pa.array([b"ERR", b" 1.5 ", b"\xff"]),
+        "battery_level": pa.array([[1], [2], None]),
+    }
+    (site[0] / "odd.parquet").write_bytes(samples.parquet_bytes(pa.table(columns)))
+    intake = LandingFolder(spark, site[1][0]).ingest(Ledger(spark, site[1][1]).names())
+    assert intake.readings.orderBy("file_row").select(*columns).collect() == [
+        ("s", "1970-01-01 00:00:00", "humidity", None, None),
+        (None, None, "humidity", 1.5, None),
+        ("s", None, "humidity", None, None),
+    ]
+
+
+@pytest.mark.parametrize("failing_call", ["open_input_file", "read_at"])
+def test_a_storage_timeout_is_retried_or_fails_the_run(spark, site, monkeypatch, failing_call):
+    raw, paths = site
+    (raw / "good.parquet").write_bytes(samples.gateway_file(EVENING))
+
+    def storage_that_times_out(attempts):
+        def unless_failing(call, result):
+            if call == failing_call and TaskContext.get().attemptNumber() < attempts:
+                raise TimeoutError("storage is busy")
+            return result
+
+        def open_input_file(path):
+            file = pa.OSFile(path)
+            stored = SimpleNamespace(
+                size=file.size, read_at=lambda *at: unless_failing("read_at", file.read_at(*at))
+            )
+            return unless_failing("open_input_file", nullcontext(stored))
+
+        storage = SimpleNamespace(
+            open_input_file=open_input_file,
+            get_file_info=lambda selector: LocalFileSystem().get_file_info(selector),
+        )
+        return lambda folder: (storage, folder.removeprefix("file:"))
+
+    monkeypatch.setattr(file_tasks, "open_folder", storage_that_times_out(attempts=9))
+    with pytest.raises(Exception, match="storage is busy"):
+        run_batch(spark, *paths)
+    assert Ledger(spark, f"{paths[1]}_ledger").names().count() == 0
+    monkeypatch.setattr(file_tasks, "open_folder", storage_that_times_out(attempts=1))
+    assert run_batch(spark, *paths) == RunSummary(1, 1, 0, 0, 1, 1, processed_rows=1)
+
+
 def test_audit_statuses_sizes_and_counts(spark, data_dir):
     contents = plain_ingest.archive(data_dir, "raw_files")
     assert {row[:4] for row in ingest.file_audit(spark, data_dir).collect()} == {
@@ -139,6 +205,11 @@ def test_a_failed_write_leaves_the_files_for_the_next_run(spark, site, monkeypat
     assert "Rejected bad.parquet as unreadable" in caplog.text
     assert "Read good.parquet: 3 rows, 0 null values, 2 null batteries" in caplog.text
     assert "Ingest summary" in caplog.text and "Processed rows: 2" in caplog.text
+    assert f"Quality report written to {paths[2]}" in caplog.text
+
+    with caplog.at_level(logging.INFO, "loamline"):
+        run_batch(spark, *paths)
+    assert "Skipped good.parquet" in caplog.text and "No quality report was written" in caplog.text
 
 
 def test_an_empty_folder_writes_nothing(spark, site, tmp_path):
