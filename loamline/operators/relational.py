@@ -51,11 +51,12 @@ def first_per_key(
 def expand_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
     """Repeat each row for every whole number from ``first`` up to ``last``, as column ``name``.
 
-    The range is produced in chunks, so a span of centuries never sits in memory as one array.
+    A row's first chunk of numbers is produced where the row lies. Any further chunks are dealt out
+    to all cores, so a span of centuries sits neither in one array nor in one task.
     """
-    start = F.col("_chunk_start")
-    chunks = rows.withColumn(
-        "_chunk_start", F.explode(F.sequence(first, last, F.lit(_RANGE_CHUNK)))
-    )
+    start, cores = F.col("_chunk_start"), rows.sparkSession.sparkContext.defaultParallelism
+    further = F.explode(F.sequence(first + _RANGE_CHUNK, last, F.lit(_RANGE_CHUNK)))
+    long = rows.where(last - first >= _RANGE_CHUNK).withColumn("_chunk_start", further)
+    chunks = rows.withColumn("_chunk_start", first).union(long.repartition(cores))
     numbers = F.sequence(start, F.least(start + (_RANGE_CHUNK - 1), last))
     return chunks.withColumn(name, F.explode(numbers)).drop("_chunk_start")

@@ -15,7 +15,7 @@ from loamline.functions.moments import MIN_ROWS_TO_SCORE, is_outlier
 from loamline.operators.ordered import Slices, group_sum, probe, running_sum, scan
 from loamline.operators.relational import join_on
 from loamline.schema import SERIES
-from loamline.scratch import materialize, side_table
+from loamline.scratch import Succession, materialize, side_table
 
 # The upper quartile of the standard normal distribution, which scales a MAD to a deviation.
 MAD_SCALE = 0.6745
@@ -86,8 +86,9 @@ def sigma_clip(calibrated: DataFrame, sigmas: float) -> DataFrame:
     state = _describe(histogram, ("reading_type",)).withColumns(
         {"rounds": F.lit(0), "all_rows": F.col("row_count")}
     )
+    passes = Succession(calibrated.sparkSession)
     while True:
-        state = materialize(state)
+        state = side_table(state, passes.advance)
         if state.where(unsettled).isEmpty():
             break
         candidates = join_on(histogram, state.where(unsettled), ("reading_type",), "inner")

@@ -106,6 +106,21 @@ def test_the_transform_is_the_same_when_nothing_is_small(spark, awkward_dir, set
     assert_same_rows(transforms.transform_readings(spark, awkward_dir), expected)
 
 
+def test_a_trend_join_that_shuffles_moves_no_derived_columns(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 3000)
+    plan = plan_of(transforms.transform_readings(spark, awkward_dir))
+    shuffled = plan[plan.index("SortMergeJoin") :]
+    assert not re.search("timestamp_iso|timestamp_ist|zscore|value_corrected", shuffled)
+
+
+def test_no_query_changes_a_setting_of_the_session(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.files.openCostInBytes")
+    before = session.conf.getAll
+    transforms.daily_average(session, awkward_dir).collect()
+    assert session.conf.getAll == before
+
+
 def test_a_scope_removes_its_own_tables_from_the_shared_folder_and_no_others(spark):
     def files(table):
         return [Path(file.removeprefix("file:")) for file in table.inputFiles()]
