@@ -114,3 +114,23 @@ WITH delivered AS (
     SELECT *, 2 AS batch, 1 AS feed_no FROM backfill_readings
 ), {STEPS}
 """
+
+# The clean rows with an instant, each with the instant that its place in its file suggests.
+WITH_ESTIMATED_INSTANTS = rf"""{WITH_READINGS},
+lags AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(delivery_day, '\d\d\d\d-\d\d-\d\d')
+            THEN try_cast(delivery_day AS DATE) - CAST(instant AS DATE) END AS lag_days,
+        CASE WHEN lag_days = 0 THEN instant END AS punctual
+    FROM timed
+),
+estimated AS (
+    SELECT *, abs(lag_days) > 30 AS was_reset,
+        coalesce(
+            last_value(punctual IGNORE NULLS) OVER (in_file ROWS UNBOUNDED PRECEDING),
+            first_value(punctual IGNORE NULLS)
+                OVER (in_file ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+        ) AS estimated_instant
+    FROM lags WINDOW in_file AS (PARTITION BY source_file ORDER BY file_row)
+)
+"""

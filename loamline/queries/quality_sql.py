@@ -1,6 +1,6 @@
 """The quality and lineage queries, stated in DuckDB SQL."""
 
-from loamline.queries.inputs_sql import WITH_LATE_BATCH, WITH_READINGS
+from loamline.queries.inputs_sql import WITH_ESTIMATED_INSTANTS, WITH_LATE_BATCH, WITH_READINGS
 
 QUALITY_REPORT = f"""{WITH_READINGS},
 lines AS (
@@ -173,19 +173,9 @@ SELECT *,
 FROM lags
 """
 
-RESTAMP_RESET_CLOCKS = rf"""{WITH_READINGS},
-lags AS (
-    SELECT *, try_cast(delivery_day AS DATE) - CAST(instant AS DATE) AS lag_days,
-        CASE WHEN lag_days = 0 THEN instant END AS punctual
-    FROM timed WHERE regexp_full_match(delivery_day, '\d\d\d\d-\d\d-\d\d')
-)
-SELECT source_file, file_row, sensor_id, timestamp, reading_type,
-    coalesce(
-        last_value(punctual IGNORE NULLS) OVER (in_file ROWS UNBOUNDED PRECEDING),
-        first_value(punctual IGNORE NULLS)
-            OVER (in_file ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS estimated_instant
-FROM lags WINDOW in_file AS (PARTITION BY source_file ORDER BY file_row)
-QUALIFY abs(lag_days) > 30
+RESTAMP_RESET_CLOCKS = f"""{WITH_ESTIMATED_INSTANTS}
+SELECT source_file, file_row, sensor_id, timestamp, reading_type, estimated_instant
+FROM estimated WHERE was_reset
 """
 
 OVERLAPPING_FILE_GROUPS = """

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from loamline.operators.cleaning import split_quarantine
 from loamline.operators.components import connected_components
+from loamline.operators.coverage import reporting_cadence
 from loamline.operators.enrich import timed_rows
 from loamline.operators.episodes import merge_sessions, signs_of_life
-from loamline.operators.lineage import restamp_reset_clocks
+from loamline.operators.lineage import restamp_reset_clocks, with_reset_clocks_restamped
 from loamline.operators.quality import hourly_gaps, type_checks
 from loamline.operators.relational import expand_range
 from loamline.operators.robust import sigma_clip
@@ -37,6 +38,12 @@ def test_a_range_longer_than_a_chunk_has_every_number_once(spark):
     assert sorted(row.n for row in numbers) == list(range(5, 10_001))
 
 
+def test_a_very_long_range_is_spread_over_tasks(spark):
+    numbers = expand_range(spark.range(1, numPartitions=1), "n", F.lit(1), F.lit(10**6))
+    sizes = [row["count"] for row in numbers.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 10**6 and max(sizes) < 1.1 * 10**6 / spark.sparkContext.defaultParallelism
+
+
 def test_exactly_the_longest_gap_does_not_split_a_session(spark):
     start, gap = datetime(2025, 6, 1, 1, tzinfo=timezone.utc), timedelta(hours=2)
     moments = [start, start + gap, start + 2 * gap + timedelta(microseconds=1)]
@@ -52,6 +59,13 @@ def test_a_reset_clock_takes_its_time_from_the_last_punctual_row_of_its_file(spa
     assert {row["file_row"]: row["estimated_instant"].hour for row in found} == {0: 7, 4: 9}
 
 
+def test_a_reset_clock_adds_no_missed_reports(spark):
+    stamps = ["06-01T07", "06-01T08", "01-01T00", "06-01T09"]
+    rows = [("s", f"2025-{stamp}:00:00", "humidity", 1.0, 1.0) for stamp in stamps]
+    cadence = reporting_cadence(with_reset_clocks_restamped(timed_rows(readings(spark, rows))))
+    assert cadence.select("covered_hours", "missed_reports").collect() == [(3, 0)]
+
+
 def test_gaps_use_utc_hours_and_credit_nothing_to_a_null_sensor(spark):
     times = {"s": ("00:10", "00:50"), None: ("00:00", "02:00")}
     rows = [(s, f"2025-06-01T{t}:00", "humidity", 1.0, 1.0) for s in times for t in times[s]]
