@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loamline.functions.numbers import clamp
 from loamline.functions.times import LocalClock
 from loamline.models.residuals import hourly_residuals
 from loamline.operators.robust import MAD_SCALE
 from loamline.schema import SERIES, SERIES_DAY
+from loamline.scratch import materialize, side_table
 
 # A spell counts as drift, not as a jump, if a rising line explains this share of its variance.
 MIN_LINEARITY = 0.7
 
+# The fewest days whose median shrugs off one odd day. They show where a series started.
+OPENING_DAYS = 3
+
 
 def drift_spells(
     flagged: DataFrame,
@@ -30,9 +35,10 @@ def drift_spells(
     observed days that lie over ``threshold`` times the series' noise to one side, and along which
     the offset grows by that much again. Jumps, such as a change of unit, are therefore no drift.
 
-    ``drift_per_day`` is the slope of the spell. Adding ``correction`` to the calibrated values of
-    its last day removes the drift. ``severity`` is that correction in units of the noise, and
-    ``ongoing`` says whether the spell reaches the series' last day with values in range.
+    ``drift_per_day`` is the slope of the spell, and ``started_on`` the day on which that line left
+    the old level. Adding ``correction`` to the calibrated values of its last day removes the drift.
+    ``severity`` is that correction in units of the noise, and ``ongoing`` says whether the spell
+    reaches the series' last day with values in range.
     """
     days = _daily_offsets(flagged.where(~F.col("anomalous_reading")), clock, settling_days)
     offset, noise, side = F.col("offset"), F.col("noise"), F.col("side")
@@ -40,6 +46,8 @@ def drift_spells(
     changes_side = F.when(side == F.lag(side).over(in_order), 0).otherwise(1)
     day_no = F.unix_date("date")
     slope = F.regr_slope(offset, day_no)
+    departure = F.ceil(F.avg(day_no) - F.try_divide(F.avg(offset), slope))
+    start = clamp(departure, F.unix_date(F.min("first_date")), F.min(day_no)).try_cast("int")
     spells = (
         days.withColumn("side", F.when(F.abs(offset) > threshold * noise, F.signum(offset)))
         .withColumns({"starts": changes_side, "is_last": F.lead("date").over(in_order).isNull()})
@@ -47,7 +55,7 @@ def drift_spells(
         .dropna(subset="side")
         .groupBy(*SERIES, "spell_no", side, noise)
         .agg(
-            F.min("date").alias("started_on"),
+            F.date_from_unix_date(start).alias("started_on"),
             F.max("date").alias("last_seen_on"),
             F.count("*").alias("days_observed"),
             F.bool_or("is_last").alias("ongoing"),
@@ -69,23 +77,48 @@ def drift_spells(
 def _daily_offsets(flagged: DataFrame, clock: LocalClock, settling_days: int) -> DataFrame:
     """Per series and date, its ``offset`` from the settling days, and the series' ``noise``.
 
-    The noise is the larger of the spread of the settling days and of what second differences
-    show over the whole series; a steady drift leaves those untouched however long it lasts.
+    The noise is the larger of how the settling days scatter around their own trend, and of what
+    second differences show over the whole series. A steady drift leaves both untouched, however
+    early it begins. Settling days that have already left the opening level do not count.
     """
     series = Window.partitionBy(*SERIES)
     in_order = series.orderBy("date")
-    residual, settling = F.col("residual"), F.col("settling")
-    bend = F.lag(residual).over(in_order) - 2 * residual + F.lead(residual).over(in_order)
-    noise = F.greatest(
-        F.median(F.when(settling, F.abs("offset"))).over(series) / MAD_SCALE,
+    residual, age, noise = F.col("residual"), F.col("age"), F.col("noise")
+
+    def early_median(value: Column, days: int = settling_days) -> Column:
+        return F.median(F.when(age <= days, value)).over(series)
+
+    detrended = residual - age * F.col("trend")
+    estimates = F.greatest(
+        early_median(F.abs("scatter")) / MAD_SCALE,
         F.median(F.abs("bend")).over(series) / MAD_SCALE / math.sqrt(6),
         1e-6 * (1 + F.avg("size").over(series)),
     )
+    settled = F.abs(residual - F.col("opening")) <= 3 * noise
     return (
+        _daily_residuals(flagged, clock)
+        .withColumn("age", F.row_number().over(in_order))
+        .withColumn("rise", residual - F.lag(residual).over(in_order))
+        .withColumn("bend", F.lead("rise").over(in_order) - F.col("rise"))
+        .withColumn("trend", early_median(F.col("rise")))
+        .withColumn("scatter", detrended - early_median(detrended))
+        .withColumns({"noise": estimates, "opening": early_median(residual, OPENING_DAYS)})
+        .withColumn("offset", residual - early_median(F.when(settled, residual)))
+        .select(*SERIES_DAY, "offset", "noise", F.min("date").over(series).alias("first_date"))
+    )
+
+
+def _daily_residuals(flagged: DataFrame, clock: LocalClock) -> DataFrame:
+    """Each day's median residual, measured from that of the fleet's middle series.
+
+    Drifting sensors pull the fleet's mean along, against which all others would seem to drift back.
+    """
+    residual, fleet_day = F.col("residual"), ["reading_type", "date"]
+    days = materialize(
         hourly_residuals(flagged, clock)
         .groupBy(*SERIES_DAY)
         .agg(F.median(residual).alias("residual"), F.avg(F.abs("mean")).alias("size"))
-        .withColumns({"settling": F.row_number().over(in_order) <= settling_days, "bend": bend})
-        .withColumn("offset", residual - F.median(F.when(settling, residual)).over(series))
-        .select(*SERIES_DAY, "offset", noise.alias("noise"))
     )
+    middles = days.groupBy(*fleet_day).agg(F.percentile_approx(residual, 0.5).alias("middle"))
+    centred = residual - F.col("middle")
+    return days.join(side_table(middles), fleet_day).withColumn("residual", centred)

@@ -9,27 +9,22 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loamline.functions.times import LocalClock
+from loamline.models.logistic import INTERCEPT, fit_logistic, probability
 from loamline.models.residuals import hourly_residuals
 from loamline.models.weights import load_weights, save_weights
 from loamline.schema import SERIES, SERIES_DAY
+from loamline.scratch import materialize
 
 SYMPTOMS = ("out_of_range", "stuck", "noisy", "shifted")
 
-# Training counts the verdicts on a grid with this many steps per symptom. However many verdicts
-# there are, the fit then sees at most 17**4 cells.
-GRID_STEPS = 16
-
 # What the model assumes without verdicts, and how many verdicts that assumption is worth.
-PRIOR = {"intercept": -4.0, **dict.fromkeys(SYMPTOMS, 5.0)}
+PRIOR = {INTERCEPT: -4.0, **dict.fromkeys(SYMPTOMS, 5.0)}
 PRIOR_STRENGTH = 0.2
 
-_MAX_FIT_STEPS = 10_000
-
 
 def day_symptoms(flagged: DataFrame, clock: LocalClock) -> DataFrame:
     """One row per series and local date, with its ``row_count`` and its symptoms."""
@@ -80,20 +75,13 @@ class FaultModel:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> FaultModel:
-        """Learn from the days that have symptoms and a non-null ``label``, in one pass."""
-        cell = [(F.round(F.col(name) * GRID_STEPS) / GRID_STEPS).alias(name) for name in SYMPTOMS]
-        cells = examples.dropna(subset="label").groupBy(*cell)
-        cells = cells.agg(F.count("*"), F.count_if("label")).collect()
-        table = np.array(sorted(cells), dtype=float).reshape(-1, len(SYMPTOMS) + 2)
-        features = np.column_stack([np.ones(len(table)), table[:, :-2]])
-        weights = _fit_logistic(features, days=table[:, -2], faulty=table[:, -1])
-        return cls(dict(zip(PRIOR, weights.tolist())))
+        """Learn from all days that have symptoms and a non-null ``label``."""
+        labelled = materialize(examples.select(*SYMPTOMS, "label").dropna())
+        return cls(fit_logistic(labelled, PRIOR, PRIOR_STRENGTH))
 
     def score(self, days: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the day is faulty."""
-        evidence = sum(F.col(name) * self.weights[name] for name in SYMPTOMS)
-        probability = 1 / (1 + F.exp(-evidence - self.weights["intercept"]))
-        return days.withColumn("score", F.round(probability, 6))
+        return days.withColumn("score", F.round(probability(self.weights), 6))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""
@@ -103,18 +91,3 @@ class FaultModel:
     def load(cls, spark: SparkSession, path: str) -> FaultModel:
         """Read a saved model."""
         return cls(load_weights(spark, path)["faulty"])
-
-
-def _fit_logistic(features: np.ndarray, days: np.ndarray, faulty: np.ndarray) -> np.ndarray:
-    """Newton steps with the curvature fixed at its upper bound, so that none can overshoot."""
-    prior = np.array(list(PRIOR.values()))
-    curvature = (features.T * days) @ features / 4 + PRIOR_STRENGTH * np.eye(len(prior))
-    weights = prior.copy()
-    for _ in range(_MAX_FIT_STEPS):
-        expected = days / (1 + np.exp(-features @ weights))
-        slope = features.T @ (faulty - expected) - PRIOR_STRENGTH * (weights - prior)
-        step = np.linalg.solve(curvature, slope)
-        weights += step
-        if np.abs(step).max() < 1e-8:
-            break
-    return weights

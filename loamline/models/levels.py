@@ -2,27 +2,22 @@
 
 Per reading type, ``daily average = sensor level + day effect`` is fitted by least squares. Given
 the effects, a level is a plain mean, which leaves a linear system in the effects alone. That is
-solved by conjugate gradients, with one Spark aggregate per step. Only vectors with one entry per
-type and date leave the cluster, so their size does not depend on the fleet.
+solved by conjugate gradients. Its vectors are the columns of a table with one row per type and
+date, so nothing leaves the cluster and every window is bounded by the calendar.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loamline.functions.numbers import number_array
 from loamline.schema import SERIES
-from loamline.scratch import materialize
+from loamline.scratch import Succession, materialize, side_table
 
 # The solver stops once the residual is this small, relative to the size of the observations.
 TOLERANCE = 1e-13
 
-MAX_EFFECTS = 1_000_000
+_DAY = ["reading_type", "date"]
 
 
 def adjusted_levels(daily: DataFrame) -> DataFrame:
@@ -31,73 +26,74 @@ def adjusted_levels(daily: DataFrame) -> DataFrame:
     Within each group of sensors that shared dates link, the day effects average 0 over the
     group's observations, so levels stay on the scale of the readings.
     """
-    observed, day = F.col("daily_avg"), ["reading_type", "date"]
+    observed = F.col("daily_avg")
     plain_mean = F.avg(observed).over(Window.partitionBy(*SERIES))
     observations = materialize(daily.withColumn("above_mean", observed - plain_mean))
-    days = (
-        observations.groupBy(*day)
-        .agg(
-            F.count("*").alias("sensors"),
-            F.sum("above_mean").alias("above_mean"),
-            F.sum(observed**2).alias("squares"),
-        )
-        .limit(MAX_EFFECTS + 1)
-        .toArrow()
+    days = observations.groupBy(*_DAY).agg(
+        F.count("*").alias("sensors"),
+        F.sum("above_mean").alias("residual"),
+        F.sum(observed**2).alias("squares"),
     )
-    if len(days) > MAX_EFFECTS:
-        raise ValueError(f"More than {MAX_EFFECTS} pairs of reading type and date")
-    slots = days.select(day).append_column("slot", pa.array(range(len(days)), pa.int32()))
-    observations = observations.join(F.broadcast(daily.sparkSession.createDataFrame(slots)), day)
-
     # Sensors with the same dates act alike on the effects, and most sensors share their dates.
-    calendars = observations.groupBy(*SERIES).agg(F.sort_array(F.collect_list("slot")).alias("on"))
-    calendars = materialize(calendars.groupBy("on").count())
-    effects = _solve(days, lambda vector: _absorbed_by_levels(calendars, vector))
-    return observations.groupBy(*SERIES).agg(
-        F.count("*").alias("days_observed"),
-        F.avg(observed).alias("plain_mean"),
-        F.avg(observed - number_array(effects.tolist())[F.col("slot")]).alias("adjusted_level"),
+    calendars = observations.groupBy(*SERIES).agg(F.sort_array(F.collect_list("date")).alias("on"))
+    calendars = materialize(
+        calendars.groupBy("reading_type", "on")
+        .agg(F.min("sensor_id").alias("calendar"), (F.count("*") / F.size("on")).alias("weight"))
+        .select("reading_type", "calendar", "weight", F.explode("on").alias("date"))
     )
-
-
-def _absorbed_by_levels(calendars: DataFrame, effects: np.ndarray) -> np.ndarray:
-    """For each day, the sum over its sensors of their mean effect."""
-    vector = number_array(effects.tolist())
-    total = F.aggregate("on", F.lit(0.0), lambda so_far, slot: so_far + vector[slot])
-    sums = (
-        calendars.withColumn("share", F.col("count") * total / F.size("on"))
-        .select(F.explode("on").alias("slot"), "share")
-        .groupBy("slot")
-        .agg(F.sum("share").alias("share"))
+    return (
+        observations.join(_solve(days, calendars), _DAY)
+        .groupBy(*SERIES)
+        .agg(
+            F.count("*").alias("days_observed"),
+            F.avg(observed).alias("plain_mean"),
+            F.avg(observed - F.col("effect")).alias("adjusted_level"),
+        )
     )
-    return sums.toArrow().sort_by("slot")["share"].to_numpy()
 
 
-def _solve(days: pa.Table, absorbed: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+def _solve(days: DataFrame, calendars: DataFrame) -> DataFrame:
     """Conjugate gradients for all types at once, preconditioned by the sensors per day.
 
     The system fixes each linked group only up to a constant. Started from zero, this iteration
     never moves a group's sensor-weighted mean effect, so it finds the wanted solution without
     having to know the groups.
     """
-    sensors, residual = days["sensors"].to_numpy(), days["above_mean"].to_numpy()
-    kinds = np.unique(days["reading_type"].to_numpy(), return_inverse=True)[1]
-
-    def type_sum(values: np.ndarray) -> np.ndarray:
-        return np.bincount(kinds, values)[kinds]
-
-    def ratio(top: np.ndarray, bottom: np.ndarray) -> np.ndarray:
-        return np.divide(top, bottom, out=np.zeros(len(days)), where=unsolved)
-
-    goal = TOLERANCE**2 * type_sum(days["squares"].to_numpy())
-    effects, direction = np.zeros(len(days)), residual / sensors
-    size = type_sum(residual**2 / sensors)
-    for _ in range(10 * len(days) + 1):
-        if not (unsolved := size > goal).any():
-            return effects
-        response = sensors * direction - absorbed(direction)
-        step = ratio(size, type_sum(direction * response))
-        effects, residual = effects + step * direction, residual - step * response
-        size, size_before = type_sum(residual**2 / sensors), size
-        direction = residual / sensors + ratio(size, size_before) * direction
-    raise ArithmeticError("The day effects did not converge")
+    sensors, residual, direction = F.col("sensors"), F.col("residual"), F.col("direction")
+    size, step = F.col("size"), F.col("step")
+    remaining = _type_sum(residual**2 / sensors)
+    unsolved = ~F.isnan(size) & (size > F.col("goal"))
+    response = sensors * direction - F.col("absorbed")
+    curvature = _type_sum(direction * response)
+    start = {
+        "effect": F.lit(0.0),
+        "direction": residual / sensors,
+        "size": remaining,
+        "goal": TOLERANCE**2 * _type_sum(F.col("squares")),
+    }
+    moved = {"effect": F.col("effect") + step * direction, "residual": residual - step * response}
+    turned = residual / sensors + F.zeroifnull(F.try_divide(remaining, size)) * direction
+
+    steps = Succession(days.sparkSession)
+    state = side_table(days.withColumns(start), steps.advance)
+    while not state.where(unsolved).isEmpty():
+        advanced = (
+            _absorbed_by_levels(calendars, state)
+            .join(state, _DAY)
+            .withColumn("step", F.when(unsolved, size / curvature).otherwise(0))
+            .withColumns(moved)
+            .withColumns({"direction": turned, "size": remaining})
+        )
+        state = side_table(advanced.select(*state.columns), steps.advance)
+    return state.select(*_DAY, "effect")
+
+
+def _absorbed_by_levels(calendars: DataFrame, state: DataFrame) -> DataFrame:
+    """For each day, the sum over its sensors of their mean ``direction``."""
+    total = F.sum("direction").over(Window.partitionBy("reading_type", "calendar"))
+    shares = calendars.join(state, _DAY).withColumn("share", F.col("weight") * total)
+    return shares.groupBy(*_DAY).agg(F.sum("share").alias("absorbed"))
+
+
+def _type_sum(value: Column) -> Column:
+    return F.sum(value).over(Window.partitionBy("reading_type"))

@@ -16,10 +16,6 @@ from loamline.scratch import materialize
 HOURS = range(24)
 
 STARTS = 24
-MAX_STEPS = 50
-
-# The search ends when no start lowers its cost by this share in a step.
-MIN_GAIN = 0.01
 
 # For each start, its centres; for each centre, its value in every hour.
 Starts = list[list[list[float]]]
@@ -74,17 +70,24 @@ def _draw_starts(profiles: DataFrame, clusters: int) -> Starts:
 
 
 def _best_start(profiles: DataFrame, starts: Starts) -> Starts:
-    """Move every start's centres to the means of their groups, and keep the cheapest start."""
-    costs = [float("inf")] * len(starts)
-    for _ in range(MAX_STEPS):
-        groups = sorted(_groups(_assign(profiles, starts)))
-        by_start = [[g for g in groups if g.start == start] for start in range(len(starts))]
-        before, costs = costs, [sum(group.cost for group in own) for own in by_start]
-        best = min(range(len(starts)), key=lambda n: (-len(by_start[n]), round(costs[n], 6)))
-        if all(cost >= (1 - MIN_GAIN) * earlier for cost, earlier in zip(costs, before)):
-            break
-        starts = [[group.mean for group in own] for own in by_start]
-    return [starts[best]]
+    """Move every start's centres to the means of their groups, and keep the cheapest start.
+
+    A start has settled, and takes no part in later steps, once it repeats a grouping.
+    """
+    moving: list[tuple[list, set]] = [(centres, set()) for centres in starts]
+    settled = []
+    while moving:
+        groups = sorted(_groups(_assign(profiles, [centres for centres, _ in moving])))
+        before, moving = moving, []
+        for start, (centres, groupings) in enumerate(before):
+            own = [group for group in groups if group.start == start]
+            grouping = tuple(sorted(group.members for group in own))
+            if grouping in groupings:
+                cost = round(sum(group.cost for group in own), 6)
+                settled.append((-len(own), cost, grouping, centres))
+            else:
+                moving.append(([group.mean for group in own], groupings | {grouping}))
+    return [min(settled)[-1]]
 
 
 def _assign(profiles: DataFrame, starts: Starts) -> DataFrame:
@@ -105,6 +108,7 @@ def _groups(assigned: DataFrame) -> list:
     summaries = assigned.groupBy("start", "centre").agg(
         F.sum("cost").alias("cost"),
         F.min("sensor_id").alias("first_sensor"),
+        F.bit_xor(F.xxhash64("sensor_id")).alias("members"),
         F.array(*(F.avg(F.col("profile")[hour]) for hour in HOURS)).alias("mean"),
     )
     return summaries.collect()

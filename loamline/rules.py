@@ -43,9 +43,6 @@ DEFAULT_RANGES = {
     "battery_level": ExpectedRange(0.0, 100.0),
 }
 
-# Rules are compiled into the query plan, so a rule table has to stay configuration-sized.
-MAX_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class Rules:
@@ -64,7 +61,7 @@ class Rules:
 
     @classmethod
     def from_tables(cls, calibrations: DataFrame, ranges: DataFrame | None = None) -> Rules:
-        """Load rules from tables with one row per ``reading_type``; ranges may be left out."""
+        """Load the configuration tables, with one row per ``reading_type``. Ranges are optional."""
         return cls(
             calibrations=_load(calibrations, Calibration),
             ranges={} if ranges is None else _load(ranges, ExpectedRange),
@@ -106,7 +103,5 @@ def _by_type(rules: Mapping[str, tuple], name: str) -> Column:
 
 
 def _load(table: DataFrame, rule: type[Calibration] | type[ExpectedRange]) -> dict:
-    rows = table.select("reading_type", *rule._fields).take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"A rule table may list at most {MAX_RULES} reading types")
+    rows = table.select("reading_type", *rule._fields).collect()
     return {kind: rule(*numbers) for kind, *numbers in rows}

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from loamline import rules as rules_module
 from loamline.functions.names import folder_name
 from loamline.functions.numbers import as_number, clamp
 from loamline.functions.times import LocalClock, parse_date, parse_instant
@@ -104,7 +103,7 @@ def test_the_rule_tables_hold_the_default_rules(spark, small_dir):
     assert read_rules(spark, small_dir) == Rules()
 
 
-def test_an_oversized_rule_table_is_refused(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(rules_module, "MAX_RULES", 3)
-    with pytest.raises(ValueError, match="at most 3"):
-        read_rules(spark, small_dir)
+def test_a_long_rule_table_is_loaded_whole(spark):
+    columns = ("string(id) reading_type", "1D multiplier", "id value_offset")
+    table = spark.range(20_000).selectExpr(*columns)
+    assert len(Rules.from_tables(table).calibrations) == 20_000
