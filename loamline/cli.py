@@ -1,4 +1,4 @@
-"""The command line: the daily job, the streaming jobs and the compaction of a store."""
+"""The command line: the batch jobs, the streaming jobs and the compaction of a store."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from loamline.plans.batch_run import run_batch
+from loamline.plans.reloading import ReloadingJob
 from loamline.rules import Rules
 from loamline.session import build_session
 from loamline.sinks.store import BY_DATE, BY_SENSOR, BY_TYPE, Store
@@ -52,6 +53,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     print(summary)
 
 
+def _reload(spark: SparkSession, options: argparse.Namespace) -> None:
+    job = ReloadingJob(spark, options.output_dir, _rules(spark, options))
+    print(f"Files loaded: {job.run(options.raw_dir, options.report_path)}")
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job = STREAMING_JOBS[options.job](spark, options.output_dir, _rules(spark, options))
     feed = stream_gateway_files(spark, options.raw_dir)
@@ -59,6 +65,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         job.start(feed, processingTime=options.every).awaitTermination()
     else:
         job.catch_up(feed)
+    if options.close_days:
+        job.close_days()
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -85,10 +93,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--layout", default="sensor", choices=LAYOUTS, help="the store's folders")
     run.set_defaults(command=_run)
 
+    reload = commands.add_parser("reload", parents=[inputs], help="load new and changed files")
+    reload.add_argument("--output-dir", required=True, help="the job's store and ledger")
+    reload.add_argument("--report-path", required=True, help="where to write the quality report")
+    reload.set_defaults(command=_reload)
+
     stream = commands.add_parser("stream", parents=[inputs], help="run a streaming job")
     stream.add_argument("job", choices=STREAMING_JOBS)
     stream.add_argument("--output-dir", required=True, help="the job's checkpoint and tables")
-    stream.add_argument("--every", help='keep running, with a batch per interval like "1 minute"')
+    ending = stream.add_mutually_exclusive_group()
+    ending.add_argument("--every", help='keep running, with a batch per interval like "1 minute"')
+    ending.add_argument("--close-days", action="store_true", help="all days so far are complete")
     stream.set_defaults(command=_stream)
 
     compact = commands.add_parser("compact", help="merge the small files of a store")

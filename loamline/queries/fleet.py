@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loamline.operators import battery, coverage, episodes, fleet
+from loamline.operators import battery, coverage, crops, episodes, fleet, lineage
 from loamline.operators.cleaning import clean_readings
 from loamline.operators.enrich import timed_rows
 from loamline.queries.inputs import (
@@ -29,8 +29,12 @@ def outage_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reporting_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each series usually reports, and how many reports it missed by that measure."""
-    return coverage.reporting_cadence(timed_rows(clean_values(spark, data_dir)))
+    """How often each series usually reports, and how many reports it missed by that measure.
+
+    Rows of a reset clock count at the time they were likely taken, not months earlier.
+    """
+    timed = timed_rows(clean_values(spark, data_dir))
+    return coverage.reporting_cadence(lineage.with_reset_clocks_restamped(timed))
 
 
 def fleet_hourly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +87,10 @@ def fleet_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's daily averages per type by day, by week and overall."""
     rules = read_rules(spark, data_dir, ranges=False)
     return fleet.period_summary(clipped_daily_averages(spark, data_dir, rules))
+
+
+def crop_weather_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's daily and accumulated growing degree days, and its vapour pressure deficit."""
+    rules = read_rules(spark, data_dir)
+    sound = flagged_values(spark, data_dir, rules).where("NOT anomalous_reading")
+    return crops.weather_indices(sound, rules.clock, probes=timed_probes(spark, data_dir))

@@ -1,6 +1,6 @@
 """The coverage, fault and summary queries, stated in DuckDB SQL."""
 
-from loamline.queries.inputs_sql import WITH_READINGS
+from loamline.queries.inputs_sql import WITH_ESTIMATED_INSTANTS, WITH_READINGS
 
 _WITH_GRID = f"""{WITH_READINGS},
 hours AS (
@@ -39,7 +39,12 @@ SELECT sensor_id, reading_type, min(hour_utc) AS first_missing_hour,
 FROM grid WHERE hour_rows IS NULL GROUP BY sensor_id, reading_type, hour_before
 """
 
-REPORTING_CADENCE = f"""{_WITH_GRID},
+REPORTING_CADENCE = f"""{WITH_ESTIMATED_INSTANTS},
+hours AS (
+    SELECT DISTINCT sensor_id, reading_type, date_trunc('hour', taken_at) AS hour_utc
+    FROM (SELECT *, if(was_reset, estimated_instant, instant) AS taken_at FROM estimated)
+    WHERE taken_at IS NOT NULL
+),
 steps AS (
     SELECT *, date_diff('hour', lag(hour_utc) OVER series, hour_utc) AS step
     FROM hours WINDOW series AS (PARTITION BY sensor_id, reading_type ORDER BY hour_utc)
@@ -171,3 +176,26 @@ SELECT reading_type, grain, period_start, count(DISTINCT sensor_id) AS sensors,
     min(daily_avg) AS min_daily_avg, max(daily_avg) AS max_daily_avg
 FROM periods GROUP BY ALL
 """
+
+CROP_WEATHER_INDICES = f"""{WITH_READINGS},
+humidity AS (
+    SELECT sensor_id, instant, value_calibrated AS relative FROM timed
+    WHERE reading_type = 'humidity' AND NOT anomalous_reading
+    QUALIFY row_number()
+        OVER (PARTITION BY sensor_id, instant ORDER BY source_file DESC, file_row DESC) = 1
+),
+paired AS (
+    SELECT air.sensor_id, date, value_calibrated AS celsius,
+        CASE WHEN air.instant <= humidity.instant + INTERVAL 2 HOUR
+            THEN 0.6108 * exp(17.27 * celsius / (celsius + 237.3)) * (1 - relative / 100)
+        END AS deficit
+    FROM (FROM timed WHERE reading_type = 'temperature' AND NOT anomalous_reading) AS air
+    ASOF LEFT JOIN humidity
+        ON air.sensor_id = humidity.sensor_id AND air.instant >= humidity.instant
+)
+SELECT sensor_id, date, min(celsius) AS min_temperature, max(celsius) AS max_temperature,
+    greatest((min_temperature + max_temperature) / 2 - 10, 0) AS degree_days,
+    sum(degree_days) OVER (PARTITION BY sensor_id ORDER BY date) AS degree_days_total,
+    count(deficit) AS paired_rows, avg(deficit) AS mean_deficit, max(deficit) AS max_deficit
+FROM paired GROUP BY sensor_id, date
+"""

@@ -11,8 +11,9 @@ from loamline.models import calibration, faults, forecast, microclimates
 from loamline.models.drift import drift_spells
 from loamline.models.imputation import impute
 from loamline.models.levels import adjusted_levels
+from loamline.models.units import repair_units
 from loamline.operators.cleaning import first_arrivals
-from loamline.operators.enrich import calibrate, timed_rows, with_date
+from loamline.operators.enrich import calibrate, timed_rows, with_date, with_instant
 from loamline.operators.trends import daily_averages
 from loamline.queries.inputs import calibrated_values, clean_values, flagged_values, raw_rows
 from loamline.rules import Rules
@@ -45,10 +46,17 @@ def weather_adjusted_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_faulty_days(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_UNSEEN_DAY
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = FIRST_UNSEEN_DAY,
+    model_path: str | None = None,
 ) -> DataFrame:
-    """Score each series' days from ``first_day`` on, with a model of the earlier verdicts."""
-    rules, path = read_rules(spark, data_dir), new_folder(spark, "fault-model").path
+    """Score each series' days from ``first_day`` on, with a model of the earlier verdicts.
+
+    The model is saved in the new folder ``model_path``, or else only until the application ends.
+    """
+    rules = read_rules(spark, data_dir)
+    path = model_path or new_folder(spark, "fault-model").path
     symptoms = faults.day_symptoms(flagged_values(spark, data_dir, rules), rules.clock)
     labels = faults.day_labels(read_table(spark, data_dir, "fault_labels"))
     days = materialize(symptoms.join(labels, list(SERIES_DAY), "left"))
@@ -59,10 +67,17 @@ def classify_faulty_days(
 
 
 def forecast_daily_average(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_UNSEEN_DAY
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = FIRST_UNSEEN_DAY,
+    model_path: str | None = None,
 ) -> DataFrame:
-    """Forecast each series' days from ``first_day`` on, beside the rolling mean and the outcome."""
-    rules, path = read_rules(spark, data_dir), new_folder(spark, "forecast-model").path
+    """Forecast each series' days from ``first_day`` on, beside the rolling mean and the outcome.
+
+    The model is saved in the new folder ``model_path``, or else only until the application ends.
+    """
+    rules = read_rules(spark, data_dir)
+    path = model_path or new_folder(spark, "forecast-model").path
     daily = _sound_daily_averages(spark, data_dir, rules)
     days = forecast.forecast_examples(daily, rules.trend_days)
     unseen = F.col("date") >= first_day
@@ -96,6 +111,18 @@ def detect_sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift_spells(flagged_values(spark, data_dir, rules), rules.clock)
 
 
+def repair_unit_mixups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both fleets' temperatures and soil moistures, with Fahrenheit and percent converted back."""
+    rules = read_rules(spark, data_dir, ranges=False)
+
+    def repaired(table: str) -> DataFrame:
+        rows = with_instant(clean_values(spark, data_dir, table).select(*READING_KEY, "value"))
+        return repair_units(rows, rules.clock).select(F.lit(table).alias("origin"), "*")
+
+    both = repaired("readings").unionByName(repaired("retrofit_readings")).drop("instant")
+    return both.withColumn("value_calibrated", rules.calibrated(F.col("value_repaired")))
+
+
 def _sound_daily_averages(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     values = calibrated_values(spark, data_dir, rules)
     sound = values.where(rules.in_range(F.col("value_calibrated")))

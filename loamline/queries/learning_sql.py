@@ -1,6 +1,6 @@
 """The exactly defined results and inputs of the models, stated in DuckDB SQL."""
 
-from loamline.queries.inputs_sql import WITH_READINGS
+from loamline.queries.inputs_sql import STEPS, WITH_READINGS
 
 _WITH_LINES = f"""{WITH_READINGS},
 checked AS (
@@ -83,3 +83,37 @@ HOURLY_TEMPERATURES = f"""{WITH_READINGS}
 SELECT sensor_id, hour(timestamp_ist) AS hour_of_day, avg(value_calibrated) AS mean
 FROM timed WHERE reading_type = 'temperature' AND NOT anomalous_reading GROUP BY ALL
 """
+
+# The rows whose unit is judged. Where the quartiles of a day leave no doubt, ``evidence`` says why.
+UNIT_EVIDENCE = f"""
+WITH delivered AS (
+    SELECT *, 'readings' AS batch, 1 AS feed_no FROM readings
+    UNION ALL BY NAME
+    SELECT *, 'retrofit_readings' AS batch, 1 AS feed_no FROM retrofit_readings
+), {STEPS},
+judged AS (
+    SELECT *, if(reading_type = 'temperature', 45, 1) AS highest, value > highest AS raised
+    FROM clean WHERE reading_type IN ('temperature', 'soil_moisture')
+),
+days AS (
+    SELECT batch, sensor_id, reading_type, date,
+        quantile_cont(value, 0.75) <= min(highest) AS low_day,
+        quantile_cont(value, 0.25) > min(highest) AS high_day,
+        quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS swing
+    FROM judged WHERE date IS NOT NULL GROUP BY ALL HAVING count(*) >= 16
+),
+spreads AS (
+    SELECT *, swing / nullif(median(swing) FILTER (low_day)
+        OVER (PARTITION BY batch, sensor_id, reading_type), 0) AS spread
+    FROM days
+)
+SELECT batch AS origin, sensor_id, timestamp, reading_type, value,
+    CASE WHEN low_day AND NOT raised THEN 'ordinary'
+        WHEN low_day AND NOT lag(raised) OVER series AND NOT lead(raised) OVER series THEN 'spike'
+        WHEN high_day AND raised AND reading_type = 'soil_moisture' THEN 'percent'
+        WHEN high_day AND raised AND spread BETWEEN 1.6 AND 2 THEN 'fahrenheit'
+        WHEN high_day AND raised AND spread < 1.15 THEN 'offset' END AS evidence
+FROM judged LEFT JOIN spreads USING (batch, sensor_id, reading_type, date)
+WINDOW series AS (PARTITION BY batch, sensor_id, reading_type, instant IS NULL
+    ORDER BY instant, source_file, file_row)
+"""

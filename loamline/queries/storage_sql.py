@@ -76,6 +76,30 @@ WINDOW week AS (PARTITION BY sensor_id, reading_type ORDER BY date ROWS 6 PRECED
 QUALIFY max(added_rows) OVER week > 0
 """
 
+_RESTATED = """(old.{0} IS NULL) != (new.{0} IS NULL)
+    OR abs(new.{0} - old.{0}) > 1e-8 * greatest(1, abs(old.{0}))"""
+
+PUBLISH_STORE_VERSION = f"""
+SELECT coalesce(old.date, new.date) AS date, reading_type,
+    count(old.value) AS old_rows, count(new.value) AS new_rows,
+    count(*) - old_rows AS added_rows, count(*) - new_rows AS removed_rows,
+    count(old.value + new.value) FILTER ({_RESTATED.format("value_corrected")}) AS restated_values,
+    count(old.value + new.value)
+        FILTER ({_RESTATED.format("daily_avg")} OR {_RESTATED.format("rolling_7d")})
+        AS restated_trends
+FROM ({REPLAY_DAILY_BATCHES}) AS old
+FULL JOIN ({REBUILD_FULL_HISTORY}) AS new USING (sensor_id, timestamp, reading_type)
+GROUP BY 1, 2
+"""
+
+EXPIRE_OLD_READINGS = f"""{WITH_READINGS}
+SELECT sensor_id, reading_type, date, if(date < DATE '2025-03-20', 'archive', 'detail') AS tier,
+    count(*) AS row_count, count(*) FILTER (anomalous_reading) AS anomalous_rows,
+    avg(value_calibrated) AS mean_value,
+    min(value_calibrated) AS min_value, max(value_calibrated) AS max_value
+FROM clean GROUP BY ALL
+"""
+
 # The rows of a compacted store by date. Its file counts depend on the run.
 STORED_DATES = f"""{WITH_READINGS}
 SELECT date, count(*) AS stored_rows, count(DISTINCT sensor_id) AS sensors,

@@ -14,6 +14,7 @@ from loamline.schema import READINGS_SCHEMA
 DECLARED_SCHEMAS = {
     "readings": READINGS_SCHEMA,
     "backfill_readings": READINGS_SCHEMA,
+    "retrofit_readings": READINGS_SCHEMA,
     "raw_files": "file_name string, content binary",
     "next_files": "file_name string, content binary",
     "processed_files": "file_name string",

@@ -118,6 +118,7 @@ def awkward_tables() -> dict[str, pa.Table]:
         **rule_tables(),
         "bench_checks": _bench_checks(dice),
         "fault_labels": _fault_labels(dice),
+        "retrofit_readings": _delivered(dice, rows[::3], first_day=date(2025, 3, 16)),
     }
 
 

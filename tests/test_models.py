@@ -10,13 +10,16 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+from loamline import scratch
 from loamline.functions.times import UTC
 from loamline.models import faults
 from loamline.models.drift import drift_spells
-from loamline.models.forecast import FEATURES, forecast_examples
+from loamline.models.forecast import FEATURES, ForecastModel, forecast_examples
 from loamline.models.imputation import impute
 from loamline.models.levels import adjusted_levels
+from loamline.models.logistic import fit_logistic
 from loamline.models.microclimates import cluster_profiles
+from loamline.models.units import repair_units
 from loamline.queries import learning, learning_sql
 from loamline.rules import DEFAULT_RANGES, Rules
 from tests import samples
@@ -68,6 +71,27 @@ def test_the_fault_model_learns_which_symptom_matters(spark):
     assert scores[False] < 0.05 and scores[True] > 0.95
 
 
+def test_the_logistic_fit_reaches_the_optimum_from_a_bad_prior(spark):
+    dice = np.random.default_rng(1)
+    x = dice.normal(0, 0.01, 500)
+    labels = dice.random(500) < 1 / (1 + np.exp(1 - 150 * x))
+    examples = frame(spark, [*zip(x, labels), (None, True), (1.0, None)], "x double, label boolean")
+    intercept, slope = fit_logistic(examples, {"intercept": 12.0, "x": 0.0}, 1e-4).values()
+    errors = 1 / (1 + np.exp(-intercept - slope * x)) - labels
+    gradient = errors.sum() + 1e-4 * (intercept - 12), errors @ x + 1e-4 * slope
+    assert gradient == pytest.approx((0, 0), abs=1e-6) and 100 < slope < 200
+
+
+def test_models_saved_at_the_callers_path_serve_another_session(spark, awkward_dir, tmp_path):
+    with scratch.scope():
+        learning.classify_faulty_days(spark, awkward_dir, model_path=str(tmp_path / "faults"))
+        learning.forecast_daily_average(spark, awkward_dir, model_path=str(tmp_path / "forecast"))
+    later = spark.newSession()
+    symptoms = later.range(1).select(*(F.lit(0.5).alias(name) for name in faults.SYMPTOMS))
+    assert 0 < faults.FaultModel.load(later, str(tmp_path / "faults")).score(symptoms).first().score
+    assert isinstance(ForecastModel.load(later, str(tmp_path / "forecast")), ForecastModel)
+
+
 def test_forecasts_beat_the_rolling_mean_on_unseen_days(spark, data_dir, medium_dir):
     forecasts = learning.forecast_daily_average(spark, data_dir).toArrow()
     expected = run_sql(data_dir, learning_sql.SOUND_DAILY_AVERAGES).filter(UNSEEN).drop_null()
@@ -160,6 +184,9 @@ def test_microclimates_are_close_to_the_best_grouping(spark, data_dir):
         assert found.distance.values == pytest.approx(np.linalg.norm(away, axis=1), abs=1e-8)
         assert found.swing.values == pytest.approx(np.ptp(profiles.values, axis=1))
         assert list(found.cluster.unique()) == list(range(min(4, len(found))))
+        means = profiles.groupby(found.cluster).mean().values
+        nearest = ((profiles.values[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
+        assert list(nearest) == list(found.cluster)
         assert (found.distance**2).sum() <= 1.1 * best_grouping_cost(profiles.values) + 1e-9
 
 
@@ -176,6 +203,7 @@ def test_drift_is_told_from_jumps_noise_and_weather(spark):
         "repaired": lambda days: 1.0 * (days - 10) * (10 < days < 16),
         "jumped": lambda days: 6.0 * (days > 14),
         "noisy": lambda days: dice.gauss(0, 3),
+        **{f"early-{n}": lambda days, n=n: 0.3 * max(0, days - n) for n in range(3)},
     }
     rows = [
         (
@@ -193,8 +221,12 @@ def test_drift_is_told_from_jumps_noise_and_weather(spark):
         for hour in range(28 * 24)
     ]
     flagged = frame(spark, rows, TIMED).withColumn("anomalous_reading", F.lit(False))
-    creeping, repaired = sorted(drift_spells(flagged, UTC).collect())
+    creeping, *early, repaired = sorted(drift_spells(flagged, UTC).collect())
 
+    assert [spell.sensor_id for spell in early] == ["early-0", "early-1", "early-2"]
+    for start, spell in enumerate(early):
+        assert abs((spell.started_on - day(start)).days) <= 2
+        assert spell.correction == pytest.approx(-0.3 * (27.5 - start), rel=0.1)
     assert (creeping.sensor_id, creeping.ongoing) == ("creeping", True)
     assert day(8) <= creeping.started_on <= day(10)
     assert creeping.drift_per_day == pytest.approx(-0.3, rel=0.1)
@@ -206,3 +238,31 @@ def test_drift_is_told_from_jumps_noise_and_weather(spark):
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 def test_drift_detection_takes_odd_and_empty_tables(spark, request, folder):
     assert learning.detect_sensor_drift(spark, request.getfixturevalue(folder)).collect() == []
+
+
+def test_units_agree_with_the_clear_cases(spark, data_dir):
+    found = learning.repair_unit_mixups(spark, data_dir).toArrow()
+    expected = run_sql(data_dir, learning_sql.UNIT_EVIDENCE)
+    assert_same_rows(found.select(expected.column_names[:-1]), expected.drop_columns("evidence"))
+    rows = found.to_pandas().merge(expected.to_pandas())
+    value = rows.value
+    formulas = {"native": value, "fahrenheit": (value - 32) / 1.8, "percent": value / 100}
+    repaired = np.select([rows.unit == unit for unit in formulas], [*formulas.values()], np.nan)
+    assert np.array_equal(rows.value_repaired, repaired)
+    for evidence, group in rows.groupby("evidence"):
+        right = (group.unit == (evidence if evidence in formulas else "native")).mean()
+        assert len(group) < 200 or right >= (0.999 if evidence == "ordinary" else 0.95), evidence
+
+
+def test_fahrenheit_is_told_from_an_offset_and_from_a_spike(spark):
+    def delivered(hour):
+        celsius = 22 + 5 * math.sin(hour * math.tau / 24)
+        if 90 <= hour < 150 or 250 <= hour < 255 or hour == 30:
+            return celsius * 1.8 + 32
+        return celsius + 50 * (160 <= hour < 220)
+
+    rows = [("s", "temperature", START + timedelta(hours=h), delivered(h)) for h in range(300)]
+    timed = frame(spark, rows, TIMED).withColumnRenamed("value_calibrated", "value")
+    units = [row.unit for row in repair_units(timed, UTC).orderBy("instant").collect()]
+    foreign = [hour for hour, unit in enumerate(units) if unit == "fahrenheit"]
+    assert foreign == [*range(90, 150), *range(250, 255)]
