@@ -36,8 +36,8 @@ _MIN_SLOT_SHARE = 0.1
 # Two articles can share a line by chance, so inside one it takes this many pages to be template.
 _MIN_PAGES_IN_ARTICLE = 3
 
-# How much more a character counts inside an article element when the main text is located.
-_ARTICLE_WEIGHT = 8
+# In the search for the main text, how much more counts in an article element or under a headline.
+_ARTICLE_WEIGHT, _HEADLINE_WEIGHT = 8, 3
 
 _PARSED = pa.schema(
     {
@@ -90,7 +90,7 @@ def extract_main_text(pages: DataFrame, constant_share: float = 0.9) -> DataFram
 
 
 def _induce_wrappers(parsed: DataFrame, constant_share: float) -> DataFrame:
-    """For each host with several distinct pages, its ``model`` shape and its ``wrapper`` as JSON."""
+    """For each host with several distinct pages, its ``model`` shape and ``wrapper`` as JSON."""
     distinct = materialize(parsed.select("host", "shape", "nodes").distinct(), compression="zstd")
     layouts = distinct.groupBy("host", "shape").count()
     commonest = F.min(F.struct(-F.col("count"), F.length("shape"), "shape"))["shape"]
@@ -199,21 +199,24 @@ def _article_blocks(nodes: Sequence[Node], content: dict[int, float]) -> list[in
     """Descend into the container with most of the content, leaving the other containers behind.
 
     Running text beside it stays unless the page has an article element further down, and so does a
-    headline. The descent ends at an article element, or at a body made of several like parts.
+    headline. The descent ends at an article element, or at a body made of several like parts. Such
+    parts count by the root of their number, as a long list of them is likely one of comments.
     """
+    headlines = [number for number in content if nodes[nodes[number].parent].tag == "h1"]
+    headed = {nodes[nodes[number].parent].parent for number in headlines}
+    alike = Counter((node.parent, node.label) for node in nodes if " " in node.label)
     weights = [content.get(number, 0.0) for number in range(len(nodes))]
     has_article = [number in content and node.in_article for number, node in enumerate(nodes)]
     children: list[list[int]] = [[] for _ in nodes]
     for number in range(len(nodes) - 1, 0, -1):
         if number in content or children[number]:
-            parent = nodes[number].parent
+            parent, label = nodes[number][:2]
+            weights[number] *= _HEADLINE_WEIGHT if number in headed else 1
+            weights[number] /= 1 if _is_prose(nodes[number]) else (alike[parent, label] or 1) ** 0.5
             weights[parent] += weights[number]
             has_article[parent] |= has_article[number]
             children[parent].append(number)
 
-    def is_prose(number: int) -> bool:
-        return nodes[number].tag in PROSE or nodes[number].label == TEXT
-
     def kind(number: int) -> tuple:
         label = nodes[number].label
         telling = " " in label or label in ("article", "section")
@@ -223,20 +226,22 @@ def _article_blocks(nodes: Sequence[Node], content: dict[int, float]) -> list[in
     while len(parts) == 1 and children[at] and not nodes[at].in_article:
         main = max(reversed(children[at]), key=weights.__getitem__)
         parts = [child for child in children[at] if kind(child) == kind(main)]
-        if is_prose(main) or 2 * sum(weights[part] for part in parts) <= weights[at]:
+        if _is_prose(nodes[main]) or 2 * sum(weights[part] for part in parts) <= weights[at]:
             break
         for child in set(children[at]).difference(parts):
-            dropped[child] = has_article[main] or not is_prose(child)
+            dropped[child] = has_article[main] or not _is_prose(nodes[child])
         at = main
     for number, node in enumerate(nodes):
         dropped[number] |= dropped[node.parent]
-
-    headlines = [number for number in content if nodes[nodes[number].parent].tag == "h1"]
     if headlines and all(dropped[number] for number in headlines):
         dropped[max((n for n in headlines if n < at), default=headlines[0])] = False
     return [number for number in content if not dropped[number]]
 
 
+def _is_prose(node: Node) -> bool:
+    return node.label == TEXT or node.tag in PROSE
+
+
 def _read_nodes(stored: str) -> list[Node]:
     return [*map(Node._make, json.loads(stored))]
 

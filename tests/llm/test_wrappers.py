@@ -24,6 +24,8 @@ SITES = {
     "<tr><td>Printed by the table press</table>",
     "wrapped": "<form><div class='has-sidebar'><div class=top><h1>{0}</h1></div>"
     "<div class=story>{1}</div><div class=sidebar>{2} {3}</div></div></form>",
+    "talkative": "<div class=k><h1>{0}</h1>{1}</div><div class=m>"
+    + "<div class=q><p>{2} {3} {4}</p></div>" * 12,
     "flat": "<p>We bake our own biscuits</p><h1>{0}</h1>{1}<p>Come again</p>",
 }
 
