@@ -22,7 +22,7 @@ from loamline.sources.tables import read_as_stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that ``lang`` names, and drop texts with no letter or no clear language."""
+    """Learn the languages in ``lang``, and drop texts with no letter or no clear language."""
     return LanguageIdentifier.fit(docs).keep_identified(docs)
 
 

@@ -42,7 +42,8 @@ _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary"
     " consent contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter"
-    " notice pagination popup promo related replies share sidebar sponsor sponsored subscribe".split()
+    " notice pagination popup promo related replies share sidebar sponsor sponsored"
+    " subscribe".split()
 )
 
 # Deeper nodes hang from their ancestor at this depth, which bounds every recursion over a tree.
@@ -70,7 +71,7 @@ class Node(NamedTuple):
 
 
 def parse(html: str) -> tuple[list[Node], list[str]]:
-    """The nodes of any text, however broken its markup, and the text of each; empty for elements."""
+    """The nodes of any markup, however broken, and the text of each; empty for elements."""
     builder = _TreeBuilder()
     # A marked section is a comment to browsers, but an error to the parser if it is malformed.
     builder.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html.replace("<![", "<!_")))
@@ -127,7 +128,7 @@ class _TreeBuilder(HTMLParser):
                 self._linked += len(data.strip())
 
     def finish(self) -> list[Node]:
-        """Pass the authors' marks down the tree, except from elements that wrap the whole article."""
+        """Pass the authors' marks down the tree, except from elements that wrap the article."""
         self._end_text()
         chars = [node[3] for node in self._nodes]
         central = [node[1].partition(" ")[0] in ("h1", "main") for node in self._nodes]

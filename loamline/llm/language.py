@@ -64,7 +64,8 @@ class LanguageIdentifier:
         def gradients() -> ByteNetwork:
             labels = random.integers(len(pools), size=_TRAINING_LANES)
             windows = np.full((WINDOW_BYTES, _TRAINING_LANES), PADDING, np.int16)
-            for lane, (label, pick, place) in enumerate(zip(labels, *random.random((2, len(labels))))):
+            picks, places = random.random((2, _TRAINING_LANES))
+            for lane, (label, pick, place) in enumerate(zip(labels, picks, places)):
                 text = pools[label][int(pick * len(pools[label]))]
                 start = int(place * max(len(text) - WINDOW_BYTES + 1, 0))
                 window = np.frombuffer(text[start : start + WINDOW_BYTES], np.uint8)

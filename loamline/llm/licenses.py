@@ -69,7 +69,7 @@ class Features(NamedTuple):
 class Templates:
     """The templates' sorted ``grams``, and by gram and template the share that it makes up.
 
-    A gram weighs less the more families use it, so a licence's name outweighs the sentence around it.
+    A gram weighs less the more families use it, so a licence's name outweighs its sentence.
     """
 
     grams: np.ndarray

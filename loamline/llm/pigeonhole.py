@@ -3,7 +3,7 @@
 The method is from Qin et al., "GPH: Similarity Search in Hamming Space" (2018). If the bits are
 divided into m partitions whose thresholds add up to the distance minus m plus 1, two close codes
 are within the threshold in at least one partition. A threshold of -1 skips its partition. Each
-code picks the thresholds that are cheapest for it, so estimates steer the cost and never the result.
+code picks the thresholds that are cheapest for it, so estimates steer the cost, never the result.
 """
 
 from __future__ import annotations

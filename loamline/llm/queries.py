@@ -90,7 +90,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that hold a benchmark item or an edited copy of one, with the item and place."""
+    """The documents that hold a benchmark item, edited or not, with the item and its place."""
     return find_leaks(read_documents(spark, data_dir), read_as_stored(spark, data_dir, "benchmark"))
 
 

@@ -21,7 +21,7 @@ _RESET, _UPDATE, _PROPOSAL = range(3)
 
 
 class ByteNetwork(NamedTuple):
-    """The weights. ``inputs`` and ``recurrent`` are by gate and direction, ``outputs`` by direction."""
+    """The weights: the first two by gate and direction, ``outputs`` by direction and class."""
 
     inputs: np.ndarray
     recurrent: np.ndarray

@@ -119,7 +119,8 @@ class TokenStore:
         short = rows.where(F.length("text") <= sample_document_bytes)
         sample = bounded_sample(short, "doc_id", sample_documents, count)
         sample = map_batches(sample, _serialize, _SAMPLES, vocabulary=vocabulary, id_type=id_type)
-        codec = Codec(_train(sorted(sample.toArrow()["ids"].to_pylist()), dictionary_bytes), id_type)
+        arrays = sorted(sample.toArrow()["ids"].to_pylist())
+        codec = Codec(_train(arrays, dictionary_bytes), id_type)
         filesystem.write_bytes(spark, f"{folder}/dictionary", codec.dictionary)
         filesystem.make_folder(spark, f"{folder}/shards")
 
@@ -162,7 +163,7 @@ class TokenStore:
 
 
 def _shard_cuts(rows: DataFrame, count: int, shards: int) -> np.ndarray:
-    """The ids at which a new shard begins. Spark's range shuffle would encode twice to find them."""
+    """The last id of each shard but the last. A range shuffle would encode twice to find them."""
     ids = identified(rows).select("doc_id")
     sample = bounded_sample(ids, "doc_id", shards * _IDS_SAMPLED_PER_SHARD, count)
     ordered = np.sort(sample.toArrow()["doc_id"].to_numpy())

@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -131,7 +132,7 @@ def _encoder(definition: str) -> _Encoder:
         and not (splitter.get("add_prefix_space") or settings.get("normalizer"))
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(
-            not (token["lstrip"] or token["rstrip"]) and all("!" <= c <= "~" for c in token["content"])
+            not (token["lstrip"] or token["rstrip"]) and re.fullmatch("[!-~]+", token["content"])
             for token in settings.get("added_tokens", [])
         )
     )

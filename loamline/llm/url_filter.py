@@ -33,7 +33,7 @@ _PRIOR_STRENGTH = 0.1
 
 @dataclass(frozen=True)
 class CharacterModels:
-    """For both classes, the counts of all grams and of their contexts, up to ``order`` characters."""
+    """Both classes' counts of all grams, and of their contexts of up to ``order`` characters."""
 
     grams: DataFrame
     contexts: DataFrame
@@ -42,10 +42,9 @@ class CharacterModels:
     @classmethod
     def fit(cls, examples: DataFrame, order: int = 4) -> CharacterModels:
         """Count every ``text`` of ``examples`` for its class; ``label`` is true for rejected."""
-        longest = (
-            examples.select("label", _grams_of("text", order))
-            .groupBy("gram")
-            .agg(F.count_if(~F.col("label")).alias("accepted"), F.count_if("label").alias("rejected"))
+        positions = examples.select("label", _grams_of("text", order))
+        longest = positions.groupBy("gram").agg(
+            F.count_if(~F.col("label")).alias("accepted"), F.count_if("label").alias("rejected")
         )
         grams = longest.select(_endings_of("gram", order), *_CLASSES).groupBy("ending")
         grams = side_table(grams.agg(*(F.sum(name).alias(name) for name in _CLASSES)))
@@ -88,7 +87,7 @@ def judge_urls(
     """For each row of ``page_id`` and ``url``, the ``verdict``: its rule's, or else the models'.
 
     Also gives ``host``, ``path``, ``rule``, ``log_ratio`` and ``block_probability``. Every distinct
-    URL with a rule is an example, for the counts or for their calibration. If either class has none,
+    URL with a rule is an example, for the counts or their calibration. If either class has none,
     the probability is null and the models allow; so they do at exactly ``block_above``. A null URL
     counts as empty, and one of any length is scored whole. Repeated rows and rows without an id are
     judged like any other, other columns are ignored, and no rows give no rows.

@@ -27,7 +27,7 @@ class UrlRule:
 
 
 def host_of(url: Column) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased, or empty."""
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lowered, or empty."""
     host = F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, 1)
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
 
@@ -38,7 +38,7 @@ def path_of(url: Column) -> Column:
 
 
 def longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
-    """The ``name`` and ``blocks`` of the longest rule that fits, the first among equals, or null."""
+    """``name`` and ``blocks`` of the longest rule that fits, the first among equals, or null."""
     options = [
         F.when(
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),

@@ -68,7 +68,8 @@ def test_copies_and_edited_copies_are_found_and_clean_texts_are_not(
     clean = [None, "", "yes", " ".join(reversed(words)), " ".join(words[10:16])]
     clean += [f"{stem} {prose(dice, 80)}" for _ in range(100)]
     docs = documents(spark, [*enumerate(texts + clean), (0, texts[0]), (None, items[0])])
-    tests = benchmark(spark, [*enumerate(items), (0, items[0]), (None, items[1]), (50, None), (51, "yes")])
+    odd_items = [(0, items[0]), (None, items[1]), (50, None), (51, "yes")]
+    tests = benchmark(spark, [*enumerate(items), *odd_items])
 
     found = sorted(find_leaks(docs, tests).fillna(-1, "item_id").collect())
     expected = [(0, 0), (1, -1), (1, 1), (2, 2), (3, 2), (4, 2), (5, 3)]

@@ -60,14 +60,15 @@ def test_languages_that_differ_only_in_byte_order_are_told_apart(spark, model, t
     assert [row.lang_pred for row in found] == languages
     model.save(spark, str(tmp_path / "model"))
     again = LanguageIdentifier.load(spark, str(tmp_path / "model")).predict(docs.repartition(3))
-    assert [r.score for r in sorted(again.collect())] == pytest.approx([r[2] for r in found], abs=2e-5)
+    scores = [row.score for row in found]
+    assert [row.score for row in sorted(again.collect())] == pytest.approx(scores, abs=2e-5)
 
 
 def test_odd_rows_and_the_end_of_a_long_text(spark, model):
     dice = random.Random(2)
     long = f"{made_up_text(dice, 'up', 20_000)} {made_up_text(dice, 'down', 60_000)}"
-    rows = [(0, None), (1, ""), (2, "12 + 3 ² €"), (3, long), (4, "abc"), (4, "abc"), (None, "abc")]
-    docs = documents(spark, rows)
+    rows = [(0, None), (1, ""), (2, "12 + 3 ² €"), (3, long), (4, "abc"), (4, "abc")]
+    docs = documents(spark, [*rows, (None, "abc")])
     found = model.predict(docs).collect()
     assert found[:3] == [(n, "und", 0.0) for n in range(3)]
     assert found[3].lang_pred == "down" and found[3].score == pytest.approx(0.75, abs=0.05)
@@ -75,7 +76,7 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, model):
     assert [row.doc_id for row in model.keep_identified(docs).collect()] == [3, 4, 4]
 
 
-@pytest.mark.parametrize("rows, expected", [([], ("und", 0.0)), ([(0, "a", "only")], ("only", 1.0))])
+@pytest.mark.parametrize("rows, expected", [([], ("und", 0)), ([(0, "a", "only")], ("only", 1))])
 def test_no_language_or_a_single_one(spark, rows, expected):
     model = LanguageIdentifier.fit(labelled(spark, rows))
     assert model.predict(documents(spark, [(1, "text")])).collect() == [(1, *expected)]

@@ -17,7 +17,7 @@ NOTICES = {
     "Photo by A. Example, CC BY-NC 2.0": ["cc-by-nc"],
     "These data are licensed under CC BY 4.0.": ["cc-by"],
     "© 2031 Example Ltd. ALL RIGHTS RESERVED.": ["proprietary"],
-    "Copyright Example. All rights reserved. Licensed under the MIT License.": ["mit", "proprietary"],
+    "© Example. All rights reserved. Licensed under the MIT License.": ["mit", "proprietary"],
     "Licensed under the Frobnitz Community License.": [],
     "Wir fahren mit dem Zug, und sie kommt mit.": [],
     "The general public may renew a driving license under the new terms.": [],

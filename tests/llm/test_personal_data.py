@@ -1,4 +1,4 @@
-"""Spans of personal data against plain regular expressions. All addresses and numbers are made up."""
+"""Personal data against plain regular expressions. All addresses and numbers are made up."""
 
 import random
 import re
@@ -76,7 +76,8 @@ def test_nearby_words_move_the_score(spark):
 
 
 def test_long_and_hostile_texts_nulls_and_lengths(spark):
-    hostile = ["a" * 300_000 + "@", "7" * 300_000, "1 " * 100_000, "300." * 50_000, "+1" + "(" * 99_999]
+    hostile = ["a" * 300_000 + "@", "7" * 300_000, "1 " * 100_000, "300." * 50_000]
+    hostile += ["+1" + "(" * 99_999]
     texts = [None, *hostile, "a@b" + ".c" * 100_000, "é a@b.c " * 20_000]
     docs = frame(spark, [(text, -1) for text in texts], "text string, n_chars int")
     assert mask_personal_data(docs.repartition(1)).collect() == [

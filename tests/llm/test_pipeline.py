@@ -18,14 +18,16 @@ from tests.samples import write_tables
 
 
 def table(data_dir, name):
-    return sorted(tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist())
+    rows = pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+    return sorted(tuple(row.values()) for row in rows)
 
 
 @pytest.mark.parametrize("size", [None, 0])
 def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path, plain_ids, size):
     dice = random.Random(0)
     item, clean = prose(dice, 30), [prose(dice, 900), *(prose(dice, 60) for _ in range(19))]
-    dropped = [None, "", "123 456", clean[1].upper(), f"{clean[0]} more", f"{prose(dice, 40)} {item}"]
+    dropped = [None, "", "123 456", clean[1].upper(), f"{clean[0]} more"]
+    dropped += [f"{prose(dice, 40)} {item}"]
     # The address is made up for the test.
     texts = [*clean, "write to someone@example.org today", *dropped, clean[2], clean[3]]
     docs = {
@@ -35,7 +37,8 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path, plai
         "source": pa.nulls(len(texts), pa.string()),
         "n_chars": [text and len(text) or None for text in texts],
     }
-    tables = {"documents": pa.table(docs)[:size], "benchmark": pa.table({"item_id": [0], "text": [item]})}
+    benchmark = pa.table({"item_id": [0], "text": [item]})
+    tables = {"documents": pa.table(docs)[:size], "benchmark": benchmark}
     pieces = corpus_pipeline.run(spark, write_tables(tmp_path, tables)).orderBy("doc_id", "start")
 
     found = {}
@@ -48,7 +51,8 @@ def test_stored_and_packed_checksums_are_those_of_the_tokenizers_ids(spark, smal
     ids = {row[0]: np.array(plain_ids(row[1]), ID_TYPE) for row in table(small_dir, "documents")}
     starts = np.cumsum([0, *map(len, ids.values())])
     assert sorted(queries.stored_tokens(spark, small_dir).collect()) == [
-        (doc_id, start, len(own), zlib.crc32(own)) for (doc_id, own), start in zip(ids.items(), starts)
+        (doc_id, start, len(own), zlib.crc32(own))
+        for (doc_id, own), start in zip(ids.items(), starts)
     ]
     pieces = queries.packed_pieces(spark, small_dir).collect()
     assert sum(piece.length for piece in pieces) == starts[-1]

@@ -58,7 +58,8 @@ def test_links_connect_exactly_the_close_codes(spark, monkeypatch, distance, par
         values.append(dice.choice(values) ^ sum(1 << bit for bit in flips))
     codes = dict(enumerate(set(values)))
     signed = [(number, code - (code >> 63 << 64)) for number, code in codes.items()]
-    links = pigeonhole.hamming_links(frame(spark, signed, "id long, value long"), distance, partitions)
+    table = frame(spark, signed, "id long, value long")
+    links = pigeonhole.hamming_links(table, distance, partitions)
     assert components(codes, links.collect()) == components(codes, close_pairs(codes, distance))
 
 
@@ -82,7 +83,8 @@ def test_groups_of_copies_near_copies_and_odd_rows(spark):
     dice = random.Random(2)
     original, long = prose(dice, 400), prose(dice, 70_000)
     texts = [None, "", " \n", "one", "ONE", long, f"{long} end", *[original] * 30]
-    texts += [f"{original} {prose(dice, 6)}" for _ in range(60)] + [prose(dice, 30) for _ in range(9)]
+    texts += [f"{original} {prose(dice, 6)}" for _ in range(60)]
+    texts += [prose(dice, 30) for _ in range(9)]
     rows = [*enumerate(texts), (3, "one"), (4, "ONE"), (None, "anonymous")]
     prints = {number: plain_fingerprint(text) for number, text in enumerate(texts)}
     roots = components(prints, close_pairs(prints, 3))

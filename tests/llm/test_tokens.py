@@ -20,7 +20,8 @@ from loamline.llm.tokens import ID_TYPE, Vocabulary
 from tests.llm.corpora import documents, prose
 from tests.samples import frame
 
-FRAGMENTS = [*" \n\t\x1c\x85\xa0\u2003\u3000a7.é語😀\0", "  ", "\n\n", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\x1c\x85\xa0\u2003\u3000a7.é語😀\0", "  ", "\n\n", "'s", "the"]
+FRAGMENTS += ["<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1)
 
 
@@ -83,8 +84,8 @@ def test_sequences_hold_every_id_once(spark, vocabulary, plain_ids):
     rows = odd_corpus(200) + [(n * 7 + 1, "the same length") for n in range(100)]
     pieces = cut_into_pieces(documents(spark, rows), vocabulary, window=100)
     packed = pack(pieces.withColumns(dict.fromkeys(["rank", "lane", "offset"], F.lit(1))), 100)
-    placed = packed.collect()
-    sequences = {row.sequence_id: row for row in assemble_sequences(packed, 100, pad_id=7).collect()}
+    placed, assembled = packed.collect(), assemble_sequences(packed, 100, pad_id=7).collect()
+    sequences = {row.sequence_id: row for row in assembled}
 
     assert Counter(
         (row.doc_id, row.start, row.doc_tokens, *ids[row.offset : row.offset + row.length])

@@ -50,10 +50,14 @@ def test_log_ratios_equal_plain_witten_bell_smoothing(spark):
 
 def test_the_models_carry_the_rules_over_to_unseen_hosts(spark):
     dice = random.Random(0)
-    topics = {"block": ["casino", "jackpot", "pills", "bonus"], "allow": ["history", "garden", "atlas"]}
+    topics = {
+        "block": ["casino", "jackpot", "pills", "bonus"],
+        "allow": ["history", "garden", "atlas"],
+    }
 
     def url(host, verdict):
-        return f"http://{host}.test/{'-'.join(dice.choices(topics[verdict], k=4))}/{dice.random():.3}"
+        title = "-".join(dice.choices(topics[verdict], k=4))
+        return f"http://{host}.test/{title}/{dice.random():.3}"
 
     urls = [url(host, verdict) for host, verdict in zip("xy", topics) for _ in range(150)]
     urls += [url("unseen", verdict) for verdict in topics for _ in range(30)] + [url("y", "block")]
