@@ -33,6 +33,12 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
+# On a mounted disk Hadoop writes a checksum file beside each file, though Parquet has its own.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 # New partitions are saved in this folder of the store before they are swapped in. A whole new
 # store is saved beside the old one, under its name with this suffix.
 _PENDING, _READY, _APPLIED = "_pending", "_READY", "_APPLIED"
@@ -59,6 +65,7 @@ class Store:
         self.partition_by = tuple(partition_by)
         self._text = [n for n in self.partition_by if schema[n].dataType == StringType()]
         self._folders = [f"{n}_folder" if n in self._text else n for n in self.partition_by]
+        self._is_deep = len(self._folders) > 2
         if self.partition_by[0] in self._text:
             raise ValueError("The first partition column must not be text")
 
@@ -267,16 +274,20 @@ class Store:
         """Gather each partition's rows, but spread a crowded partition over several tasks.
 
         A deep layout is dealt out by range. Each outer folder then comes from few tasks, and the
-        commit moves it in one step instead of merging its sensor folders one by one.
+        commit moves it in one step instead of merging its sensor folders one by one. Its cost lies
+        in the number of files, so its tasks are not merged however few bytes they have.
         """
         rows = self._with_folders(rows)
-        if len(self._folders) > 2:
-            return rows.repartitionByRange(*self._folders, F.xxhash64(*self.schema.names))
+        if self._is_deep:
+            tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+            return rows.repartitionByRange(tasks, *self._folders, F.xxhash64(*self.schema.names))
         return rows.hint("rebalance", *self._folders)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         """Write in ``append`` mode, or overwrite with a ``dynamic`` or ``static`` extent."""
         writer = rows.write.partitionBy(*self._folders).option("compression", "snappy")
+        if self._is_deep:
+            writer = writer.options(**_NO_CHECKSUM_FILES)
         if mode == "append":
             appending(writer).parquet(self.path)
         else:
