@@ -16,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -25,12 +26,15 @@ from loamline.llm.tasks import binary_array, decoded, raw_bytes
 ID_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# How much text to encode at once. Larger chunks repeat more of their words.
-CHUNK_BYTES = 2**23
+# A worker remembers the ids of words up to these sizes, in a table of about 50 MB.
+_SLOT_BITS, _WORD_BYTES, _WORD_IDS = 20, 23, 12
 
-_MEMORY_BYTES = 40 * 2**20
 _WORDS_PER_CALL = 256
 
+# By a word's length, the bytes that fill up its key. No UTF-8 holds the byte 255.
+_FILLERS = np.triu(np.full((_WORD_BYTES + 2, _WORD_BYTES + 1), 255, np.uint8)).view(np.uint64)
+_KEY_MIXERS = np.random.default_rng(0).integers(2**63, size=_FILLERS.shape[1], dtype=np.uint64) | 1
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -79,45 +83,68 @@ class _Encoder:
 
 
 class _WordEncoder(_Encoder):
-    """Hands each distinct word to a byte-level tokenizer once, and remembers the answer.
+    """Hands a byte-level tokenizer only the words whose ids it does not remember.
 
     No token of such a tokenizer runs from other characters on into white space. So a text's ids
-    are exactly those of its words, each taken with the white space before it.
+    are exactly those of its words, each taken with the white space before it. A word is remembered,
+    in full, until another one hashes to its slot.
     """
 
     def __init__(self, definition: str):
         super().__init__(definition)
         vocabulary = self.tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        largest = max(vocabulary.values())
+        self._token_bytes = np.zeros(largest + 1, np.int64)
         self._token_bytes[[*vocabulary.values()]] = [*map(len, vocabulary)]
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.binary())
+        self._keys = np.zeros((2**_SLOT_BITS, _FILLERS.shape[1]), np.uint64)
+        self._ids = np.zeros((2**_SLOT_BITS, _WORD_IDS), np.min_scalar_type(largest))
+        self._counts = np.zeros(2**_SLOT_BITS, np.uint8)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, borders = raw_bytes(_valid_utf8(texts))
         is_cut = _word_starts(content)
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, binary_array(content, cuts)]).dictionary_encode()
-        words = coded.dictionary
-        answers = pa.concat_arrays([self._ids, self._encode_words(words[known:])])
-        ids, ends = raw_bytes(answers.take(coded.indices[known:]))
-
-        # Frequent words tend to turn up first, so the latest are the ones to forget.
-        kept = int(len(words) * min(1, _MEMORY_BYTES / (words.nbytes + answers.nbytes + 1)))
-        self._words, self._ids = words[:kept], answers[:kept]
-        return ids.view(ID_TYPE), ends[np.searchsorted(cuts, borders)] // ID_TYPE.itemsize
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Encode words in runs that read as a text, and tell them apart by their tokens' sizes."""
-        content, borders = raw_bytes(words)
+        lengths = np.diff(cuts)
+        keys = _rows_from(content, cuts[:-1], _WORD_BYTES + 1).view(np.uint64)
+        keys |= _FILLERS.take(lengths, axis=0, mode="clip")
+        slots = (keys @ _KEY_MIXERS >> 64 - _SLOT_BITS).view(np.int64)
+
+        counts = self._counts.take(slots).astype(np.int64)
+        new = (counts == 0) | (self._keys.take(slots, axis=0) != keys).any(axis=1)
+        remembered = self._ids.take(slots[~new], axis=0)[np.arange(_WORD_IDS) < counts[~new, None]]
+        encoded, counts[new] = self._encode_words(content[new.repeat(lengths)], lengths[new])
+        self._remember(slots[new], keys[new], lengths[new], encoded, counts[new])
+
+        is_encoded = new.repeat(counts)
+        ids = np.empty(len(is_encoded), ID_TYPE)
+        ids[is_encoded], ids[~is_encoded] = encoded, remembered
+        return ids, np.r_[0, counts.cumsum()][np.searchsorted(cuts, borders)]
+
+    def _encode_words(self, content: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Encode words in runs that read as a text, and count their ids by the tokens' sizes."""
+        borders = np.r_[0, lengths.cumsum()]
         ends_run = ~_word_starts(content)[borders]
         ends_run[::_WORDS_PER_CALL] = True
         ids, _ = super().encode(binary_array(content, borders[ends_run]))
         covered = np.r_[0, self._token_bytes[ids].cumsum()]
         if covered[-1] != len(content):
             raise ValueError("The byte-level vocabulary lacks a token for some bytes")
-        return binary_array(ids, np.searchsorted(covered, borders))
+        return ids, np.diff(np.searchsorted(covered, borders))
+
+    def _remember(
+        self,
+        slots: np.ndarray,
+        keys: np.ndarray,
+        lengths: np.ndarray,
+        ids: np.ndarray,
+        counts: np.ndarray,
+    ) -> None:
+        fitting = np.flatnonzero((lengths <= _WORD_BYTES) & (counts <= _WORD_IDS))
+        slots, firsts = np.unique(slots[fitting], return_index=True)
+        chosen = fitting[firsts]
+        self._keys[slots], self._counts[slots] = keys[chosen], counts[chosen]
+        self._ids[slots] = _rows_from(ids, (counts.cumsum() - counts)[chosen], _WORD_IDS)
 
 
 @lru_cache(maxsize=1)
@@ -152,6 +179,11 @@ def _word_starts(content: np.ndarray) -> np.ndarray:
     return starts
 
 
+def _rows_from(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A row of ``width`` values from each start on, with zeros beyond the end."""
+    return sliding_window_view(np.pad(values, (0, width)), width)[starts]
+
+
 def _valid_utf8(texts: pa.Array) -> pa.Array:
     try:
         return texts.cast(pa.large_string())

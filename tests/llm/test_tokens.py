@@ -49,9 +49,10 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(vocabulary, plain_ids
 
 
 def test_forgotten_words_and_broken_bytes(vocabulary, plain_ids, monkeypatch):
-    monkeypatch.setattr(tokens, "_MEMORY_BYTES", 500)
+    monkeypatch.setattr(tokens, "_SLOT_BITS", 6)
     for seed in range(3):
-        text = prose(random.Random(seed), 2000, "abc")
+        long_words = (f" {letter * length}" for letter in "e\0語" for length in range(1, 30))
+        text = "\0" * 24 + "".join(long_words) + prose(random.Random(seed), 2000, "abc")
         assert encoded(vocabulary, [text, b"a \xff"]) == [plain_ids(text), plain_ids("a \ufffd")]
 
 
