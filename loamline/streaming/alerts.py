@@ -12,7 +12,6 @@ from loamline.functions.names import delivery_day
 from loamline.functions.times import parse_date
 from loamline.operators.enrich import calibrate, range_alerts
 from loamline.operators.outliers import with_moments
-from loamline.rules import Rules
 from loamline.schema import ARRIVAL, READING_KEY, SERIES, reading_fields, with_fields
 from loamline.scratch import side_table
 from loamline.sources.tables import read_if_present

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, LongType, StructType, TimestampType
 
-from loamline.functions.times import UTC
+from loamline.functions.times import SECONDS_PER_DAY, UTC
 from loamline.operators.enrich import timed_rows
 from loamline.operators.episodes import MAX_GAP_HOURS, merge_sessions, signs_of_life
 from loamline.schema import reading_fields, with_fields
-from loamline.scratch import materialize, measure, side_table
+from loamline.scratch import measure, side_table
 from loamline.sinks.store import Store
 from loamline.streaming.feed import BucketedJob
 
@@ -47,8 +47,10 @@ class SessionJob(BucketedJob):
         return signs_of_life(timed_rows(feed))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = materialize(merge_sessions(batch))
-        stored = self.buckets.beside(self._table.read(), new)
+        new, span = measure(merge_sessions(batch), start=F.unix_seconds(F.min("started_at")))
+        # This filter reaches the scan, which then skips the files of sessions that ended long ago.
+        recent = F.col("open_until") >= F.timestamp_seconds(F.lit(span["start"]) - SECONDS_PER_DAY)
+        stored = self.buckets.beside(self._table.read(), new).where(recent)
         earliest = side_table(new.groupBy("sensor_id").agg(F.min("started_at").alias("earliest")))
         within_reach = F.col("open_until") >= F.col("earliest")
         shares_date = F.col("utc_date") == UTC.date(F.col("earliest"))
