@@ -52,14 +52,15 @@ class LanguageIdentifier:
 
         Training sees at most ``max_examples`` documents, shared evenly among the languages and
         drawn by ``doc_id``, and of each a random stretch of at most ``excerpt_chars``. ``hidden``
-        defaults to two units per language, and at least eight. Without any example, every text is
+        defaults to two units per language, from 8 to 128. Without any example, every text is
         undetermined.
         """
         excerpts: dict[str, list[bytes]] = {}
         for language, excerpt in sorted(_examples(docs, max_examples, excerpt_chars)):
             excerpts.setdefault(language, []).append(excerpt.encode())
         pools, random = [*excerpts.values()], np.random.default_rng(seed)
-        network = ByteNetwork.untrained(hidden or max(8, 2 * len(pools)), len(pools), random)
+        hidden = hidden or min(max(2 * len(pools), 8), 128)
+        network = ByteNetwork.untrained(hidden, len(pools), random)
 
         def gradients() -> ByteNetwork:
             labels = random.integers(len(pools), size=_TRAINING_LANES)

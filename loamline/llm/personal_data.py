@@ -49,9 +49,8 @@ def mask_personal_data(
         lambda spans: F.when(F.size(spans) > 0, _masked(text, spans)),
     )
     changes = {"text": F.coalesce(name, text)}
-    if "n_chars" in docs.columns:
-        length = F.length(name).cast(docs.schema["n_chars"].dataType)
-        changes["n_chars"] = F.coalesce(length, "n_chars")
+    if dict(docs.dtypes).get("n_chars") in ("int", "bigint"):
+        changes["n_chars"] = F.coalesce(F.length(name), "n_chars")
     return docs.withColumn(name, masked).withColumns(changes).drop(name)
 
 

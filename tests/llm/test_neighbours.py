@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from loamline.llm import queries
 from loamline.llm.cells import deal_into_cells
 from loamline.llm.neighbours import CrossPolytopeHash, NeighbourIndex, hadamard
 from tests.llm.corpora import with_clashing_columns
@@ -75,3 +76,16 @@ def test_a_crowded_bucket_is_split_and_every_probe_still_meets_every_entry_once(
     pairs = cells[cells.is_probe].merge(cells[~cells.is_probe], on="cell")
     assert len(pairs) == len(pairs.drop_duplicates(["id_x", "id_y"])) == 300 * 100
     assert cells.groupby(["cell", "is_probe"]).size().max() < 60
+
+
+def test_the_query_reaches_its_recall_on_the_given_embeddings(spark, medium_dir):
+    rows = spark.read.parquet(f"{medium_dir}/embeddings.parquet").collect()
+    points = {row.vec_id: row.embedding for row in rows}
+    truth = {
+        (query, other)
+        for query in points
+        if query % 100 == 0
+        for _, other in sorted((math.dist(points[query], points[n]), n) for n in points)[1:11]
+    }
+    found = queries.nearest_neighbours(spark, medium_dir).select("query_id", "vec_id").collect()
+    assert len(found) == len(truth) and len(truth.intersection(found)) >= 0.9 * len(truth)

@@ -1,8 +1,10 @@
 """Personal data against plain regular expressions. All addresses and numbers are made up."""
 
+import hashlib
 import random
 import re
 
+from loamline.llm import queries
 from loamline.llm.personal_data import find_personal_data, mask_personal_data
 from loamline.llm.recognizers import CORE_RECOGNIZERS
 from tests.llm.corpora import documents, plan_of
@@ -89,3 +91,13 @@ def test_long_and_hostile_texts_nulls_and_lengths(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
+
+
+def test_the_query_counts_and_digests_the_core_spans(spark, small_dir):
+    texts = dict(queries.read_documents(spark, small_dir).select("doc_id", "text").collect())
+    for doc_id, *counts, digest, listed in queries.personal_data_spans(spark, small_dir).collect():
+        spans = [f"{kind}:{start}:{end}" for start, _, end, kind in plain_spans(texts.pop(doc_id))]
+        assert counts == [sum(span.startswith(kind) for span in spans) for kind in PLAIN]
+        assert digest == hashlib.sha256(",".join(spans).encode()).hexdigest()
+        assert set(spans) <= set(listed.split(","))
+    assert not texts

@@ -10,7 +10,7 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loamline.llm import pigeonhole
+from loamline.llm import pigeonhole, queries
 from loamline.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
 from tests.llm.corpora import documents, prose
 from tests.samples import frame
@@ -99,3 +99,11 @@ def test_groups_of_copies_near_copies_and_odd_rows(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_the_query_equals_brute_force_on_the_given_documents(spark, small_dir):
+    docs = sorted(queries.read_documents(spark, small_dir).collect())
+    prints = {doc.doc_id: plain_fingerprint(doc.text) for doc in docs}
+    roots = components(prints, close_pairs(prints, 3))
+    expected = [(doc_id, f"{prints[doc_id]:016x}", roots[doc_id]) for doc_id in prints]
+    assert sorted(queries.simhash_groups(spark, small_dir).collect()) == expected
