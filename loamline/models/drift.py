@@ -77,13 +77,14 @@ def drift_spells(
 def _daily_offsets(flagged: DataFrame, clock: LocalClock, settling_days: int) -> DataFrame:
     """Per series and date, its ``offset`` from the settling days, and the series' ``noise``.
 
-    The noise is the larger of how the settling days scatter around their own trend, and of what
-    second differences show over the whole series. A steady drift leaves both untouched, however
-    early it begins. Settling days that have already left the opening level do not count.
+    The noise is the largest of how the settling days scatter around their own trend, of what second
+    differences show over the whole series, and of how far its type usually wanders, as soil does
+    between waterings. A steady drift leaves all three untouched, however early it begins. Settling
+    days that have already left the opening level do not count.
     """
     series = Window.partitionBy(*SERIES)
     in_order = series.orderBy("date")
-    residual, age, noise = F.col("residual"), F.col("age"), F.col("noise")
+    residual, age, jitter = F.col("residual"), F.col("age"), F.col("jitter")
 
     def early_median(value: Column, days: int = settling_days) -> Column:
         return F.median(F.when(age <= days, value)).over(series)
@@ -94,7 +95,8 @@ def _daily_offsets(flagged: DataFrame, clock: LocalClock, settling_days: int) ->
         F.median(F.abs("bend")).over(series) / MAD_SCALE / math.sqrt(6),
         1e-6 * (1 + F.avg("size").over(series)),
     )
-    settled = F.abs(residual - F.col("opening")) <= 3 * noise
+    settled = F.abs(residual - F.col("opening")) <= 3 * jitter
+    noise = F.greatest(jitter, F.median("wander").over(series) / MAD_SCALE).alias("noise")
     return (
         _daily_residuals(flagged, clock)
         .withColumn("age", F.row_number().over(in_order))
@@ -102,9 +104,9 @@ def _daily_offsets(flagged: DataFrame, clock: LocalClock, settling_days: int) ->
         .withColumn("bend", F.lead("rise").over(in_order) - F.col("rise"))
         .withColumn("trend", early_median(F.col("rise")))
         .withColumn("scatter", detrended - early_median(detrended))
-        .withColumns({"noise": estimates, "opening": early_median(residual, OPENING_DAYS)})
+        .withColumns({"jitter": estimates, "opening": early_median(residual, OPENING_DAYS)})
         .withColumn("offset", residual - early_median(F.when(settled, residual)))
-        .select(*SERIES_DAY, "offset", "noise", F.min("date").over(series).alias("first_date"))
+        .select(*SERIES_DAY, "offset", noise, F.min("date").over(series).alias("first_date"))
     )
 
 
@@ -119,6 +121,9 @@ def _daily_residuals(flagged: DataFrame, clock: LocalClock) -> DataFrame:
         .groupBy(*SERIES_DAY)
         .agg(F.median(residual).alias("residual"), F.avg(F.abs("mean")).alias("size"))
     )
-    middles = days.groupBy(*fleet_day).agg(F.percentile_approx(residual, 0.5).alias("middle"))
+    middles = days.groupBy(*fleet_day).agg(
+        F.percentile_approx(residual, 0.5).alias("middle"),
+        F.percentile_approx(F.abs(residual), 0.5).alias("wander"),
+    )
     centred = residual - F.col("middle")
     return days.join(side_table(middles), fleet_day).withColumn("residual", centred)

@@ -235,6 +235,16 @@ def test_drift_is_told_from_jumps_noise_and_weather(spark):
     assert repaired.last_seen_on == day(15)
 
 
+def test_soil_that_dries_between_waterings_does_not_drift(spark):
+    rows = [
+        (f"s{n}", "soil_moisture", START + timedelta(hours=hour), 0.9 - (hour + 37 * n) % 200 / 900)
+        for n in range(12)
+        for hour in range(0, 28 * 24, 3)
+    ]
+    flagged = frame(spark, rows, TIMED).withColumn("anomalous_reading", F.lit(False))
+    assert drift_spells(flagged, UTC).collect() == []
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 def test_drift_detection_takes_odd_and_empty_tables(spark, request, folder):
     assert learning.detect_sensor_drift(spark, request.getfixturevalue(folder)).collect() == []
