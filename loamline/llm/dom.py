@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -40,12 +41,22 @@ _ENDED_BY = {
 # Tags, and words in a class, id or role, by which authors mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary"
-    " consent contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter"
-    " notice pagination popup promo related replies share sidebar sponsor sponsored"
-    " subscribe".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments"
+    " complementary consent contentinfo cookie cookies copyright dialog discussion foot footer gdpr"
+    " header masthead menu modal nav navbar navigation newsletter notice pagination popup promo"
+    " related replies reply share sidebar signup social sponsor sponsored subscribe toolbar"
+    " topbar".split()
 )
 
+# Tags and words that mark a part of the page's own matter. A header in there heads that part.
+_MATTER_WORDS = frozenset("article content entry main post section story".split())
+
+# A class like "has-sidebar" or "tag-cookies" tells of a state or a topic, not what an element is.
+_STATE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
+
+# Whether these are a menu shows in their list or row as a whole.
+_ITEMS = frozenset("li dt dd td th".split())
+
 # Deeper nodes hang from their ancestor at this depth, which bounds every recursion over a tree.
 _MAX_DEPTH = 60
 
@@ -54,7 +65,8 @@ class Node(NamedTuple):
     """An element or a block of text. Nodes are numbered in page order, and 0 is the root.
 
     The ``label`` is the tag, followed by its class or id. For a block of text, ``digest`` stands
-    for its wording and ``chars`` counts its characters outside links.
+    for its wording and ``chars`` counts its characters outside links. For an element, ``digest``
+    stands for all its classes.
     """
 
     parent: int
@@ -79,6 +91,21 @@ def parse(html: str) -> tuple[list[Node], list[str]]:
     return builder.finish(), builder.texts
 
 
+class _Marks(NamedTuple):
+    """What an element's tag and attributes say about it."""
+
+    tag: str
+    label: str
+    classes: int = 0
+    furniture: bool = False
+    header: bool = False
+    matter: bool = False
+    hidden: bool = False
+
+
+_ROOT_MARKS, _TEXT_MARKS = _Marks("body", "body"), _Marks(TEXT, TEXT)
+
+
 class _Open(NamedTuple):
     tag: str
     block: int
@@ -90,7 +117,7 @@ class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
         self.texts = [""]
-        self._nodes = [(0, "body", False, 0)]
+        self._nodes = [(0, _ROOT_MARKS, 0)]
         self._open, self._open_tags = [_Open("", 0, 0, False)], Counter()
         self._pieces: list[str] = []
         self._linked = 0
@@ -100,14 +127,14 @@ class _TreeBuilder(HTMLParser):
             if tag in ("br", "hr"):
                 self.handle_data(" ")
             return
-        label, marked, hidden = _describe(tag, tuple(pair for pair in attrs if pair[0] != "href"))
+        marks = _describe(tag, tuple(pair for pair in attrs if pair[0] != "href"))
         if tag in _BLOCKS:
             self._end_text()
             self._end_implied(tag)
         _, block, depth, unseen = self._open[-1]
-        unseen = unseen or hidden or marked and tag not in _BLOCKS
+        unseen = unseen or marks.hidden or marks.furniture and tag not in _BLOCKS
         if tag in _BLOCKS:
-            block, depth = self._add(block, label, marked, "", 0), len(self._open)
+            block, depth = self._add(block, marks, "", 0), len(self._open)
         self._open.append(_Open(tag, block, depth, unseen))
         self._open_tags[tag] += 1
 
@@ -128,38 +155,63 @@ class _TreeBuilder(HTMLParser):
                 self._linked += len(data.strip())
 
     def finish(self) -> list[Node]:
-        """Pass the authors' marks down the tree, except from elements that wrap the article."""
+        """The nodes, with what is furniture and what is an article passed down the tree."""
         self._end_text()
-        chars = [node[3] for node in self._nodes]
-        central = [node[1].partition(" ")[0] in ("h1", "main") for node in self._nodes]
-        for number in range(len(chars) - 1, 0, -1):
-            parent = self._nodes[number][0]
-            chars[parent] += chars[number]
-            central[parent] |= central[number]
         nodes, depths = [Node(0, "body", False, False, 0, 0)], [0]
-        for number, (parent, label, marked, own) in enumerate(self._nodes[1:], start=1):
-            above, tag, text = nodes[parent], label.partition(" ")[0], self.texts[number]
-            if marked and (tag not in _FURNITURE_TAGS or tag == "form"):
-                marked = not (central[number] and 2 * chars[number] > chars[0])
-            elif tag == "header":
-                marked = not (above.in_article and central[number])
-            elif text and above.tag not in HEADINGS and above.tag != "p":
-                marked = not above.in_article and 2 * own < len(text)
+        described = zip(self._nodes[1:], self.texts[1:], self._furniture())
+        for (parent, marks, chars), text, furniture in described:
+            above = nodes[parent]
             depths.append(min(depths[parent] + 1, _MAX_DEPTH))
             parent = above.parent if depths[parent] == _MAX_DEPTH else parent
-            flags = (above.furniture or marked, above.in_article or tag == "article")
-            nodes.append(Node(parent, label, *flags, zlib.crc32(text.encode()), own))
+            flags = (above.furniture or furniture, above.in_article or marks.tag == "article")
+            digest = zlib.crc32(text.encode()) if text else marks.classes
+            nodes.append(Node(parent, marks.label, *flags, digest, chars))
         return nodes
 
-    def _add(self, parent: int, label: str, marked: bool, text: str, chars: int) -> int:
-        self._nodes.append((parent, label, marked, chars))
+    def _furniture(self) -> Iterator[bool]:
+        """For each node but the root, whether it is furniture in itself.
+
+        Authors' marks count, except on an element that wraps the article and on the article's own
+        header. So do loose texts and lists outside an article that are mostly links.
+        """
+        parents, marks, unlinked = map(list, zip(*self._nodes))
+        chars = [*map(len, self.texts)]
+        central = [own.tag in ("h1", "main") for own in marks]
+        headed = [own.tag in HEADINGS for own in marks]
+        for number in range(len(marks) - 1, 0, -1):
+            parent = parents[number]
+            chars[parent] += chars[number]
+            unlinked[parent] += unlinked[number]
+            central[parent] |= central[number]
+            headed[parent] |= headed[number]
+
+        in_matter, in_article = [False], [False]
+        for number in range(1, len(marks)):
+            own, parent = marks[number], parents[number]
+            in_matter.append(in_matter[parent] or own.matter)
+            in_article.append(in_article[parent] or own.tag == "article")
+            if own.tag == TEXT:
+                holder = marks[parent].tag
+                whole = parents[parent] if holder in _ITEMS else number
+                is_loose = holder not in HEADINGS and holder != "p" and not in_article[number]
+                yield is_loose and 2 * unlinked[whole] < chars[whole]
+            elif own.header:
+                yield not (in_matter[number] and headed[number])
+            elif own.furniture and (own.tag not in _FURNITURE_TAGS or own.tag == "form"):
+                is_large = own.tag in ("article", "main") or 2 * unlinked[number] > unlinked[0]
+                yield not (central[number] and is_large)
+            else:
+                yield own.furniture
+
+    def _add(self, parent: int, marks: _Marks, text: str, chars: int) -> int:
+        self._nodes.append((parent, marks, chars))
         self.texts.append(text)
         return len(self._nodes) - 1
 
     def _end_text(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self._add(self._open[-1].block, TEXT, False, text, max(len(text) - self._linked, 0))
+                self._add(self._open[-1].block, _TEXT_MARKS, text, max(len(text) - self._linked, 0))
             self._pieces, self._linked = [], 0
 
     def _end_implied(self, tag: str) -> None:
@@ -176,13 +228,27 @@ class _TreeBuilder(HTMLParser):
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attrs: tuple[tuple[str, str | None], ...]) -> tuple[str, bool, bool]:
-    """An element's label, whether it is marked as furniture, and whether it is hidden."""
+def _describe(tag: str, attrs: tuple[tuple[str, str | None], ...]) -> _Marks:
     values = {name: value or "" for name, value in attrs}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).lower()
-    label = " ".join([tag, *re.sub("[0-9]+", "", names).split()[:1]])
-    words = _FURNITURE_WORDS.intersection(re.findall("[a-z]+", names))
-    # Within a line, "comment" marks a highlighted comment of a code sample.
-    marked = tag in _FURNITURE_TAGS or bool(words if tag in _BLOCKS else words - {"comment"})
+    # The id of a heading is usually made from its wording.
+    telling = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = " ".join(values.get(name, "") for name in telling)
+    label = " ".join([tag, *re.sub("[0-9]+", "", names.lower()).split()[:1]])
+    parted = re.sub("(?<=[a-z])(?=[A-Z])", "-", names)
+    words = set(re.findall("[a-z]+", _STATE_CLASS.sub("", f"{names} {parted}".lower())))
+    signs = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
+    if tag not in _BLOCKS:
+        # Within a line, "comment" marks a highlighted comment of a code sample.
+        signs -= {"comment"}
+    if tag not in ("div", "header", "section"):
+        signs -= {"header"}
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return label, marked, hidden or tag in _UNSEEN
+    return _Marks(
+        tag,
+        label,
+        classes=zlib.crc32(values.get("class", "").encode()),
+        furniture=bool(signs),
+        header=signs == {"header"},
+        matter=not _MATTER_WORDS.isdisjoint({tag, *words}),
+        hidden=hidden or tag in _UNSEEN,
+    )

@@ -16,7 +16,7 @@ from loamline.llm.dom import PROSE, TEXT, Node
 # A label, followed by the shapes of the children.
 Shape = tuple
 
-# Containers without a class are known only by their position, so this many are told apart.
+# Sibling containers of one shape are told apart by their classes or position, up to this many.
 _DISTINCT_CONTAINERS = 8
 
 
@@ -28,12 +28,13 @@ def shapes_of(nodes: Sequence[Node]) -> tuple[list[Shape], list[int]]:
     for number in reversed(range(len(nodes))):
         shape, taken = [nodes[number].label], {}
         for child in reversed(children[number]):
-            label, places = nodes[child].label, taken.setdefault(shapes[child], [])
-            anonymous = label != TEXT and label not in PROSE and " " not in label
-            if len(places) < (_DISTINCT_CONTAINERS if anonymous else 1):
-                places.append(len(shape))
+            node, places = nodes[child], taken.setdefault(shapes[child], {})
+            anonymous = node.label != TEXT and node.label not in PROSE and " " not in node.label
+            identity = child if anonymous else node.digest
+            if identity not in places and len(places) < _DISTINCT_CONTAINERS:
+                places[identity] = len(shape)
                 shape.append(shapes[child])
-            positions[child] = places[-1]
+            positions[child] = places.get(identity) or max(places.values())
         shapes[number] = tuple(shape)
         children[nodes[number].parent].append(number)
     return shapes, positions

@@ -1,9 +1,9 @@
 """The main text of web pages, by a wrapper that is induced for each host.
 
 Every distinct page of a host is aligned with the host's most common layout, which sorts its blocks
-of text into slots. Wording that stays the same in a slot is template. The slots that vary are
-content, and the article is where most of their text gathers. Adverts and comments vary too, so the
-marks that authors put on such furniture are respected as well.
+of text into slots. Wording that stays the same in a slot, or comes round again and again, is
+template. The slots that vary are content, and the article is where most of their text gathers.
+Adverts and comments can vary too, so the marks that authors put on such furniture count as well.
 
 Pages are parsed once and aligned wherever they lie. Only counts are brought together by host, so
 a host may hold any share of the pages.
@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loamline.llm import dom
+from loamline.llm.articles import article_blocks
 from loamline.llm.corpus import utf8
-from loamline.llm.dom import PROSE, TEXT, Node
+from loamline.llm.dom import TEXT, Node
 from loamline.llm.tasks import Batches, decoded, map_batches, text_chunks
 from loamline.llm.tree_matching import shapes_of, slots_of
 from loamline.llm.urls import host_of
@@ -36,8 +37,8 @@ _MIN_SLOT_SHARE = 0.1
 # Two articles can share a line by chance, so inside one it takes this many pages to be template.
 _MIN_PAGES_IN_ARTICLE = 3
 
-# In the search for the main text, how much more counts in an article element or under a headline.
-_ARTICLE_WEIGHT, _HEADLINE_WEIGHT = 8, 3
+# A slot rotates stock texts if they recur this many times as often as those of the fullest slot.
+_ROTATION_FACTOR = 3
 
 _PARSED = pa.schema(
     {
@@ -62,11 +63,15 @@ _EXTRACTED = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.st
 
 
 class Wrapper(NamedTuple):
-    """A host's distinct pages, its constant wording by slot, and each slot's mean varying text."""
+    """A host's distinct pages, its constant wording by slot, and each slot's mean varying text.
+
+    The ``rotating`` slots draw on a small stock of texts, as adverts and notices do.
+    """
 
     pages: int
     constants: frozenset[tuple[int, int]]
     varying_chars: dict[int, float]
+    rotating: frozenset[int]
 
 
 def extract_main_text(pages: DataFrame, constant_share: float = 0.9) -> DataFrame:
@@ -112,15 +117,17 @@ def _induce_wrappers(parsed: DataFrame, constant_share: float) -> DataFrame:
 
     constant = F.col("users") >= F.greatest(constant_share * F.col("slot_pages"), F.lit(2))
     varying_chars = F.sum(F.when(~constant, F.col("chars")).otherwise(0)) / F.max("slot_pages")
+    summary = F.struct("slot", "constants", "varying_chars", "recurrence")
     described = (
         join_on(wording, slots, ["host", "slot"], "inner")
         .groupBy("host", "slot")
         .agg(
             F.collect_list(F.when(constant, F.col("digest"))).alias("constants"),
             varying_chars.alias("varying_chars"),
+            F.zeroifnull(F.avg(F.when(~constant, F.col("users")))).alias("recurrence"),
         )
         .groupBy("host")
-        .agg(F.collect_list(F.struct("slot", "constants", "varying_chars")).alias("slots"))
+        .agg(F.collect_list(summary).alias("slots"))
     )
     wrapper = F.to_json(F.struct("pages", "slots")).alias("wrapper")
     return described.join(hosts, "host").select("host", "model", wrapper)
@@ -162,7 +169,7 @@ def _extract(batches: Batches) -> Iterator[pa.RecordBatch]:
         nodes, texts = _read_nodes(stored_nodes), text.split("\n")
         slots = slots_of(nodes, model) if model else range(len(nodes))
         content = _content_weights(nodes, slots, _read_wrapper(wrapper))
-        return " ".join(texts[number] for number in _article_blocks(nodes, content))
+        return " ".join(texts[number] for number in article_blocks(nodes, content))
 
     for chunk in text_chunks(batches):
         stored = (chunk[name].to_pylist() for name in ("nodes", "model", "wrapper"))
@@ -184,62 +191,19 @@ def _content_weights(
     in_article = {n for n in constant if nodes[n].in_article}
     if wrapper.pages < _MIN_PAGES_IN_ARTICLE or sum(nodes[n].chars for n in in_article) > varying:
         constant -= in_article
-    blocks = [n for n in blocks if n not in constant]
+    template = constant | _stock_texts(nodes, [n for n in blocks if slots[n] in wrapper.rotating])
+    blocks = [n for n in blocks if n not in template]
     sharing = Counter(slots[n] for n in blocks)
+    usual = {slot: wrapper.varying_chars.get(slot, 0) / count for slot, count in sharing.items()}
+    return {number: usual[slots[number]] or nodes[number].chars for number in blocks}
 
-    def weight(number: int) -> float:
-        usual = wrapper.varying_chars.get(slots[number], 0) / sharing[slots[number]]
-        node = nodes[number]
-        return (usual or node.chars) * (_ARTICLE_WEIGHT if node.in_article else 1)
-
-    return {number: weight(number) for number in blocks}
 
-
-def _article_blocks(nodes: Sequence[Node], content: dict[int, float]) -> list[int]:
-    """Descend into the container with most of the content, leaving the other containers behind.
-
-    Running text beside it stays unless the page has an article element further down, and so does a
-    headline. The descent ends at an article element, or at a body made of several like parts. Such
-    parts count by the root of their number, as a long list of them is likely one of comments.
-    """
-    headlines = [number for number in content if nodes[nodes[number].parent].tag == "h1"]
-    headed = {nodes[nodes[number].parent].parent for number in headlines}
-    alike = Counter((node.parent, node.label) for node in nodes if " " in node.label)
-    weights = [content.get(number, 0.0) for number in range(len(nodes))]
-    has_article = [number in content and node.in_article for number, node in enumerate(nodes)]
-    children: list[list[int]] = [[] for _ in nodes]
-    for number in range(len(nodes) - 1, 0, -1):
-        if number in content or children[number]:
-            parent, label = nodes[number][:2]
-            weights[number] *= _HEADLINE_WEIGHT if number in headed else 1
-            weights[number] /= 1 if _is_prose(nodes[number]) else (alike[parent, label] or 1) ** 0.5
-            weights[parent] += weights[number]
-            has_article[parent] |= has_article[number]
-            children[parent].append(number)
-
-    def kind(number: int) -> tuple:
-        label = nodes[number].label
-        telling = " " in label or label in ("article", "section")
-        return label, None if telling else {nodes[child].label for child in children[number]}
-
-    dropped, at, parts = [False] * len(nodes), 0, [0]
-    while len(parts) == 1 and children[at] and not nodes[at].in_article:
-        main = max(reversed(children[at]), key=weights.__getitem__)
-        parts = [child for child in children[at] if kind(child) == kind(main)]
-        if _is_prose(nodes[main]) or 2 * sum(weights[part] for part in parts) <= weights[at]:
-            break
-        for child in set(children[at]).difference(parts):
-            dropped[child] = has_article[main] or not _is_prose(nodes[child])
-        at = main
-    for number, node in enumerate(nodes):
-        dropped[number] |= dropped[node.parent]
-    if headlines and all(dropped[number] for number in headlines):
-        dropped[max((n for n in headlines if n < at), default=headlines[0])] = False
-    return [number for number in content if not dropped[number]]
-
-
-def _is_prose(node: Node) -> bool:
-    return node.label == TEXT or node.tag in PROSE
+def _stock_texts(nodes: Sequence[Node], rotating: Sequence[int]) -> set[int]:
+    """Headings, items and cells recur by nature. A headline that recurs shows copied articles."""
+    tags = {number: nodes[nodes[number].parent].tag for number in rotating}
+    if "h1" in tags.values():
+        return set()
+    return {number for number, tag in tags.items() if tag in ("div", "p")}
 
 
 def _read_nodes(stored: str) -> list[Node]:
@@ -249,7 +213,11 @@ def _read_nodes(stored: str) -> list[Node]:
 @lru_cache(maxsize=1024)
 def _read_wrapper(stored: str | None) -> Wrapper:
     if stored is None:
-        return Wrapper(1, frozenset(), {})
+        return Wrapper(1, frozenset(), {}, frozenset())
     pages, slots = json.loads(stored).values()
     constants = frozenset((slot["slot"], digest) for slot in slots for digest in slot["constants"])
-    return Wrapper(pages, constants, {slot["slot"]: slot["varying_chars"] for slot in slots})
+    _, usual = max(((slot["varying_chars"], slot["recurrence"]) for slot in slots), default=(0, 1))
+    often = _ROTATION_FACTOR * max(usual, 1)
+    rotating = frozenset(slot["slot"] for slot in slots if slot["recurrence"] >= often)
+    varying_chars = {slot["slot"]: slot["varying_chars"] for slot in slots}
+    return Wrapper(pages, constants, varying_chars, rotating)
