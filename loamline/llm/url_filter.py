@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from loamline.llm.corpus import lot
 from loamline.llm.urls import UrlRule, host_of, longest_rule, path_of
 from loamline.models.logistic import INTERCEPT, fit_logistic, probability
-from loamline.operators.relational import join_on
+from loamline.operators.relational import join_on, never_broadcast
 from loamline.scratch import materialize, measure, side_table
 
 # The number of characters among which one that was never seen is taken to be.
 ALPHABET_SIZE = 256
 
+# At most this many grams, each with one number, are sent to every executor: about 25 MB.
+COMMON_GRAMS = 2**19
+
 _START, _END = "\x02", "\x03"
 _CLASSES = ("accepted", "rejected")
 
@@ -54,27 +57,38 @@ class CharacterModels:
         )
         return cls(grams, side_table(contexts), order)
 
-    def log_ratios(self, urls: DataFrame) -> DataFrame:
+    def log_ratios(self, urls: DataFrame, common_grams: int = COMMON_GRAMS) -> DataFrame:
         """For each ``key`` of ``urls``, how much likelier its ``text`` is as a rejected one.
 
-        ``log_ratio`` is in nats per character. Each distinct gram is smoothed only once.
+        ``log_ratio`` is in nats per character. The grams that make up over one in ``common_grams``
+        of all positions, and so are fewer than that, are broadcast and added up where the URL lies.
+        Only the other positions are shuffled, and none of their grams can be a hot key.
         """
         positions = urls.select("key", _grams_of("text", self.order))
+        uses = positions.groupBy("gram").agg(F.count("*").alias("uses"))
+        ratios, total = measure(self._with_ratios(uses), uses=F.zeroifnull(F.sum("uses")))
+        is_common = F.col("uses") > total["uses"] // common_grams
+        common = F.broadcast(ratios.where(is_common).drop("uses"))
+        rare = never_broadcast(ratios.where(~is_common).drop("uses"))
+        others = positions.join(common, "gram", "left_anti")
+        scored = positions.join(common, "gram").unionByName(others.join(rare, "gram"))
+        return scored.groupBy("key").agg(F.round(F.avg("log_ratio"), 9).alias("log_ratio"))
+
+    def _with_ratios(self, grams: DataFrame) -> DataFrame:
+        """Add the ``log_ratio`` of its last character to each distinct ``gram``."""
         counts = [f"{name}{part}" for name in _CLASSES for part in ("", "_seen", "_kinds")]
         orders = F.sort_array(F.collect_list(F.struct(F.length("ending"), *counts)))
-        distinct = positions.select("gram").distinct()
-        by_gram = (
-            distinct.select("gram", _endings_of("gram", self.order))
-            .select("gram", "ending", _context_of("ending"))
+        ratio = F.log(_smoothed("rejected") / _smoothed("accepted"))
+        return (
+            grams.select("*", _endings_of("gram", self.order))
+            .select("*", _context_of("ending"))
             .join(self.grams, "ending", "left")
             .join(self.contexts, "context", "left")
             .fillna(0)
-            .groupBy("gram")
+            .groupBy(*grams.columns)
             .agg(orders.alias("orders"))
+            .select(*grams.columns, ratio.alias("log_ratio"))
         )
-        ratio = F.log(_smoothed("rejected") / _smoothed("accepted")).alias("log_ratio")
-        scored = positions.join(side_table(by_gram.select("gram", ratio)), "gram")
-        return scored.groupBy("key").agg(F.round(F.avg("log_ratio"), 9).alias("log_ratio"))
 
 
 def judge_urls(

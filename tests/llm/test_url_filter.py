@@ -35,12 +35,14 @@ def plain_log_likelihood(examples, text, order):
     return total / (len(text) + 1)
 
 
-def test_log_ratios_equal_plain_witten_bell_smoothing(spark):
+@pytest.mark.parametrize("common_grams", [1, 30, 1000], ids=["shuffled", "mixed", "broadcast"])
+def test_log_ratios_equal_plain_witten_bell_smoothing(spark, common_grams):
     rejected, accepted = ["abracadabra", "a😀\nb", "aaaa"], ["barbara", "cab", ""]
     examples = [(text, text in rejected) for text in rejected + accepted]
     models = CharacterModels.fit(frame(spark, examples, "text string, label boolean"), order=3)
     texts = [*rejected, *accepted, "unseen", "😀😀abra"]
-    found = models.log_ratios(frame(spark, [*zip(texts, texts)], "key string, text string"))
+    urls = frame(spark, [*zip(texts, texts)], "key string, text string")
+    found = models.log_ratios(urls, common_grams)
     expected = {
         text: plain_log_likelihood(rejected, text, 3) - plain_log_likelihood(accepted, text, 3)
         for text in texts
