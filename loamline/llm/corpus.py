@@ -32,16 +32,21 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return identified(docs).join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
-def lot(key: Column | str) -> Column:
-    """A number from 0 to 1 that looks random but follows from ``key``, so retries agree on it."""
-    return F.shiftrightunsigned(F.xxhash64(key), 11) / float(2**53)
+def lot(key: str, *content: str) -> Column:
+    """A number from 0 to 1 that looks random but follows from ``key``, so retries agree on it.
+
+    Rows without a key draw by their ``content``, since they would otherwise all draw 0.
+    """
+    substitutes = (F.when(F.isnull(key), F.col(name)) for name in content)
+    return F.shiftrightunsigned(F.xxhash64(key, *substitutes), 11) / float(2**53)
 
 
 def bounded_sample(rows: DataFrame, key: str, size: int, population: int) -> DataFrame:
-    """At most ``size`` of ``rows``, of which there are up to ``population``, chosen by ``key``.
+    """At most ``size`` distinct ``rows`` out of up to ``population``, chosen by ``key``.
 
     The choice does not depend on the partitioning. Tasks discard nearly all other rows first, so
     what they return together does not grow with their number.
     """
-    likely = rows.where(lot(key) * population <= 1.2 * size + 32)
-    return likely.orderBy(lot(key), *rows.columns).limit(size)
+    drawn = lot(key, *rows.columns)
+    likely = rows.where(drawn * population <= 1.2 * size + 32).distinct()
+    return likely.orderBy(drawn, *rows.columns).limit(size)

@@ -51,9 +51,9 @@ class LanguageIdentifier:
         """Learn from ``text`` and ``lang``, leaving out rows that lack a label or a letter.
 
         Training sees at most ``max_examples`` documents, shared evenly among the languages and
-        drawn by ``doc_id``, and of each a random stretch of at most ``excerpt_chars``. ``hidden``
-        defaults to two units per language, from 8 to 128. Without any example, every text is
-        undetermined.
+        drawn by ``doc_id`` or, without one, by text. A repeated row is drawn once. Of each it sees
+        a random stretch of at most ``excerpt_chars``. ``hidden`` defaults to two units per
+        language, from 8 to 128. Without any example, every text is undetermined.
         """
         excerpts: dict[str, list[bytes]] = {}
         for language, excerpt in sorted(_examples(docs, max_examples, excerpt_chars)):
@@ -138,13 +138,14 @@ def _examples(docs: DataFrame, max_examples: int, excerpt_chars: int) -> list[Ro
     """A document's lot times the size of its language is about its rank within that language."""
     labelled = docs.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string"))
     sizes = side_table(labelled.groupBy("lang").count())
-    rank = lot("doc_id") * F.col("count")
+    rank = lot("doc_id", "text") * F.col("count")
     start = F.pmod(F.hash("doc_id"), F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1)))
     excerpt = F.substring("text", start + 1, excerpt_chars)
     return (
         labelled.join(sizes, "lang")
         .where(F.when(rank <= max_examples, F.col("text").rlike(r"\p{L}")))
         .select(rank.alias("rank"), "lang", excerpt.alias("excerpt"))
+        .distinct()
         .orderBy("rank", "lang", "excerpt")
         .limit(max_examples)
         .drop("rank")
