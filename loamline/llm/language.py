@@ -2,7 +2,8 @@
 
 A text is laid out in consecutive windows, the network gives every byte a probability for each
 language, and their mean over the whole text is the document's. Because windows are counted from
-the start of each text, no prediction depends on the other rows of its batch.
+the start of each text, no prediction depends on the other rows of its batch. Pooled over a moving
+stretch instead, the same labels show where a text changes its language.
 """
 
 from __future__ import annotations
@@ -18,17 +19,30 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loamline import filesystem
-from loamline.llm.corpus import lot, texts, without
+from loamline.llm.corpus import identified, lot, texts, without
 from loamline.llm.descent import adam
 from loamline.llm.recurrent import PADDING, ByteNetwork
-from loamline.llm.tasks import Batches, map_batches, raw_bytes, text_chunks
+from loamline.llm.tasks import Batches, map_batches, raw_bytes, run_starts, text_chunks
 from loamline.scratch import side_table
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
 
+# A change of language is located to a cell of this many bytes.
+CELL_BYTES = 8
+
+_LETTER = r"\p{L}"
 _TRAINING_LANES, _SCORING_LANES = 64, 1024
 _PREDICTIONS = pa.schema({"doc_id": pa.int64(), "lang_pred": pa.string(), "score": pa.float64()})
+_SEGMENTS = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "lang_pred": pa.string(),
+        "score": pa.float64(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -86,11 +100,25 @@ class LanguageIdentifier:
         """
         return map_batches(texts(docs), self._predict_batches, _PREDICTIONS)
 
+    def segment(self, docs: DataFrame, reach_bytes: int = 96) -> DataFrame:
+        """The stretches of one language that make up each text, with ``lang_pred`` and ``score``.
+
+        They follow each other without gaps, from ``start`` to an exclusive ``end`` in code points.
+        A place belongs to the language that prevails within ``reach_bytes`` on both sides, so a
+        borrowed word starts no stretch. An undetermined text has none. Ties, repeated rows, rows
+        without an id and empty tables are treated as in :meth:`predict`.
+        """
+        reach = reach_bytes // CELL_BYTES
+        return map_batches(texts(docs), self._segment_batches, _SEGMENTS, reach=reach)
+
     def keep_identified(self, docs: DataFrame, min_score: float = 0.4) -> DataFrame:
         """The rows, unchanged, but for ids with a text that is undetermined or scores too low.
 
-        Rows without an id go too.
+        Rows without an id go too. A model that had no labels to learn from cannot doubt any
+        language, and keeps every text that has a letter.
         """
+        if not self.languages:
+            return identified(docs).where(F.col("text").cast("string").rlike(_LETTER))
         unsure = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)
         return without(docs, self.predict(docs).where(unsure))
 
@@ -111,27 +139,63 @@ class LanguageIdentifier:
         for chunk in text_chunks(batches, 2**22):
             shares = np.zeros((len(chunk), len(names)))
             if self.languages:
-                text = chunk["text"].cast(pa.large_binary()).view(pa.large_string())
-                lettered = pc.match_substring_regex(text, r"\pL").to_numpy(zero_copy_only=False)
-                shares[:, 1:] = self._pooled(*raw_bytes(chunk["text"])) * lettered[:, None]
+                content, borders = raw_bytes(chunk["text"])
+                sums, limits = self._sums_by_cell(content, borders, WINDOW_BYTES)
+                means = np.add.reduceat(sums, limits[:-1]) / np.diff(borders).clip(1)[:, None]
+                shares[:, 1:] = means * _has_letter(chunk["text"])[:, None]
             best, scores = names.take(shares.argmax(axis=1)), shares.max(axis=1).round(5)
             yield pa.record_batch([chunk["doc_id"], best, scores], _PREDICTIONS)
 
-    def _pooled(self, content: np.ndarray, borders: np.ndarray) -> np.ndarray:
-        """By text and language, the mean probability of the text's bytes."""
-        lengths = np.diff(borders)
-        counts = lengths // WINDOW_BYTES + 1
-        ends = counts.cumsum()
+    def _segment_batches(self, batches: Batches, reach: int) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            lettered = chunk.filter(_has_letter(chunk["text"]))
+            if self.languages and len(lettered):
+                found = self._stretches(lettered, reach)
+                yield found.filter(pc.less(found["start"], found["end"]))
+
+    def _stretches(self, chunk: pa.RecordBatch, reach: int) -> pa.RecordBatch:
+        """The runs of cells that have the same likeliest language within ``reach`` cells."""
+        content, borders = raw_bytes(chunk["text"])
+        sums, limits = self._sums_by_cell(content, borders, CELL_BYTES)
+        before = np.vstack([np.zeros(len(self.languages)), sums.cumsum(axis=0)])
+        cells = np.flatnonzero(sums.any(axis=1))
+        rows = np.searchsorted(limits, cells, side="right") - 1
+        low, high = np.clip([cells - reach, cells + reach + 1], limits[rows], limits[rows + 1])
+        best = (before[high] - before[low]).argmax(axis=1)
+
+        firsts = run_starts(rows * len(self.languages) + best)
+        cells, rows, best = cells[firsts], rows[firsts], best[firsts]
+        edges = np.r_[borders[rows] + (cells - limits[rows]) * CELL_BYTES, len(content)]
+        scores = (before[np.r_[cells[1:], len(sums)], best] - before[cells, best]) / np.diff(edges)
+        characters = np.r_[0, np.cumsum(content & 0xC0 != 0x80)]
+        starts, ends = characters[[edges[:-1], edges[1:]]] - characters[borders[rows]]
+        names, ids = pa.array(self.languages).take(best), chunk["doc_id"].take(rows)
+        return pa.record_batch([ids, starts, ends, names, scores.round(5)], _SEGMENTS)
+
+    def _sums_by_cell(
+        self, content: np.ndarray, borders: np.ndarray, cell_bytes: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes' probabilities added up by cell and language, and the texts' borders in cells.
+
+        A cell that holds only padding adds up to zero.
+        """
+        lengths, per_window = np.diff(borders), WINDOW_BYTES // cell_bytes
+        ends = (lengths // WINDOW_BYTES + 1).cumsum()
         filled = np.full(ends[-1], WINDOW_BYTES)
         filled[ends - 1] = lengths % WINDOW_BYTES
         windows = np.full((ends[-1], WINDOW_BYTES), PADDING, np.int16)
         windows[np.arange(WINDOW_BYTES) < filled[:, None]] = content
-        sums = [
-            self.network.label(windows[at : at + _SCORING_LANES].T.copy()).sum(axis=0).T
-            for at in range(0, len(windows), _SCORING_LANES)
-        ]
-        totals = np.add.reduceat(np.concatenate(sums, dtype=float), ends - counts)
-        return totals / np.maximum(lengths, 1)[:, None]
+        sums = np.empty((len(windows), per_window, len(self.languages)))
+        for at in range(0, len(windows), _SCORING_LANES):
+            labels = self.network.label(windows[at : at + _SCORING_LANES].T.copy())
+            by_cell = labels.reshape(per_window, cell_bytes, *labels.shape[1:]).sum(axis=1)
+            sums[at : at + _SCORING_LANES] = by_cell.transpose(2, 0, 1)
+        return sums.reshape(-1, len(self.languages)), np.r_[0, ends] * per_window
+
+
+def _has_letter(column: pa.Array) -> np.ndarray:
+    text = column.cast(pa.large_binary()).view(pa.large_string())
+    return pc.match_substring_regex(text, _LETTER).to_numpy(zero_copy_only=False)
 
 
 def _examples(docs: DataFrame, max_examples: int, excerpt_chars: int) -> list[Row]:
@@ -143,7 +207,7 @@ def _examples(docs: DataFrame, max_examples: int, excerpt_chars: int) -> list[Ro
     excerpt = F.substring("text", start + 1, excerpt_chars)
     return (
         labelled.join(sizes, "lang")
-        .where(F.when(rank <= max_examples, F.col("text").rlike(r"\p{L}")))
+        .where(F.when(rank <= max_examples, F.col("text").rlike(_LETTER)))
         .select(rank.alias("rank"), "lang", excerpt.alias("excerpt"))
         .distinct()
         .orderBy("rank", "lang", "excerpt")

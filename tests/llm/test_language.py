@@ -83,6 +83,33 @@ def test_no_language_or_a_single_one(spark, rows, expected):
     assert model.predict(documents(spark, [])).collect() == []
 
 
+def test_a_corpus_without_labels_loses_only_texts_without_a_letter(spark):
+    docs = labelled(spark, [(0, "word", None), (1, "12", None), (2, None, None), (None, "a", None)])
+    kept = LanguageIdentifier.fit(docs).keep_identified(docs)
+    assert kept.collect() == docs.where("doc_id = 0").collect()
+
+
+def test_a_change_of_language_is_located_in_code_points(spark, model):
+    dice = random.Random(3)
+    parts = [made_up_text(dice, language, 400) for language in ("up", "down", "up")]
+    parts[0] = parts[0].replace(" b", " 😀b", 30)
+    found = model.segment(documents(spark, [(0, "".join(parts))])).collect()
+    assert [row.lang_pred for row in found] == ["up", "down", "up"]
+    ends = np.cumsum([*map(len, parts)]).tolist()
+    assert [row.end for row in found] == pytest.approx(ends, abs=24) and found[-1].end == ends[-1]
+    assert [row.start for row in found] == [0, *(row.end for row in found[:-1])]
+    assert all(0.8 < row.score <= 1 for row in found)
+
+
+def test_stretches_of_odd_rows(spark, model):
+    texts = [(0, None), (1, ""), (2, "12"), (3, "abcdefaé"), (3, "abcdefaé"), (None, "fed " * 16)]
+    docs = documents(spark, texts)
+    found, whole = model.segment(docs).collect(), model.predict(docs).collect()[3:]
+    assert [row[:4] for row in found] == [(3, 0, 8, "up"), (3, 0, 8, "up"), (None, 0, 64, "down")]
+    assert [row.score for row in found] == pytest.approx([row.score for row in whole], abs=2e-5)
+    assert model.segment(documents(spark, [])).collect() == []
+
+
 def test_held_out_accuracy(spark, medium_dir):
     truth = dict(queries.read_documents(spark, medium_dir).select("doc_id", "lang").collect())
     found = queries.document_languages(spark, medium_dir).collect()
