@@ -174,12 +174,19 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _fold_copies(rows: DataFrame, k: int) -> DataFrame:
-    """Let the ``k + 1`` smallest ids of equal vectors stand for them all.
+    """Let the ``k + 1`` smallest ids of equal vectors stand for them all, each of them once.
 
     No result changes, since the others lose every tie. Tasks fold their rows before the shuffle.
     """
-    place = F.dense_rank().over(Window.partitionBy(F.xxhash64("value"), "value").orderBy("id"))
-    return rows.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+    copies = Window.partitionBy("digest", "value").orderBy("id")
+    return (
+        rows.withColumn("digest", F.xxhash64("value"))
+        .withColumn("place", F.dense_rank().over(copies))
+        .where(F.col("place") <= k + 1)
+        .withColumn("is_repeat", F.lag("id").over(copies).eqNullSafe(F.col("id")))
+        .where(~F.col("is_repeat"))
+        .select("id", "value")
+    )
 
 
 def _centre_and_scale(rows: DataFrame) -> tuple[np.ndarray, float]:

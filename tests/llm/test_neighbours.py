@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from loamline.llm import queries
 from loamline.llm.cells import deal_into_cells
-from loamline.llm.neighbours import CrossPolytopeHash, NeighbourIndex, hadamard
-from tests.llm.corpora import with_clashing_columns
+from loamline.llm.neighbours import CrossPolytopeHash, NeighbourIndex, _fold_copies, hadamard
+from tests.llm.corpora import plan_of, with_clashing_columns
 from tests.samples import frame
 
 
@@ -68,6 +68,13 @@ def test_no_other_rows_give_no_neighbours(spark, rows):
     assert NeighbourIndex.build(table(spark, rows)).search(table(spark, rows)).collect() == []
 
 
+def test_copies_and_repeated_rows_are_folded_in_one_shuffle(spark):
+    rows = [(n % 5, [1.0, 2.0]) for n in range(300)] + [(0, [3.0]), (0, [3.0])]
+    folded = _fold_copies(frame(spark, rows, "id long, value array<float>"), k=1)
+    assert plan_of(folded).count("Exchange hashpartitioning") == 1
+    assert sorted(folded.collect()) == [(0, [1, 2]), (0, [3]), (1, [1, 2])]
+
+
 def test_a_crowded_bucket_is_split_and_every_probe_still_meets_every_entry_once(spark):
     def side(count):
         return spark.range(count).select("id", F.lit(0).alias("value"), F.lit([7]).alias("buckets"))
