@@ -23,6 +23,7 @@ from loamline.llm.tasks import Batches, binary_array, map_batches, text_chunks
 from loamline.llm.tokens import ID_TYPE, Vocabulary
 from loamline.scratch import materialize, side_table
 
+_IDENTITY = ("doc_id", "start", "digest")
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -97,11 +98,14 @@ def pack(pieces: DataFrame, window: int = 1024) -> DataFrame:
 
     ``pieces`` has ``doc_id``, ``start`` and a ``length`` from 1 to ``window``; other columns are
     carried along. Sequences are numbered and filled without gaps from 0. Pieces of equal length
-    are ordered by id and start, so the partitioning does not matter.
+    are ordered by id and start, so the partitioning does not matter. For those without an id, a
+    column ``ids`` or ``ids_crc32`` takes its place, so that they do not crowd one task.
     """
     carried = F.struct("*").alias("piece")
     rows = pieces.drop("sequence_id", "offset").select("doc_id", "start", "length", carried)
-    rows = materialize(rows, compression="zstd")
+    content = (f"piece.{name}" for name in ("ids", "ids_crc32") if name in pieces.columns)
+    digest = F.when(F.isnull("doc_id"), F.xxhash64("start", *content))
+    rows = materialize(rows.withColumn("digest", digest), compression="zstd")
     counts = dict(rows.groupBy("length").count().collect())
     columns = np.array([*plan_best_fit(counts, window)], np.int64).reshape(-1, 6).T
     plan = rows.sparkSession.createDataFrame(pa.table([*columns], [*Placement._fields]))
@@ -170,11 +174,11 @@ def _rank_within_length(rows: DataFrame, counts: Mapping[int, int], window: int)
     """
     by_length = (4 * math.isqrt(counts.get(length, 0)) for length in range(window + 1))
     lanes = F.get(F.expr(f"array({', '.join(map(str, by_length))})"), F.col("length").cast("int"))
-    rows = rows.withColumn("lane", F.pmod(F.xxhash64("doc_id", "start"), lanes))
+    rows = rows.withColumn("lane", F.pmod(F.xxhash64(*_IDENTITY), lanes))
     up_to_here = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     sizes = rows.groupBy("length", "lane").count()
     earlier = sizes.select("length", "lane", (up_to_here - F.col("count")).alias("earlier"))
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("doc_id", "start"))
+    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy(*_IDENTITY))
     ranked = rows.withColumn("in_lane", in_lane).join(side_table(earlier), ["length", "lane"])
     return ranked.withColumn("rank", F.col("earlier") + F.col("in_lane") - 1)
 

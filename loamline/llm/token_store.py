@@ -94,7 +94,7 @@ class TokenStore:
         self,
         docs: DataFrame,
         vocabulary: Vocabulary,
-        max_shards: int | None = None,
+        shard_documents: int = 2**19,
         dictionary_bytes: int = 110 * 1024,
         sample_documents: int = 2000,
         sample_document_bytes: int = 4096,
@@ -103,17 +103,22 @@ class TokenStore:
         """Encode every row and write the store, into a folder that is new or empty.
 
         The dictionary is trained on at most ``sample_documents`` short documents, of at most
-        ``sample_document_bytes`` each. ``max_shards`` defaults to the shuffle partitions. A null
-        text counts as empty. Rows without an id come first, and rows that share one are all stored,
-        in the order of their frames. Other columns are ignored. No rows give an empty store.
+        ``sample_document_bytes`` each. There is a shard for each shuffle partition, and more where
+        those would hold over ``shard_documents`` each. A null text counts as empty. Rows without an
+        id come first, in as many shards as they need. They, and rows that share an id, are all
+        stored, in the order of their frames' checksums. Other columns are ignored. No rows give an
+        empty store.
         """
         spark, folder = self.spark, filesystem.qualified(self.spark, self.path)
         if any(filesystem.child_names(spark, folder)):
             raise FileExistsError(f"A token store needs a new folder: {self.path}")
         rows = texts(docs)
-        count = rows.count()
-        max_shards = max_shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        cuts = _shard_cuts(rows, count, min(max_shards, math.ceil(count / _MIN_SHARD_DOCUMENTS)))
+        count, with_id = rows.agg(F.count("*"), F.count("doc_id")).first()
+        even_share = math.ceil(count / int(spark.conf.get("spark.sql.shuffle.partitions")))
+        per_shard = min(max(even_share, _MIN_SHARD_DOCUMENTS), shard_documents)
+        cuts = _shard_cuts(rows, with_id, math.ceil(with_id / per_shard))
+        leading = math.ceil((count - with_id) / per_shard)
+        shards = leading + len(cuts) + 1
 
         id_type = "<u2" if vocabulary.largest_id() < 2**16 else "<u4"
         short = rows.where(F.length("text") <= sample_document_bytes)
@@ -127,8 +132,7 @@ class TokenStore:
         frames = map_batches(
             rows, _compress, _FRAMES, vocabulary=vocabulary, codec=codec, cuts=cuts, level=level
         )
-        by_shard = frames.repartitionById(len(cuts) + 1, "shard")
-        in_order = by_shard.sortWithinPartitions("doc_id", "frame")
+        in_order = _into_shards(frames, shards, leading)
         index = map_batches(in_order, _write_shard, _INDEX, folder=folder, codec=codec)
         index.write.parquet(f"{folder}/index")
 
@@ -138,7 +142,7 @@ class TokenStore:
             "vocabulary_sha256": vocabulary.sha256,
             "id_type": id_type,
             "end_id": vocabulary.end_id,
-            "shard_starts": [0, *accumulate(tokens.get(shard, 0) for shard in range(len(cuts)))],
+            "shard_starts": [0, *accumulate(tokens.get(shard, 0) for shard in range(shards - 1))],
         }
         filesystem.write_bytes(spark, f"{folder}/manifest.json", json.dumps(manifest).encode())
 
@@ -170,6 +174,17 @@ def _shard_cuts(rows: DataFrame, count: int, shards: int) -> np.ndarray:
     return np.unique(ordered[_IDS_SAMPLED_PER_SHARD::_IDS_SAMPLED_PER_SHARD])
 
 
+def _into_shards(frames: DataFrame, shards: int, leading: int) -> DataFrame:
+    """One sorted partition per shard. The ``leading`` ones divide the rows without an id."""
+    checksum = F.crc32("frame")
+    by_checksum = F.when(F.isnull("doc_id"), F.shiftright(checksum * leading, 32).cast("int"))
+    return (
+        frames.withColumn("shard", by_checksum.otherwise(F.col("shard") + leading))
+        .repartitionById(shards, "shard")
+        .sortWithinPartitions("doc_id", checksum, "frame")
+    )
+
+
 def _train(samples: list[bytes], size: int) -> bytes:
     """Samples that are too few to train on serve as the dictionary themselves."""
     try:

@@ -108,6 +108,17 @@ def test_sequences_hold_every_id_once(spark, vocabulary, plain_ids):
     assert Counter(again) == Counter(packed.select(*place).collect())
 
 
+def test_pieces_without_an_id_are_placed_by_their_content(spark):
+    unnamed = {"doc_id": F.lit(None).cast("long"), "start": F.lit(0), "length": F.lit(4)}
+    pieces = spark.range(400).toDF("ids_crc32").withColumns(unnamed)
+    placed, again = (
+        sorted(pack(rows, window=8).select("sequence_id", "offset", "ids_crc32").collect())
+        for rows in (pieces, pieces.repartition(5))
+    )
+    assert [row[:2] for row in placed] == [(n // 2, n % 2 * 4) for n in range(400)]
+    assert placed == again
+
+
 def test_a_piece_longer_than_the_window_is_refused(spark):
     with pytest.raises(ValueError, match="from 1 to 8"):
         pack(frame(spark, [(1, 0, 9)], "doc_id long, start long, length long"), window=8)
@@ -135,6 +146,21 @@ def test_the_store_survives_failed_tasks_and_reads_back_in_order(
     assert short.shard.nunique() > 1 and short["size"].sum() < 0.75 * 2 * short.n_tokens.sum()
 
 
+def test_shards_stay_small_however_many_rows_there_are_or_lack_an_id(
+    spark, vocabulary, plain_ids, tmp_path
+):
+    rows = [(n if n % 3 else None, f"text number {n}") for n in range(1200)]
+    store = TokenStore(spark, str(tmp_path))
+    store.write(documents(spark, rows), vocabulary, shard_documents=100)
+    sizes = Counter(row.shard for row in store.index().collect())
+    assert len(sizes) == 12 and max(sizes.values()) <= 150
+
+    found = store.read().orderBy("start").collect()
+    assert [row.doc_id for row in found] == [None] * 400 + [n for n, _ in rows if n]
+    assert sorted(ids_of(row.ids) for row in found) == sorted(plain_ids(text) for _, text in rows)
+    assert [row.start for row in found[1:]] == np.cumsum([r.n_tokens for r in found[:-1]]).tolist()
+
+
 def test_damage_and_a_foreign_dictionary_are_noticed(spark, vocabulary, tmp_path):
     store, docs = TokenStore(spark, str(tmp_path)), documents(spark, [(1, "one short text")])
     store.write(docs, vocabulary)
