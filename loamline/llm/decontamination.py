@@ -33,6 +33,9 @@ _FILTER_CELLS = 2**20
 # Word counts are smoothed as if this many more words had been seen, once each.
 _UNSEEN_WORDS = 2**16
 
+# Any number of items may share a passage. A document that holds it takes as many rows as they need.
+_SUSPECTS_PER_ROW = 256
+
 _ITEMS = pa.schema(
     {"item_id": pa.int64(), "words": pa.list_(pa.int64()), "grams": pa.list_(pa.int64())}
 )
@@ -53,9 +56,10 @@ _LEAKS = pa.schema(
 class Criteria:
     """What makes a seed, and what makes a leak.
 
-    A seed has ``seed_words`` words, a surprisal of ``seed_bits``, and at most ``seed_items`` items
-    that share it. Every item has its ``min_seeds`` best n-grams as seeds in any case, unless it is
-    too short or commonplace as a whole to be one seed.
+    A seed has ``seed_words`` words and a surprisal of ``seed_bits``, however many items share it.
+    Every item has its ``min_seeds`` best n-grams as seeds in any case, unless it is too short or
+    commonplace as a whole to be one seed. So that a stock phrase cannot crowd out its own words, it
+    also has the ``min_seeds`` best of those that at most ``seed_items`` items share.
 
     A leak scores as much as an exact copy of the share ``min_similarity`` of the item. That share
     is taken as at least ``min_words``, or all words if there are fewer, and at most ``sure_words``.
@@ -95,10 +99,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Crite
     band = F.floor((F.col("position") - F.col("place")) / F.col("item_words"))
     passages = hits.join(seeds, "gram").groupBy("doc_id", "item")
     passages = passages.agg(F.sort_array(F.collect_set(band)).alias("bands"))
+    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("item", "item_id"))
     suspects = (
         passages.join(side_table(items.drop("grams")), "item")
-        .groupBy("doc_id")
+        .withColumn("part", F.ceil(turn / _SUSPECTS_PER_ROW))
+        .groupBy("doc_id", "part")
         .agg(F.collect_set(F.struct("item_id", "words", "bands")).alias("suspects"))
+        .drop("part")
     )
     paired = rows.join(side_table(suspects), "doc_id")
     return map_batches(paired, _align_suspects, _LEAKS, criteria=criteria).distinct()
@@ -162,8 +169,11 @@ def _choose_seeds(items: DataFrame, rows: DataFrame, criteria: Criteria) -> Data
         .agg(F.count_distinct("item").alias("sharing"))
         .where(F.col("sharing") > criteria.seed_items)
     )
-    rank = F.row_number().over(in_item.orderBy("sharing", F.desc("bits"), "place"))
-    rare = F.col("sharing").isNull() & (F.col("bits") >= criteria.seed_bits)
+    rank = F.least(
+        F.row_number().over(in_item.orderBy(F.desc("bits"), "place")),
+        F.row_number().over(in_item.orderBy("sharing", F.desc("bits"), "place")),
+    )
+    rare = F.col("bits") >= criteria.seed_bits
     return (
         grams.where(F.col("gram").isNotNull() & (F.col("item_bits") >= criteria.seed_bits))
         .join(side_table(stock_phrases), "gram", "left")
@@ -215,16 +225,26 @@ def _find_seeds(batches: Batches, wanted: Broadcast, size: int) -> Iterator[pa.R
 
 
 def _align_suspects(batches: Batches, criteria: Criteria) -> Iterator[pa.RecordBatch]:
-    """A band is the stretch, as long as the item, in which a seed would have the item begin."""
+    """A band is the stretch, as long as the item, in which a seed would have the item begin.
+
+    Items that differ only in words that the document lacks align alike, and are aligned once.
+    """
 
     def leaks(doc_id: int, text: str, suspects: pa.ListScalar) -> Iterator[tuple]:
         words = Words.of([text])
-        padded = np.r_[0, words.hashes, 0]
+        padded, aligned = np.r_[0, words.hashes, 0], {}
         for suspect in suspects:
             item, bands = (suspect[name].values.to_numpy() for name in ("words", "bands"))
             places = (bands[:, None] - 1) * len(item) + np.arange(4 * len(item))
-            score, row, start, end = smith_waterman(item, padded.take(places + 1, mode="clip"))
-            if score >= criteria.required_score(len(item)):
+            passages = padded.take(places + 1, mode="clip")
+            present, required = np.isin(item, passages), criteria.required_score(len(item))
+            if MATCH * present.sum() < required:
+                continue
+            key = np.where(present, item, 0).tobytes(), bands.tobytes()
+            if key not in aligned:
+                aligned[key] = smith_waterman(item, passages)
+            score, row, start, end = aligned[key]
+            if score >= required:
                 span = words.starts[places[row, start]], words.ends[places[row, end - 1]]
                 yield doc_id, suspect["item_id"].as_py(), score / (MATCH * len(item)), *span
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loamline import scratch
-from loamline.llm.decontamination import drop_contaminated, find_leaks, smith_waterman
+from loamline.llm.decontamination import Criteria, drop_contaminated, find_leaks, smith_waterman
 from loamline.llm.words import Words
 from tests.llm.corpora import documents, prose, with_clashing_columns
 from tests.samples import frame
@@ -79,6 +79,31 @@ def test_copies_and_edited_copies_are_found_and_clean_texts_are_not(
     assert all(0.5 < r.similarity < 1 if r.item_id == 2 else r.similarity == 1 for r in found)
 
 
+@pytest.mark.parametrize("sharing", [9, 600])
+def test_a_passage_is_found_however_many_items_share_it(spark, sharing):
+    dice = random.Random(0)
+    passage = prose(dice, 100)
+    items = [f"{passage} {prose(dice, 10, letters='vwxyz')}" for _ in range(sharing)]
+    excerpts = (" ".join(passage.split()[40:end]) for end in (53, 52))
+    texts = [f"{prose(dice, 50)} {passage} {prose(dice, 50)}", items[5], *excerpts]
+    docs, tests = documents(spark, [*enumerate(texts)]), benchmark(spark, [*enumerate(items)])
+
+    found = sorted(find_leaks(docs, tests).collect())
+    assert [row[:2] for row in found] == [*np.ndindex(3, sharing)]
+    assert {texts[0][row.start : row.end] for row in found[:sharing]} == {passage}
+    assert [row[:2] for row in found if row.similarity == 1] == [(1, 5)]
+
+
+def test_an_item_without_rare_words_keeps_its_best_seeds_when_others_share_them(spark):
+    dice = random.Random(0)
+    passage, questions = prose(dice, 30), [prose(dice, 8, letters="vwxyz") for _ in range(9)]
+    common = " ".join(reversed(" ".join(questions * 5).split()))
+    tests = benchmark(spark, [(n, f"{passage} {text}") for n, text in enumerate(questions)])
+    docs = documents(spark, [(0, passage), (1, common)])
+    kept = drop_contaminated(docs, tests, Criteria(seed_bits=100))
+    assert [row.doc_id for row in kept.collect()] == [1]
+
+
 def test_empty_tables(spark):
     docs, items = [(1, "some words of a document")], [(1, "some words of a document")]
     assert find_leaks(documents(spark, []), benchmark(spark, items)).collect() == []
