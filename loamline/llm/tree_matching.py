@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 from loamline.llm.dom import PROSE, TEXT, Node
@@ -54,10 +54,25 @@ def slots_of(nodes: Sequence[Node], model: str) -> list[int]:
             pairings[node.parent] = match(shapes[node.parent], above)[1] if above else {}
         place = pairings[node.parent].get(position)
         partners.append(above[place] if place else None)
-        slots.append(zlib.crc32(f"{place} {node.label}".encode(), slots[node.parent]))
+        slots.append(_slot(slots[node.parent], place, node.label))
     return slots
 
 
+def text_slots(shape: str, model: str) -> set[int]:
+    """What :func:`slots_of` gives for the blocks of text on any page of this ``shape``, as JSON."""
+
+    def within(own: Shape, partner: Shape | None, slot: int) -> Iterator[int]:
+        if own[0] == TEXT:
+            yield slot
+        pairing = match(own, partner)[1] if partner else {}
+        for position, child in enumerate(own[1:], 1):
+            place = pairing.get(position)
+            below = partner[place] if place else None
+            yield from within(child, below, _slot(slot, place, child[0]))
+
+    return set(within(_read_shape(shape), _read_shape(model), 0))
+
+
 @lru_cache(maxsize=2**14)
 def match(one: Shape, other: Shape) -> tuple[int, dict[int, int]]:
     """The most nodes that can be paired level by level and in order, and the children so paired."""
@@ -83,6 +98,10 @@ def match(one: Shape, other: Shape) -> tuple[int, dict[int, int]]:
     return 1 + best[-1][-1], pairs
 
 
+def _slot(parent_slot: int, place: int | None, label: str) -> int:
+    return zlib.crc32(f"{place} {label}".encode(), parent_slot)
+
+
 @lru_cache(maxsize=1024)
 def _read_shape(model: str) -> Shape:
     def frozen(shape: list) -> Shape:

@@ -6,7 +6,8 @@ template. The slots that vary are content, and the article is where most of thei
 Adverts and comments can vary too, so the marks that authors put on such furniture count as well.
 
 Pages are parsed once and aligned wherever they lie. Only counts are brought together by host, so
-a host may hold any share of the pages.
+a host may hold any share of the pages. Every slot is judged, however few pages have it. A page is
+given only the slots of its own layout, so its wrapper does not grow with the host.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import json
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from operator import add
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,14 +28,11 @@ from loamline.llm.articles import article_blocks
 from loamline.llm.corpus import utf8
 from loamline.llm.dom import TEXT, Node
 from loamline.llm.tasks import Batches, decoded, map_batches, text_chunks
-from loamline.llm.tree_matching import shapes_of, slots_of
+from loamline.llm.tree_matching import shapes_of, slots_of, text_slots
 from loamline.llm.urls import host_of
 from loamline.operators.relational import join_on
 from loamline.scratch import materialize, side_table
 
-# A wrapper knows the slots on at least this share of its host's pages, which bounds its size.
-_MIN_SLOT_SHARE = 0.1
-
 # Two articles can share a line by chance, so inside one it takes this many pages to be template.
 _MIN_PAGES_IN_ARTICLE = 3
 
@@ -59,19 +58,24 @@ _WORDING = pa.schema(
         "opens_slot": pa.bool_(),
     }
 )
+_PLACES = pa.schema(
+    {"host": pa.string(), "layout": pa.int64(), "layout_pages": pa.int64(), "slot": pa.int64()}
+)
 _EXTRACTED = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 
 
-class Wrapper(NamedTuple):
-    """A host's distinct pages, its constant wording by slot, and each slot's mean varying text.
+class Slot(NamedTuple):
+    """The distinct pages with a slot, its constant wording, and its mean varying text.
 
-    The ``rotating`` slots draw on a small stock of texts, as adverts and notices do.
+    ``layout_varying_chars`` is the varying text of the commonest layout with this slot. A
+    ``rotating`` slot draws on a small stock of texts, as adverts and notices do.
     """
 
-    pages: int
-    constants: frozenset[tuple[int, int]]
-    varying_chars: dict[int, float]
-    rotating: frozenset[int]
+    pages: int = 1
+    constants: frozenset[int] = frozenset()
+    varying_chars: float = 0
+    layout_varying_chars: float = 0
+    rotating: bool = False
 
 
 def extract_main_text(pages: DataFrame, constant_share: float = 0.9) -> DataFrame:
@@ -90,14 +94,15 @@ def extract_main_text(pages: DataFrame, constant_share: float = 0.9) -> DataFram
     )
     parsed = materialize(map_batches(rows, _parse_pages, _PARSED), compression="zstd")
     wrappers = _induce_wrappers(parsed.where(F.col("host") != ""), constant_share)
-    wrapped = join_on(parsed.drop("shape"), side_table(wrappers), ["host"], "left")
+    keyed = parsed.withColumn("layout", F.xxhash64("shape")).drop("shape")
+    wrapped = join_on(keyed, side_table(wrappers), ["host", "layout"], "left")
     return map_batches(wrapped, _extract, _EXTRACTED)
 
 
 def _induce_wrappers(parsed: DataFrame, constant_share: float) -> DataFrame:
-    """For each host with several distinct pages, its ``model`` shape and ``wrapper`` as JSON."""
+    """The ``model`` and ``wrapper``, as JSON, for each layout of a host with several pages."""
     distinct = materialize(parsed.select("host", "shape", "nodes").distinct(), compression="zstd")
-    layouts = distinct.groupBy("host", "shape").count()
+    layouts = materialize(distinct.groupBy("host", "shape").count(), compression="zstd")
     commonest = F.min(F.struct(-F.col("count"), F.length("shape"), "shape"))["shape"]
     hosts = layouts.groupBy("host").agg(commonest.alias("model"), F.sum("count").alias("pages"))
     hosts = side_table(hosts.where(F.col("pages") > 1))
@@ -111,26 +116,55 @@ def _induce_wrappers(parsed: DataFrame, constant_share: float) -> DataFrame:
             F.count_if("opens_slot").alias("openers"),
         )
     )
-    slots = wording.groupBy("host", "slot").agg(F.sum("openers").alias("slot_pages"))
-    slots = join_on(slots, hosts, ["host"], "inner").drop("model")
-    slots = side_table(slots.where(F.col("slot_pages") >= _MIN_SLOT_SHARE * F.col("pages")))
-
-    constant = F.col("users") >= F.greatest(constant_share * F.col("slot_pages"), F.lit(2))
-    varying_chars = F.sum(F.when(~constant, F.col("chars")).otherwise(0)) / F.max("slot_pages")
-    summary = F.struct("slot", "constants", "varying_chars", "recurrence")
-    described = (
+    layouts = join_on(layouts, hosts, ["host"], "inner")
+    layouts = layouts.select("host", F.xxhash64("shape").alias("layout"), "count", "shape", "model")
+    slots = _describe_slots(wording, constant_share)
+    places = join_on(map_batches(layouts, _list_slots, _PLACES), slots, ["host", "slot"], "inner")
+    wrappers = _gather_wrappers(materialize(places))
+    return join_on(layouts.drop("count", "shape"), wrappers, ["host", "layout"], "inner")
+
+
+def _describe_slots(wording: DataFrame, constant_share: float) -> DataFrame:
+    """What each slot holds, on all the pages of its host that have it."""
+    slots = side_table(wording.groupBy("host", "slot").agg(F.sum("openers").alias("pages")))
+    constant = F.col("users") >= F.greatest(constant_share * F.col("pages"), F.lit(2))
+    varying_chars = F.sum(F.when(~constant, F.col("chars")).otherwise(0)) / F.max("pages")
+    return side_table(
         join_on(wording, slots, ["host", "slot"], "inner")
         .groupBy("host", "slot")
         .agg(
+            F.max("pages").alias("pages"),
             F.collect_list(F.when(constant, F.col("digest"))).alias("constants"),
             varying_chars.alias("varying_chars"),
             F.zeroifnull(F.avg(F.when(~constant, F.col("users")))).alias("recurrence"),
         )
-        .groupBy("host")
-        .agg(F.collect_list(summary).alias("slots"))
     )
-    wrapper = F.to_json(F.struct("pages", "slots")).alias("wrapper")
-    return described.join(hosts, "host").select("host", "model", wrapper)
+
+
+def _gather_wrappers(places: DataFrame) -> DataFrame:
+    """Each layout's slots. A slot is compared with those of the commonest layout that has it.
+
+    So a small section is measured against itself, and a page that lacks its article against the
+    pages that have one.
+    """
+    layouts = places.groupBy("host", "layout", "layout_pages").agg(
+        F.collect_list("slot").alias("slots"),
+        F.aggregate(F.sort_array(F.collect_list("varying_chars")), F.lit(0.0), add).alias("chars"),
+        F.max(F.struct("varying_chars", "recurrence"))["recurrence"].alias("recurrence"),
+    )
+    usual = (
+        layouts.withColumn("slot", F.explode("slots"))
+        .groupBy("host", "slot")
+        .agg(F.max(F.struct("layout_pages", "chars", "recurrence")).alias("usual"))
+    )
+    often = _ROTATION_FACTOR * F.greatest("usual.recurrence", F.lit(1))
+    return side_table(
+        join_on(places, side_table(usual), ["host", "slot"], "inner")
+        .withColumn("layout_varying_chars", F.col("usual.chars"))
+        .withColumn("rotating", F.col("recurrence") >= often)
+        .groupBy("host", "layout")
+        .agg(F.to_json(F.collect_list(F.struct("slot", *Slot._fields))).alias("wrapper"))
+    )
 
 
 def _parse_pages(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -164,6 +198,15 @@ def _list_wording(batches: Batches) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([*map(list, zip(*rows))], _WORDING)
 
 
+def _list_slots(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """One row per layout and slot of text."""
+    for block in (batch.slice(at, 256) for batch in batches for at in range(0, len(batch), 256)):
+        layouts = zip(*block.to_pydict().values())
+        rows = [(*key, slot) for *key, shape, model in layouts for slot in text_slots(shape, model)]
+        if rows:
+            yield pa.record_batch([*map(list, zip(*rows))], _PLACES)
+
+
 def _extract(batches: Batches) -> Iterator[pa.RecordBatch]:
     def main_text(text: str, stored_nodes: str, model: str | None, wrapper: str | None) -> str:
         nodes, texts = _read_nodes(stored_nodes), text.split("\n")
@@ -178,24 +221,29 @@ def _extract(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _content_weights(
-    nodes: Sequence[Node], slots: Sequence[int], wrapper: Wrapper
+    nodes: Sequence[Node], slots: Sequence[int], wrapper: dict[int, Slot]
 ) -> dict[int, float]:
     """The blocks that are not template, each weighted by the text that its slot usually holds.
 
-    Where less varies on a host than stays the same inside its article, its pages are near copies,
+    Where less varies in a layout than stays the same inside its article, its pages are near copies,
     and the article is no template.
     """
     blocks = [n for n, node in enumerate(nodes) if node.label == TEXT and not node.furniture]
-    varying = sum(wrapper.varying_chars.values())
-    constant = {n for n in blocks if varying and (slots[n], nodes[n].digest) in wrapper.constants}
+    known = {n: wrapper.get(slots[n]) or Slot() for n in blocks}
+    constant = {
+        n for n in blocks if known[n].layout_varying_chars and nodes[n].digest in known[n].constants
+    }
     in_article = {n for n in constant if nodes[n].in_article}
-    if wrapper.pages < _MIN_PAGES_IN_ARTICLE or sum(nodes[n].chars for n in in_article) > varying:
-        constant -= in_article
-    template = constant | _stock_texts(nodes, [n for n in blocks if slots[n] in wrapper.rotating])
+    same_chars = sum(nodes[n].chars for n in in_article)
+    constant -= {
+        n
+        for n in in_article
+        if known[n].pages < _MIN_PAGES_IN_ARTICLE or same_chars > known[n].layout_varying_chars
+    }
+    template = constant | _stock_texts(nodes, [n for n in blocks if known[n].rotating])
     blocks = [n for n in blocks if n not in template]
     sharing = Counter(slots[n] for n in blocks)
-    usual = {slot: wrapper.varying_chars.get(slot, 0) / count for slot, count in sharing.items()}
-    return {number: usual[slots[number]] or nodes[number].chars for number in blocks}
+    return {n: known[n].varying_chars / sharing[slots[n]] or nodes[n].chars for n in blocks}
 
 
 def _stock_texts(nodes: Sequence[Node], rotating: Sequence[int]) -> set[int]:
@@ -211,13 +259,6 @@ def _read_nodes(stored: str) -> list[Node]:
 
 
 @lru_cache(maxsize=1024)
-def _read_wrapper(stored: str | None) -> Wrapper:
-    if stored is None:
-        return Wrapper(1, frozenset(), {}, frozenset())
-    pages, slots = json.loads(stored).values()
-    constants = frozenset((slot["slot"], digest) for slot in slots for digest in slot["constants"])
-    _, usual = max(((slot["varying_chars"], slot["recurrence"]) for slot in slots), default=(0, 1))
-    often = _ROTATION_FACTOR * max(usual, 1)
-    rotating = frozenset(slot["slot"] for slot in slots if slot["recurrence"] >= often)
-    varying_chars = {slot["slot"]: slot["varying_chars"] for slot in slots}
-    return Wrapper(pages, constants, varying_chars, rotating)
+def _read_wrapper(stored: str | None) -> dict[int, Slot]:
+    slots = {slot.pop("slot"): slot for slot in json.loads(stored or "[]")}
+    return {n: Slot(**own | {"constants": frozenset(own["constants"])}) for n, own in slots.items()}

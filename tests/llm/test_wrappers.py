@@ -1,5 +1,6 @@
 """Parsing, tree matching and the main text of made-up sites."""
 
+import json
 import random
 
 import pytest
@@ -7,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loamline.llm import dom
-from loamline.llm.tree_matching import match
+from loamline.llm.tree_matching import match, shapes_of, slots_of, text_slots
 from loamline.llm.wrappers import extract_main_text
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.samples import frame
@@ -67,6 +68,15 @@ def test_tree_matching_keeps_order_and_prefers_the_larger_subtree():
     assert match(("body", story, ("footer",), ("nav",)), model) == (5, {1: 3, 2: 4})
 
 
+@settings(deadline=None)
+@given(*[st.lists(st.sampled_from(["x", "<p>", "<div>", "<div class=a>", "</div>", "<li>"]))] * 2)
+def test_the_slots_of_a_page_follow_from_its_shape(page, model_page):
+    nodes, model_nodes = (dom.parse("".join(parts))[0] for parts in (page, model_page))
+    shape, model = (json.dumps(shapes_of(tree)[0][0]) for tree in (nodes, model_nodes))
+    slots = zip(nodes, slots_of(nodes, model))
+    assert text_slots(shape, model) == {slot for node, slot in slots if node.label == dom.TEXT}
+
+
 def test_every_layout_gives_its_articles_even_among_copies(spark):
     dice, pages, articles = random.Random(0), [], []
     for host, layout in SITES.items():
@@ -80,6 +90,28 @@ def test_every_layout_gives_its_articles_even_among_copies(spark):
     assert extracted(spark, [(n, *page) for n, page in enumerate(pages)]) == articles
 
 
+def test_a_small_section_is_as_clean_on_a_large_host_as_on_its_own(spark):
+    dice, pages = random.Random(0), []
+    stock = [prose(dice, 8) for _ in range(2)]
+
+    def section(hosts, count, layout, ending=()):
+        for number in range(count):
+            title, body = prose(dice, 4), prose(dice, 40)
+            html = layout.format(title, body, stock[number % 2])
+            pages.extend((host, html, " ".join([title, body, *ending])) for host in hosts)
+
+    shop = "<div class=ware><h1>{0}</h1><p>{1}<p>Prices include tax</p><div class=k>{2}</div></div>"
+    quote = "<article><h1>{0}</h1><p>{1}</p><pre>Said by both</pre></article>"
+    section(["large"], 200, "<p>Welcome</p><div class=post><h1>{0}</h1><p>{1}</div>")
+    section(["large", "shop"], 8, shop)
+    section(["large", "help"], 2, "<div class=help><h1>{0}</h1><p>{1}<p>Call us any time</div>")
+    section(["large", "quotes"], 2, quote, ["Said by both"])
+    pages.append(("large", "<p>Welcome</p>", ""))
+
+    rows = [(n, f"http://{host}.example/{n}", html) for n, (host, html, _) in enumerate(pages)]
+    assert extracted(spark, rows) == [article for *_, article in pages]
+
+
 def test_an_article_that_all_pages_of_a_host_share_is_no_template(spark):
     def page(number):
         shared = "<h1>Title</h1><p>The very same long story"
