@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -44,6 +45,8 @@ from loamline.llm.tasks import (
 from loamline.llm.tokens import ID_TYPE, Vocabulary
 from loamline.sources.file_tasks import open_folder
 
+log = logging.getLogger(__name__)
+
 MAGIC = b"LOAMTOK1"
 
 _MIN_SHARD_DOCUMENTS = 256
@@ -103,17 +106,21 @@ class TokenStore:
         """Encode every row and write the store, into a folder that is new or empty.
 
         The dictionary is trained on at most ``sample_documents`` short documents, of at most
-        ``sample_document_bytes`` each. There is a shard for each shuffle partition, and more where
-        those would hold over ``shard_documents`` each. A null text counts as empty. Rows without an
-        id come first, in as many shards as they need. They, and rows that share an id, are all
-        stored, in the order of their frames' checksums. Other columns are ignored. No rows give an
-        empty store.
+        ``sample_document_bytes`` each. Where those are too few, the openings of longer ones fill
+        up. There is a shard for each shuffle partition, and more where those would hold over
+        ``shard_documents`` each. A null text counts as empty. Rows without an id come first, in as
+        many shards as they need. They, and rows that share an id, are all stored, in the order of
+        their frames' checksums. Other columns are ignored. No rows give an empty store.
         """
         spark, folder = self.spark, filesystem.qualified(self.spark, self.path)
         if any(filesystem.child_names(spark, folder)):
             raise FileExistsError(f"A token store needs a new folder: {self.path}")
         rows = texts(docs)
-        count, with_id = rows.agg(F.count("*"), F.count("doc_id")).first()
+        is_short = F.length("text").between(1, sample_document_bytes)
+        is_long = F.length("text") > sample_document_bytes
+        count, with_id, short, long = rows.agg(
+            F.count("*"), F.count("doc_id"), F.count_if(is_short), F.count_if(is_long)
+        ).first()
         even_share = math.ceil(count / int(spark.conf.get("spark.sql.shuffle.partitions")))
         per_shard = min(max(even_share, _MIN_SHARD_DOCUMENTS), shard_documents)
         cuts = _shard_cuts(rows, with_id, math.ceil(with_id / per_shard))
@@ -121,10 +128,11 @@ class TokenStore:
         shards = leading + len(cuts) + 1
 
         id_type = "<u2" if vocabulary.largest_id() < 2**16 else "<u4"
-        short = rows.where(F.length("text") <= sample_document_bytes)
-        sample = bounded_sample(short, "doc_id", sample_documents, count)
-        sample = map_batches(sample, _serialize, _SAMPLES, vocabulary=vocabulary, id_type=id_type)
-        arrays = sorted(sample.toArrow()["ids"].to_pylist())
+        arrays = _sample_ids(rows.where(is_short), sample_documents, short, vocabulary, id_type)
+        if long and (lacking := sample_documents - len(arrays)):
+            opening = F.substring("text", 1, sample_document_bytes)
+            openings = rows.where(is_long).withColumn("text", opening)
+            arrays += _sample_ids(openings, lacking, long, vocabulary, id_type)
         codec = Codec(_train(arrays, dictionary_bytes), id_type)
         filesystem.write_bytes(spark, f"{folder}/dictionary", codec.dictionary)
         filesystem.make_folder(spark, f"{folder}/shards")
@@ -185,11 +193,21 @@ def _into_shards(frames: DataFrame, shards: int, leading: int) -> DataFrame:
     )
 
 
+def _sample_ids(
+    rows: DataFrame, size: int, count: int, vocabulary: Vocabulary, id_type: str
+) -> list[bytes]:
+    """The serialized ids of at most ``size`` out of ``count`` rows."""
+    sample = bounded_sample(rows, "doc_id", size, count)
+    sample = map_batches(sample, _serialize, _SAMPLES, vocabulary=vocabulary, id_type=id_type)
+    return sorted(sample.toArrow()["ids"].to_pylist())
+
+
 def _train(samples: list[bytes], size: int) -> bytes:
     """Samples that are too few to train on serve as the dictionary themselves."""
     try:
         return zstandard.train_dictionary(size, samples, k=256, d=6).as_bytes()
-    except zstandard.ZstdError:
+    except zstandard.ZstdError as error:
+        log.warning("No dictionary could be trained on %d samples: %s", len(samples), error)
         return bytes(8) + b"".join(samples)[:size]
 
 

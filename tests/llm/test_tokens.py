@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -161,6 +162,29 @@ def test_shards_stay_small_however_many_rows_there_are_or_lack_an_id(
     assert [row.start for row in found[1:]] == np.cumsum([r.n_tokens for r in found[:-1]]).tolist()
 
 
+@pytest.mark.parametrize("short", [0, 40, 150])
+def test_the_dictionary_gets_a_full_sample_however_few_documents_are_short(
+    spark, vocabulary, plain_ids, tmp_path, monkeypatch, caplog, short
+):
+    dice, train = random.Random(0), Mock(wraps=token_store._train)
+    monkeypatch.setattr(token_store, "_train", train)
+    rows = [(n, prose(dice, 5 if n < short else 150, letters="abcé語")) for n in range(1000)]
+    store = TokenStore(spark, str(tmp_path))
+    sizes = {"dictionary_bytes": 2048, "sample_documents": 100, "sample_document_bytes": 512}
+    store.write(documents(spark, rows), vocabulary, **sizes)
+
+    samples, _ = train.call_args.args
+    assert len(samples) == 100 and sum(len(ids) < 250 for ids in samples) == min(short, 100)
+    assert "No dictionary" not in caplog.text
+    found = store.read().orderBy("start").collect()
+    assert [ids_of(row.ids) for row in found] == [plain_ids(text) for _, text in rows]
+
+
+def test_a_dictionary_that_cannot_be_trained_is_logged(caplog):
+    assert token_store._train([], 2048) == bytes(8)
+    assert "No dictionary could be trained on 0 samples" in caplog.text
+
+
 def test_damage_and_a_foreign_dictionary_are_noticed(spark, vocabulary, tmp_path):
     store, docs = TokenStore(spark, str(tmp_path)), documents(spark, [(1, "one short text")])
     store.write(docs, vocabulary)
