@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import hashlib
 import io
+import os
 import posixpath
 import sys
+import zlib
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -118,6 +121,11 @@ def open_parquet(filesystem: pa.fs.FileSystem, path: str) -> Iterator[pq.Parquet
             raise CorruptFile(repr(error)) from error
 
 
+def is_mounted(folder: str) -> bool:
+    """Whether a folder that is qualified with its Hadoop scheme is reached as a local path."""
+    return folder.startswith("file:")
+
+
 def open_folder(folder: str) -> tuple[pa.fs.FileSystem, str]:
     """Arrow's file system and path for a folder that is qualified with its Hadoop scheme."""
     scheme, _, rest = folder.partition(":")
@@ -126,14 +134,40 @@ def open_folder(folder: str) -> tuple[pa.fs.FileSystem, str]:
     return pa.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
 
 
-def list_files(_: Batches, folder: str, recursive: bool) -> Iterator[pa.RecordBatch]:
-    """The name and size of every file in the folder, empty and hidden ones included."""
+def list_files(
+    numbers: Batches, folder: str, recursive: bool, shares: int
+) -> Iterator[pa.RecordBatch]:
+    """The name and size of every file in the numbered shares, empty and hidden ones included.
+
+    Each name falls into one of ``shares``. A mounted folder is streamed, and only the files of a
+    share are asked for their size. Of any other storage, Arrow gives only a whole listing.
+    """
     filesystem, root = open_folder(folder)
-    entries = filesystem.get_file_info(pa.fs.FileSelector(root, recursive=recursive))
-    for start in range(0, len(entries), _BATCH_FILES):
-        files = [entry for entry in entries[start : start + _BATCH_FILES] if entry.is_file]
-        names = [file.path.removeprefix(f"{root}/") for file in files]
-        yield pa.record_batch([names, [file.size for file in files]], LISTING)
+
+    def share_of(name: str) -> int:
+        return zlib.crc32(name.encode()) % shares
+
+    def streamed(share: int, prefix: str = "") -> Iterator[tuple[str, int]]:
+        with os.scandir(f"{root}/{prefix}".encode()) as entries:
+            for entry in entries:
+                name = prefix + entry.name.decode()
+                # A gateway may rename its temporary file while the folder is being listed.
+                with suppress(FileNotFoundError):
+                    if recursive and entry.is_dir():
+                        yield from streamed(share, f"{name}/")
+                    elif share_of(name) == share and entry.is_file():
+                        yield name, entry.stat().st_size
+
+    def listed(share: int) -> Iterator[tuple[str, int]]:
+        for entry in filesystem.get_file_info(pa.fs.FileSelector(root, recursive=recursive)):
+            name = entry.path.removeprefix(f"{root}/")
+            if share_of(name) == share and entry.is_file:
+                yield name, entry.size
+
+    for share in (number for batch in numbers for number in batch["id"].to_pylist()):
+        files = streamed(share) if is_mounted(folder) else listed(share)
+        while found := list(islice(files, _BATCH_FILES)):
+            yield pa.record_batch([*map(list, zip(*found))], LISTING)
 
 
 def hash_files(files: Batches, folder: str) -> Iterator[pa.RecordBatch]:

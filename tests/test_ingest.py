@@ -4,6 +4,7 @@ import logging
 from collections import Counter
 from contextlib import nullcontext
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -67,6 +68,33 @@ def test_a_large_file_of_the_declared_types_bypasses_arrow(spark, site, monkeypa
     assert intake.counters["records_total"] == intake.readings.count() == landing.MIN_NATIVE_ROWS
 
 
+def test_large_files_are_scanned_in_batches_and_none_is_lost(spark, site, monkeypatch):
+    names = [f"{number}.parquet" for number in range(6)]
+    for name in names:
+        (site[0] / name).write_bytes(samples.gateway_file(EVENING))
+    read = Mock(wraps=landing.read_what_is_readable)
+    monkeypatch.setattr(landing, "read_what_is_readable", read)
+    monkeypatch.setattr(landing, "MIN_NATIVE_ROWS", 1)
+    monkeypatch.setattr(landing, "FILES_PER_SCAN", 1)
+    intake = LandingFolder(spark, site[1][0]).ingest(Ledger(spark, site[1][1]).names())
+    sizes = [len(call.args[1]) for call in read.call_args_list]
+    assert max(sizes) < sum(sizes) == len(names)
+    assert sorted(row.source_file for row in intake.readings.collect()) == names
+
+
+def test_several_tasks_list_a_folder_and_name_each_file_once(spark, site):
+    sizes = {f"{n}.parquet": n for n in range(50)} | {".hidden": 1, "a/é +%": 2, "a/b/deep": 3}
+    (site[0] / "a" / "b").mkdir(parents=True)
+    (site[0] / "dangling").symlink_to(site[0] / "gone")
+    for name, size in sizes.items():
+        (site[0] / name).write_bytes(bytes(size))
+    for recursive in (True, False):
+        tasks = LandingFolder(spark, site[1][0], recursive)._listing.rdd.glom().collect()
+        expected = [file for file in sizes.items() if recursive or "/" not in file[0]]
+        assert sorted(sum(tasks, [])) == sorted(expected)
+        assert len(tasks) == spark.sparkContext.defaultParallelism
+
+
 def test_a_cell_that_cannot_be_converted_becomes_null_and_its_file_is_accepted(spark, site):
     columns = {
         "sensor_id": pa.array([b"s", b"\xff", b"s"]),
