@@ -117,3 +117,18 @@ def test_archived_rows_count_once_and_late_ones_are_added(spark, tmp_path):
     store.append(rows((1, 9.0)))
     history.archive_before(date(2025, 6, 2))
     assert summaries() == [undated, ("archive", 3, 1, 4, 1, 9), recent]
+
+
+def test_a_resumed_release_compares_again_only_if_another_version_is_live(spark, tmp_path):
+    store = VersionedStore(spark, str(tmp_path))
+    rows = transform(readings(spark, humidity({1: 1.0})))
+    run = partial(release, store, "new", lambda: rows)
+    written = []
+    for _ in range(2):
+        run_until("compared", run)
+        written.append(set(tmp_path.glob("comparisons/new/*.parquet")))
+    assert written[0] and written[0] == written[1]
+
+    store.stage("other", rows)
+    store.publish("other")
+    assert [row.added_rows for row in run().collect()] == [0]
