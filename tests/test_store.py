@@ -273,3 +273,18 @@ def test_a_repeated_trend_refresh_changes_nothing(spark, tmp_path):
         assert len(restated) == 7
         trend = [row.rolling_7d for row in table.read().orderBy("date").collect()]
         assert trend == [1, 1.5, 2, 2.5, 3, 3.5, 4, 5, 6, 7, 8]
+
+
+def test_sensor_folders_are_written_without_hadoop_and_only_once_all_tasks_succeed(spark, filled):
+    store = filled(BY_SENSOR)
+    before = data_files(store)
+    assert len(before) == 5 and all("arrow" in pq.read_metadata(f).created_by for f in before)
+
+    value = F.when(F.col("value") == 5, F.raise_error("executor lost")).otherwise(F.col("value"))
+    with pytest.raises(Exception, match="executor lost"):
+        store.append(store.read().withColumn("value", value), rebalance=False)
+    assert data_files(store) == before
+
+    store.append(frame(spark, ROWS * 3, COLUMNS).repartition(4), rebalance=False)
+    assert values(store.read()) == values(spark.read.parquet(store.path))
+    assert values(store.read()) == sorted([1, 2, 3, 4, 5] * 4)
