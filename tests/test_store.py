@@ -288,3 +288,11 @@ def test_sensor_folders_are_written_without_hadoop_and_only_once_all_tasks_succe
     store.append(frame(spark, ROWS * 3, COLUMNS).repartition(4), rebalance=False)
     assert values(store.read()) == values(spark.read.parquet(store.path))
     assert values(store.read()) == sorted([1, 2, 3, 4, 5] * 4)
+
+
+def test_a_sensor_day_of_many_batches_is_one_file(spark, filled, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    store, rows = filled(BY_SENSOR, []), frame(spark, ROWS * 20, COLUMNS)
+    store.append(rows.coalesce(1), rebalance=False)
+    assert [pq.read_metadata(file).num_row_groups > 1 for file in data_files(store)] == [True] * 5
+    assert_same_rows(store.read(), rows)
