@@ -100,7 +100,8 @@ def process_batch(
         constants = {name: F.lit(value) for name, value in (labels or {}).items()}
         processed = derive_columns(prepared, rules).withColumns(constants)
         store = Store(processed.sparkSession, processed_dir, processed.schema, layout)
-        store.insert_new(processed, READING_KEY, extent=with_local_time(prepared, rules.clock))
+        extent = with_local_time(prepared, rules.clock)
+        store.insert_new(processed, READING_KEY, extent, gathered=True)
     return row_count
 
 

@@ -105,7 +105,7 @@ def deliveries(readings: DataFrame, cuts: Sequence[str]) -> Iterator[DataFrame]:
     spark = readings.sparkSession
     folder = scratch.new_folder(spark, "replay")
     readings.withColumn("delivery", _delivery_number(cuts)).write.partitionBy("delivery").parquet(
-        f"{folder.path}/waiting"
+        f"{folder.path}/waiting", compression="zstd"
     )
     filesystem.make_folder(spark, f"{folder.path}/feed")
     for number in range(len(cuts) + 1):
