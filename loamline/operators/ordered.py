@@ -139,7 +139,7 @@ def scan(rows: DataFrame, slices: Slices, **measures: Measure) -> DataFrame:
     """Add one new column for each measure. The result is cheap to read more than once."""
     own = {n: m.over(m.value, slices.within, Window.currentRow) for n, m in measures.items()}
     at_end = F.isnotnull(_SLICE) & F.lead(_SLICE).over(slices.within).isNull()
-    scanned = materialize(slices.assign(rows).withColumns({**own, _AT_END: at_end}))
+    scanned = materialize(slices.assign(rows).withColumns({**own, _AT_END: at_end}), "zstd")
 
     piece, carries = F.struct(*slices.piece), {name: f"_inherited_{name}" for name in measures}
     inherited = scanned.where(_AT_END).select(
