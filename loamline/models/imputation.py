@@ -28,7 +28,8 @@ def impute(timed: DataFrame, rules: Rules, hidden: Column | None = None) -> Data
     rows = materialize(
         timed.where(rules.min_value().isNotNull()).withColumns(
             {"hour_no": hour_number(F.col("instant")), "wanted": wanted}
-        )
+        ),
+        "zstd",
     )
     hours = rows.groupBy(*SERIES, "hour_no").agg(
         F.avg(F.when(rules.in_range(value) & ~F.col("wanted"), value)).alias("sound"),

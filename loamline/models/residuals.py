@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamline.functions.times import LocalClock, hour_number
+from loamline.operators.relational import join_on
 from loamline.schema import SERIES
 from loamline.scratch import materialize, side_table
 
@@ -20,7 +21,9 @@ def with_fleet_swing(hours: DataFrame) -> DataFrame:
     ``sound`` is the hour's mean of trustworthy values, if any. The level is its mean over the
     series, and the swing is how far the series of the type stand above their levels in that hour.
     """
-    hours = materialize(hours.withColumn("level", F.avg("sound").over(Window.partitionBy(*SERIES))))
+    hours = materialize(hours, "zstd")
+    levels = side_table(hours.groupBy(*SERIES).agg(F.avg("sound").alias("level")))
+    hours = join_on(hours, levels, SERIES, "left")
     fleet_hour = ["reading_type", "hour_no"]
     swing = F.coalesce(F.avg(F.col("sound") - F.col("level")), F.lit(0.0))
     swings = side_table(hours.groupBy(*fleet_hour).agg(swing.alias("fleet_swing")))
