@@ -42,5 +42,5 @@ def robust_series_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that are extreme for their own series, by median and median deviation."""
     rules = read_rules(spark, data_dir, ranges=False)
     values = calibrated_values(spark, data_dir, rules).select(*READING_KEY, "value_calibrated")
-    found = robust.series_outliers(materialize(values), rules.sigmas)
+    found = robust.series_outliers(materialize(values, "zstd"), rules.sigmas)
     return found.select(*values.columns, "series_median", "series_mad", "robust_z")
