@@ -14,8 +14,10 @@ from loamline.operators.enrich import with_date
 from loamline.plans import maintenance
 from loamline.plans.trend_table import TrendTable
 from loamline.queries import storage, storage_sql
+from loamline.sinks import small_files
 from tests.comparing import assert_same_rows, run_sql
 from tests.samples import ODD_TEXTS, frame, readings
+from tests.test_scale import plan_of
 
 COLUMNS = "sensor_id string, reading_type string, date date, value double"
 KEY = ("sensor_id", "reading_type", "date")
@@ -38,6 +40,19 @@ def filled(spark, tmp_path):
     return make
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of the rows that stores write during a test."""
+    plans, write = [], Store._write
+
+    def recording(store, rows, mode):
+        plans.append(plan_of(rows))
+        write(store, rows, mode)
+
+    monkeypatch.setattr(Store, "_write", recording)
+    return plans
+
+
 def values(rows):
     return sorted(row.value for row in rows.collect())
 
@@ -296,3 +311,35 @@ def test_a_sensor_day_of_many_batches_is_one_file(spark, filled, settings):
     store.append(rows.coalesce(1), rebalance=False)
     assert [pq.read_metadata(file).num_row_groups > 1 for file in data_files(store)] == [True] * 5
     assert_same_rows(store.read(), rows)
+
+
+def test_many_sensor_folders_take_no_second_shuffle_and_no_central_listing(
+    spark, filled, written_plans
+):
+    rows = spark.range(24_000, numPartitions=2).selectExpr(
+        "CAST(least(id, 1100) AS STRING) AS sensor_id",
+        "'t' AS reading_type",
+        "IF(id % 7 = 0, NULL, DATE '2025-06-02') AS date",
+        "CAST(id AS DOUBLE) AS value",
+    )
+    store = filled(BY_SENSOR, [])
+    store.overwrite_partitions(rows, gathered=True)
+    assert "Exchange" not in written_plans[-1]
+    assert not store.read().inputFiles()
+    assert_same_rows(store.read(), rows)
+
+
+def test_tasks_read_sensor_folders_as_spark_does(spark, filled, monkeypatch, settings):
+    settings("spark.sql.parquet.outputTimestampType", "INT96")
+    odd = [(text, text, day, 1.0) for text in (*ODD_TEXTS, None) for day in (MONDAY, None)]
+    times = "TIMESTAMP '2025-06-03 01:02:03.000004' AS at", "TIMESTAMP_NTZ '0001-01-01' AS local"
+    wider = frame(spark, ROWS, COLUMNS).selectExpr("*", *times)
+    store = Store(spark, filled(BY_SENSOR, odd).path, wider.schema, BY_SENSOR)
+    store.overwrite_partitions(wider)
+    (min(data_files(store)).parent / "_SUCCESS").touch()
+    expected = store.read().toArrow(), store.read([TUESDAY, None]).toArrow()
+
+    monkeypatch.setattr(small_files, "FEW_FOLDERS", 0)
+    for rows, wanted in zip((store.read(), store.read(iter([TUESDAY, None]))), expected):
+        assert not rows.inputFiles()
+        assert_same_rows(rows, wanted)
