@@ -343,3 +343,24 @@ def test_tasks_read_sensor_folders_as_spark_does(spark, filled, monkeypatch, set
     for rows, wanted in zip((store.read(), store.read(iter([TUESDAY, None]))), expected):
         assert not rows.inputFiles()
         assert_same_rows(rows, wanted)
+
+
+def test_a_large_batch_is_stored_and_rewritten_without_a_shuffle(spark, filled, written_plans):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(20_000 * cores, numPartitions=3 * cores).selectExpr(
+        "CAST(id % 100 AS STRING) AS sensor_id",
+        "'t' AS reading_type",
+        "date_from_unix_date(CAST(nullif(id % 3, 0) AS INT)) AS date",
+        "CAST(id AS DOUBLE) AS value",
+    )
+    store, before = filled(rows=[]), spark.conf.getAll
+    store.append(rows)
+    assert len(data_files(store)) <= 3 * cores
+    untouched = data_files(store, "date=1970-01-02")
+
+    replaced = F.expr("sensor_id = '7' AND NOT date <=> DATE '1970-01-02'")
+    changes = rows.where(replaced).withColumn("value", F.lit(-1.0)).distinct()
+    store.upsert(changes, KEY)
+    assert not any("Exchange" in plan for plan in written_plans[-2:])
+    assert_same_rows(store.read(), rows.where(~replaced).union(changes))
+    assert untouched < data_files(store) and spark.conf.getAll == before
