@@ -16,6 +16,7 @@ from loamline.operators.ordered import probe
 from loamline.rules import Rules
 from loamline.schema import READINGS_SCHEMA
 from loamline.sinks.buckets import SensorBuckets
+from loamline.sinks.open_files import unsorted
 from loamline.sources.uniform import HOWEVER_LATE
 
 
@@ -104,9 +105,8 @@ def deliveries(readings: DataFrame, cuts: Sequence[str]) -> Iterator[DataFrame]:
     """
     spark = readings.sparkSession
     folder = scratch.new_folder(spark, "replay")
-    readings.withColumn("delivery", _delivery_number(cuts)).write.partitionBy("delivery").parquet(
-        f"{folder.path}/waiting", compression="zstd"
-    )
+    numbered = unsorted(readings.withColumn("delivery", _delivery_number(cuts)))
+    numbered.write.partitionBy("delivery").parquet(f"{folder.path}/waiting", compression="zstd")
     filesystem.make_folder(spark, f"{folder.path}/feed")
     for number in range(len(cuts) + 1):
         if filesystem.exists(spark, f"{folder.path}/waiting/delivery={number}"):
