@@ -61,6 +61,8 @@ class TieredHistory:
         value, rows = F.col("value_calibrated"), F.col("row_count")
         archived = self._archive.read(dates)
         counted = archived.select(*SERIES_DAY, F.explode("data_files").alias("data_file"))
+        # Spark would move an anti join ahead of the aggregate, and shuffle every reading for it.
+        marks = never_broadcast(counted.withColumn("is_counted", F.lit(True)))
         uncounted = (
             self._detail.read_with_files(dates)
             .groupBy(*SERIES_DAY, "data_file")
@@ -71,7 +73,8 @@ class TieredHistory:
                 F.min(value).alias("min_value"),
                 F.max(value).alias("max_value"),
             )
-            .join(never_broadcast(counted), counted.columns, "left_anti")
+            .join(marks, counted.columns, "left")
+            .where(F.isnull("is_counted"))
             .withColumn("data_files", F.array("data_file"))
         )
         return (
