@@ -6,13 +6,21 @@ the calendar and a busy sensor weighs no more than a quiet one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamline.functions.times import LocalClock, hour_number
 from loamline.operators.relational import join_on
-from loamline.schema import SERIES
-from loamline.scratch import materialize, side_table
+from loamline.schema import SERIES, SERIES_DAY
+from loamline.scratch import materialize, measure, side_table
+
+# A task adds up and sorts the hours of about this many readings in memory.
+ROWS_PER_TASK = 750_000
+
+_SERIES_HOUR = (*SERIES_DAY, "hour_no")
+_FLEET_HOUR = ["reading_type", "hour_no"]
 
 
 def with_fleet_swing(hours: DataFrame) -> DataFrame:
@@ -24,10 +32,7 @@ def with_fleet_swing(hours: DataFrame) -> DataFrame:
     hours = materialize(hours, "zstd")
     levels = side_table(hours.groupBy(*SERIES).agg(F.avg("sound").alias("level")))
     hours = join_on(hours, levels, SERIES, "left")
-    fleet_hour = ["reading_type", "hour_no"]
-    swing = F.coalesce(F.avg(F.col("sound") - F.col("level")), F.lit(0.0))
-    swings = side_table(hours.groupBy(*fleet_hour).agg(swing.alias("fleet_swing")))
-    return hours.join(swings, fleet_hour)
+    return hours.join(_fleet_swings(hours), _FLEET_HOUR)
 
 
 def hourly_residuals(flagged: DataFrame, clock: LocalClock) -> DataFrame:
@@ -35,19 +40,63 @@ def hourly_residuals(flagged: DataFrame, clock: LocalClock) -> DataFrame:
 
     Also gives the hour's ``row_count``, ``anomalous_share`` and ``lowest`` value.
     """
-    value, anomalous = F.col("value_calibrated"), F.col("anomalous_reading")
-    instant = F.col("instant")
-    hours = flagged.groupBy(
-        *SERIES, clock.date(instant).alias("date"), hour_number(instant).alias("hour_no")
-    ).agg(
-        F.count("*").alias("row_count"),
-        F.avg(anomalous.cast("int")).alias("anomalous_share"),
-        F.min(value).alias("lowest"),
-        F.avg(value).alias("mean"),
-        F.avg(F.when(~anomalous, value)).alias("sound"),
-    )
+    series = flagged.groupBy(F.xxhash64(*SERIES).alias("hash")).count()
+    series, found = measure(series, rows=F.zeroifnull(F.sum("count")))
+    cores = flagged.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, found["rows"] // ROWS_PER_TASK + 1)
+    busy = [row.hash for row in series.where(F.col("count") > ROWS_PER_TASK / 8).collect()]
+
+    hours = _hourly_means(_subtotals(flagged, clock, busy).repartition(tasks, *SERIES))
+    whole = Window.unboundedPreceding, Window.unboundedFollowing
+    # In time order the hours compress well, both in their table and in the next shuffle.
+    in_order = Window.partitionBy(*SERIES).orderBy("hour_no", "date").rowsBetween(*whole)
+    hours = materialize(hours.withColumn("level", F.avg("sound").over(in_order)), "zstd")
     # One shuffle by series serves this window and those of the callers.
-    hours = with_fleet_swing(hours).repartition(*SERIES)
+    hours = hours.repartition(tasks, *SERIES).join(_fleet_swings(hours), _FLEET_HOUR)
     own = F.col("mean") - F.col("fleet_swing")
     same_time_of_day = Window.partitionBy(*SERIES, F.pmod("hour_no", 24))
     return hours.withColumn("residual", own - F.median(own).over(same_time_of_day))
+
+
+def _fleet_swings(hours: DataFrame) -> DataFrame:
+    swing = F.coalesce(F.avg(F.col("sound") - F.col("level")), F.lit(0.0))
+    return side_table(hours.groupBy(*_FLEET_HOUR).agg(swing.alias("fleet_swing")))
+
+
+def _subtotals(flagged: DataFrame, clock: LocalClock, busy: Sequence[int]) -> DataFrame:
+    """Every reading as a subtotal of its hour, but added up in the series whose hash is ``busy``.
+
+    Most series report about once an hour, so adding them up before a shuffle would only spill.
+    """
+    value, instant = F.col("value_calibrated"), F.col("instant")
+    rows = flagged.select(
+        *SERIES,
+        clock.date(instant).alias("date"),
+        hour_number(instant).alias("hour_no"),
+        "anomalous_reading",
+        F.lit(1).alias("row_count"),
+        value.isNotNull().cast("int").alias("value_count"),
+        value.alias("total"),
+        value.alias("lowest"),
+    )
+    is_busy = F.xxhash64(*SERIES).isin(list(busy))
+    sums = [F.sum(name).alias(name) for name in ("row_count", "value_count", "total")]
+    by_hour = rows.where(is_busy).groupBy(*_SERIES_HOUR, "anomalous_reading")
+    return rows.where(~is_busy).unionByName(by_hour.agg(*sums, F.min("lowest").alias("lowest")))
+
+
+def _hourly_means(subtotals: DataFrame) -> DataFrame:
+    anomalous, rows = F.col("anomalous_reading"), F.col("row_count")
+
+    def mean(among: Column) -> Column:
+        total, count = (F.sum(F.when(among, F.col(name))) for name in ("total", "value_count"))
+        return F.try_divide(total, count)
+
+    judged = F.sum(F.when(anomalous.isNotNull(), rows))
+    return subtotals.groupBy(*_SERIES_HOUR).agg(
+        F.sum(rows).alias("row_count"),
+        (F.sum(rows * anomalous.cast("int")) / judged).alias("anomalous_share"),
+        F.min("lowest").alias("lowest"),
+        mean(F.lit(True)).alias("mean"),
+        mean(~anomalous).alias("sound"),
+    )
