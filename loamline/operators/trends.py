@@ -71,10 +71,13 @@ def restate_trends(stored: DataFrame, changed: DataFrame, days: int) -> DataFram
     """
     columns = (*SERIES_DAY, "row_count", "daily_avg")
     history = stored.join(changed, list(SERIES), "left_semi")
-    unchanged = history.join(changed, list(SERIES_DAY), "left_anti")
-    daily = unchanged.select(*columns, F.lit(False).alias("changed")).unionByName(
+    versions = history.select(*columns, F.lit(False).alias("changed")).unionByName(
         changed.select(*columns, F.lit(True).alias("changed"))
     )
+    # This window shares its shuffle and its sort with that of the trend.
+    same_day = Window.partitionBy(*SERIES).orderBy("date").rangeBetween(0, 0)
+    current = F.col("changed") == F.bool_or("changed").over(same_day)
+    daily = versions.withColumn("current", current).where("current")
     return (
         rolling_trend(daily, days)
         .withColumn("restated", F.bool_or("changed").over(observed_days(days)))
