@@ -24,14 +24,19 @@ SLICES_PER_PARTITION = 8
 MAX_SLICES = 2**15
 PROBES_PER_SLICE = 16
 
+# A task sorts this many rows in memory. Larger tables get more tasks than the session's partitions.
+ROWS_PER_TASK = 1_000_000
+
 _GROUP_HASH, _SLICE, _AT_END = "_group_hash", "_slice", "_at_end"
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def probe(rows: DataFrame) -> DataFrame:
     """A bounded random sample of ``rows``, just large enough for :meth:`Slices.fit`."""
-    wanted = _slice_count(rows) * PROBES_PER_SLICE
-    return rows.sample(wanted / max(rows.count(), wanted), seed=0)
+    count, usual = rows.count(), _slice_count(rows)
+    multiple = count * SLICES_PER_PARTITION // (usual * ROWS_PER_TASK) + 1
+    wanted = min(usual * multiple, MAX_SLICES) * PROBES_PER_SLICE
+    return rows.sample(wanted / max(count, wanted), seed=0)
 
 
 @dataclass(frozen=True)
@@ -51,12 +56,16 @@ class Slices:
         """Cut at evenly spaced ``probes``.
 
         The cuts balance the work but cannot change a result. So the probes may come from a
-        cheaper table that is spread alike, such as the raw rows in place of the clean ones.
+        cheaper table that is spread alike, such as the raw rows in place of the clean ones. The
+        more probes there are, the more slices they give.
         """
+        usual = _slice_count(probes)
+        multiple = F.greatest(F.round(F.count("*") / (usual * PROBES_PER_SLICE)), F.lit(1))
+        slices = F.least(usual * multiple, F.lit(MAX_SLICES))
         position = F.struct(_hash_of(group).alias(_GROUP_HASH), *order)
         ranked = probes.agg(
             F.sort_array(F.collect_list(position)).alias("positions"),
-            F.ceil(F.count("*") / _slice_count(probes)).alias("spacing"),
+            F.ceil(F.count("*") / slices).alias("spacing"),
         ).select("spacing", F.posexplode("positions").alias("rank", "position"))
         chosen = ranked.where((F.col("rank") > 0) & (F.col("rank") % F.col("spacing") == 0))
         cuts = chosen.select(F.to_json("position", _JSON_OPTIONS), f"position.{_GROUP_HASH}")
@@ -84,6 +93,13 @@ class Slices:
             rows = rows.withColumn(_SLICE, number * 2 + passed)
         return rows.drop("_position")
 
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """:meth:`assign` the rows, and add tasks if the session has too few for these slices."""
+        rows = self.assign(rows)
+        if len(self.cuts) < _slice_count(rows):
+            return rows
+        return rows.repartition(len(self.cuts) // SLICES_PER_PARTITION + 1, *self.piece)
+
     @property
     def piece(self) -> tuple[str, ...]:
         """The columns that identify one slice of one group."""
@@ -139,7 +155,7 @@ def scan(rows: DataFrame, slices: Slices, **measures: Measure) -> DataFrame:
     """Add one new column for each measure. The result is cheap to read more than once."""
     own = {n: m.over(m.value, slices.within, Window.currentRow) for n, m in measures.items()}
     at_end = F.isnotnull(_SLICE) & F.lead(_SLICE).over(slices.within).isNull()
-    scanned = materialize(slices.assign(rows).withColumns({**own, _AT_END: at_end}), "zstd")
+    scanned = materialize(slices.deal(rows).withColumns({**own, _AT_END: at_end}), "zstd")
 
     piece, carries = F.struct(*slices.piece), {name: f"_inherited_{name}" for name in measures}
     inherited = scanned.where(_AT_END).select(
@@ -171,7 +187,7 @@ def runs(
     now, before, after = F.col(state), F.col("_before"), F.col("_after")
     breaks_before, breaks_after = ~continues(before, now), ~continues(now, after)
     neighbours = {"_before": F.lag(now), "_after": F.lead(now)}
-    marked = slices.assign(rows).withColumns(
+    marked = slices.deal(rows).withColumns(
         {name: neighbour.over(slices.within) for name, neighbour in neighbours.items()}
     )
     so_far = slices.within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
