@@ -364,3 +364,14 @@ def test_a_large_batch_is_stored_and_rewritten_without_a_shuffle(spark, filled,
     assert not any("Exchange" in plan for plan in written_plans[-2:])
     assert_same_rows(store.read(), rows.where(~replaced).union(changes))
     assert untouched < data_files(store) and spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("layout", [BY_SENSOR, BY_TYPE])
+def test_a_store_writes_with_the_chosen_compression(spark, tmp_path, layout):
+    rows = frame(spark, ROWS, COLUMNS)
+    store = Store(spark, str(tmp_path / "store"), rows.schema, layout, "zstd")
+    for write in (store.append, store.overwrite_all):
+        write(rows)
+        chunks = (pq.read_metadata(file).row_group(0).column(0) for file in data_files(store))
+        assert {chunk.compression for chunk in chunks} == {"ZSTD"}
+    assert_same_rows(store.read(), rows)
